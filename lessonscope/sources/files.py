@@ -28,8 +28,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move one file; a local checksum sidecar stays behind with the source."""
     fs, hsrc = filesystem(spark, src)
     _, hdst = filesystem(spark, dst)
+    checksummed = spark.sparkContext._jvm.org.apache.hadoop.fs.ChecksumFileSystem
+    if checksummed._java_lang_class.isInstance(fs):
+        fs = fs.getRawFileSystem()
     if not fs.rename(hsrc, hdst):
         raise OSError(f"could not move {src} to {dst}")
 
