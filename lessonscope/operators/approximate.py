@@ -32,14 +32,16 @@ def distinct_per_label(rows: DataFrame, key: str, item: str, labels: DataFrame,
             .select(label_col, F.col("_estimate").cast("double").alias("distinct_estimate")))
 
 
-def heavy_hitters(rows: DataFrame, key: str, share: float, out: str) -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with their row counts.
+def heavy_hitters(rows: DataFrame, key: str, share: float, out: str,
+                  weight: str | None = None) -> DataFrame:
+    """Keys holding at least ``share`` of all rows (or of summed ``weight``).
 
     Counts are exact (partial aggregation keeps the shuffle at one row per
-    key and task), which is within any approximation bound asked for.
+    key and task), which is within any approximation bound asked for; the
+    total is a scalar subquery, not a join.
     """
-    counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(measure.alias("_n"))
+    total = rows.agg(measure).scalar()
     return counts.filter(F.col("_n") >= F.lit(share) * total).select(
         key, F.col("_n").cast("double").alias(out))

@@ -70,3 +70,35 @@ def test_regular_tables(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_heavy_hitters_meet_their_bounds(spark, odd):
+    from lessonscope.plans.approximate import approx_top_instructors
+    from tests.compare import duckdb_rows
+    _, exact = duckdb_rows(odd, """
+        SELECT l.instructor_id, count(*) FROM lessons l JOIN bookings b USING (lesson_id)
+        WHERE l.lesson_created_at IS NOT NULL AND l.lesson_deleted_at IS NULL
+          AND b.booking_created_at IS NOT NULL AND b.booking_deleted_at IS NULL
+        GROUP BY l.instructor_id""")
+    total = sum(n for _, n in exact)
+    got = {r.instructor_id: r.number_lessons for r in approx_top_instructors(spark, odd).collect()}
+    for key, n in exact:
+        if key is not None and n >= 0.01 * total:
+            assert abs(got[key] - n) <= 0.1 * n
+        if key is None or n < 0.005 * total:
+            assert key not in got
+
+
+def test_distinct_lessons_within_five_percent(spark, odd):
+    from lessonscope.plans.approximate import approx_distinct_lessons_per_department
+    from tests.compare import bag, duckdb_rows
+    _, exact = duckdb_rows(odd, """
+        SELECT pd.departement, count(DISTINCT l.lesson_id) FROM lessons l
+        JOIN bookings b USING (lesson_id) JOIN point_departments pd USING (meeting_point_id)
+        WHERE l.lesson_created_at IS NOT NULL AND l.lesson_deleted_at IS NULL
+          AND b.booking_created_at IS NOT NULL AND b.booking_deleted_at IS NULL
+        GROUP BY pd.departement""")
+    got = dict(approx_distinct_lessons_per_department(spark, odd).collect())
+    assert bag([(k,) for k in got]) == bag([(k,) for k, _ in exact])
+    for key, n in exact:
+        assert abs(got[key] - n) <= 0.05 * n
