@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonscope.functions.predicates import strictly_inside
-from lessonscope.operators.joins import fits_broadcast
+from lessonscope.operators.joins import broadcast_if_small
 
 # Grid cell edge in degrees; a power of two keeps the cell arithmetic exact.
 DEFAULT_CELL = 0.5
@@ -75,14 +75,10 @@ def _with_cells(points: DataFrame, lat: str, lon: str, cell: float) -> DataFrame
             .withColumn("cell_lon", _cell(F.col(lon), cell)))
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def point_in_box(points: DataFrame, boxes: DataFrame, lat: str = "mp_latitude",
                  lon: str = "mp_longitude", cell: float = DEFAULT_CELL) -> DataFrame:
     """Every (point, box) pair with the point strictly inside the box."""
-    cells = _maybe_broadcast(_box_cells(box_bounds(boxes), cell))
+    cells = broadcast_if_small(_box_cells(box_bounds(boxes), cell))
     located = _with_cells(points, lat, lon, cell)
     inside = strictly_inside(located[lat], located[lon], cells["north"], cells["south"],
                              cells["east"], cells["west"])
@@ -101,7 +97,7 @@ def assign_department_by_box(points: DataFrame, boxes: DataFrame,
                 .agg(F.array_sort(F.collect_list(F.struct(
                     "priority", "department", "north", "south", "east", "west"))).alias("boxes")))
     located = _with_cells(points, lat, lon, cell)
-    joined = located.join(_maybe_broadcast(per_cell), ["cell_lat", "cell_lon"], "left")
+    joined = located.join(broadcast_if_small(per_cell), ["cell_lat", "cell_lon"], "left")
     holding = F.filter("boxes", lambda b: strictly_inside(
         F.col(lat), F.col(lon), b["north"], b["south"], b["east"], b["west"]))
     first = F.get(holding, 0)["department"]
@@ -114,7 +110,7 @@ def boxes_with_points(points: DataFrame, boxes: DataFrame, cell: float = DEFAULT
     hit = point_in_box(points, boxes, cell=cell).select("line_no").distinct()
     hit = hit.withColumn("_hit", F.lit(True))
     return (boxes.select("line_no", "department_code")
-            .join(_maybe_broadcast(hit), "line_no", "left")
+            .join(broadcast_if_small(hit), "line_no", "left")
             .select("line_no", F.when(F.col("_hit"), F.col("department_code"))
                     .otherwise(F.lit("")).alias("department")))
 

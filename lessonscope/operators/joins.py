@@ -1,30 +1,39 @@
-"""Join helpers that broadcast a side only after measuring it."""
+"""Join helpers that broadcast a side only after measuring it.
+
+The side that may be small is first computed once and stored with
+``checkpoint`` in the shared checkpoint folder; its stored row count then
+decides the strategy.  At or under the limit it is broadcast, so the large
+side is joined where it lies, without a shuffle.  Over the limit the join
+stays a shuffle join, where adaptive execution splits skewed partitions of
+hot keys.  Either way the side is computed once and the join reads the
+stored copy, which also cuts its lineage.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lessonscope.session import work_dir
+
 # Largest side, in rows, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows.
+def measured(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """The side computed once and stored, and whether it has at most ``limit`` rows."""
+    work_dir(small.sparkSession)
+    stored = small.checkpoint(eager=True)
+    return stored, stored.limit(limit + 1).count() <= limit
+
 
-    Counts at most ``limit + 1`` rows, so the check stays cheap when the
-    side is large.
-    """
-    return df.limit(limit + 1).count() <= limit
+def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The stored side, marked for broadcast when its measured size allows."""
+    stored, fits = measured(small, limit)
+    return F.broadcast(stored) if fits else stored
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join, broadcasting ``small`` when its measured size allows.
-
-    Beyond the limit the join is left to a shuffle join, where adaptive
-    execution splits skewed partitions of hot keys.
-    """
-    if fits_broadcast(small, limit):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    """Join ``big`` with ``small``, broadcasting ``small`` when measured small."""
+    return big.join(broadcast_if_small(small, limit), on, how)

@@ -23,6 +23,7 @@ from lessonscope.operators.geocoding import build_department_lookup
 from lessonscope.plans.outputs import publish, run_folder
 from lessonscope.plans.parameters import (ALL_PARTNERSHIP_TYPES, DEFAULT_END, DEFAULT_START,
                                           DEFAULT_TYPES, LOOKUP_END, LOOKUP_START)
+from lessonscope.session import work_dir
 from lessonscope.sources.csv import write_csv
 from lessonscope.sources.dataset import Dataset
 
@@ -81,16 +82,18 @@ def department_report_geocoded(spark: SparkSession, root: str,
                                out_dir: str | None = None) -> DataFrame:
     """SARL, SAS, ME from 2020-05-01 to 2020-05-05, departments by geocoding.
 
-    Writes the report as a CSV folder and publishes it as ``result_2.csv``.
+    Replaces the content of the ``departments`` result folder with the
+    report as CSV, and publishes it as one ``result_2.csv`` file in a fresh
+    run folder.
     """
     ds = Dataset(spark, root)
     types = check_request(ds.instructors, DEFAULT_TYPES, DEFAULT_START, DEFAULT_END)
     report = department_report(ds.lessons, ds.bookings, ds.instructors, geocoded_labels(ds),
                                "department", types, DEFAULT_START, DEFAULT_END)
     frozen = _report_and_total(report)
-    folder = run_folder(frozen, out_dir)
-    write_csv(frozen, f"{folder}/departments", keep_null=True)
-    return publish(frozen, "result_2.csv", folder)
+    results = out_dir or f"{work_dir(spark)}/results"
+    write_csv(frozen, f"{results}/departments", keep_null=True)
+    return publish(frozen, "result_2.csv", results)
 
 
 def write_single_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
