@@ -8,7 +8,11 @@ again with cells twice as large, until a cell spans all the data.
 
 Points sharing exact coordinates are collapsed first: a query only needs
 the k smallest ids at one coordinate, and queries at one coordinate share
-their answer.  Per-query candidate lists are cut to k on the map side.
+their answer.  The labelled side is stored once and broadcast when its
+measured size allows, so a dense cell's candidate pairs are formed in the
+tasks that hold its queries rather than in one task; per-query candidate
+lists are cut to k on the map side.  Candidate pairs per query are bounded
+by the labelled density around it at the resolution where it settles.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lessonscope.operators.joins import broadcast_if_small
 from lessonscope.session import work_dir
 
 # Safety factor on the settling test, so rounding never settles a query early.
@@ -67,8 +72,8 @@ def knn_label(queries: DataFrame, labelled: DataFrame, k: int = 5,
     """
     work_dir(queries.sparkSession)
     order = Window.partitionBy("lat", "lon").orderBy("id")
-    entries = (labelled.withColumn("_r", F.row_number().over(order))
-               .filter(F.col("_r") <= k).drop("_r")).checkpoint(eager=True)
+    entries = broadcast_if_small(labelled.withColumn("_r", F.row_number().over(order))
+                                 .filter(F.col("_r") <= k).drop("_r"))
     coords = queries.select("lat", "lon").distinct().checkpoint(eager=True)
     span = coords.unionByName(entries.select("lat", "lon")).agg(
         F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon")).first()

@@ -45,22 +45,33 @@ def _start(df: DataFrame, mode: str, checkpoint: str, writer, available_now: boo
     return w.start()
 
 
+def lesson_department_weights(lessons: DataFrame, point_departments: DataFrame) -> DataFrame:
+    """(lesson_id, department, weight): live lesson rows times their lookup rows."""
+    lesson = (live_lessons(lessons).groupBy("lesson_id", "meeting_point_id")
+              .agg(F.count(F.lit(1)).alias("_lessons")))
+    labels = (point_departments.groupBy("meeting_point_id", "departement")
+              .agg(F.count(F.lit(1)).alias("_labels")))
+    return (lesson.join(labels, "meeting_point_id")
+            .groupBy("lesson_id", F.col("departement").alias("department"))
+            .agg(F.sum(F.col("_lessons") * F.col("_labels")).alias("weight")))
+
+
 def start_department_counts(spark: SparkSession, bookings_source: str, lessons: DataFrame,
                             point_departments: DataFrame, checkpoint: str, result: str,
                             files_per_batch: int = 1, available_now: bool = False
                             ) -> StreamingQuery:
     """Booked-lesson counts per stored lookup department, kept up to date.
 
-    Live bookings of each batch join the fixed live lessons and lookup; the
-    per-department counts live in the query's state, and each batch writes
-    the complete (small) table of counts.
+    The fixed side is reduced once, before the stream starts, to a stored
+    narrow table of (lesson, department, weight); each batch of live
+    bookings joins it, the per-department sums live in the query's state,
+    and each batch writes the complete (small) table of counts.
     """
+    work_dir(spark)
+    weights = lesson_department_weights(lessons, point_departments).checkpoint(eager=True)
     bookings = live_bookings(_stream(spark, bookings_source, "bookings", files_per_batch))
-    lesson = live_lessons(lessons).select("lesson_id", "meeting_point_id")
-    labels = point_departments.select("meeting_point_id", F.col("departement").alias("department"))
-    counts = (bookings.select("lesson_id").join(lesson, "lesson_id")
-              .join(labels, "meeting_point_id")
-              .groupBy("department").agg(F.count(F.lit(1)).alias("number_lessons")))
+    counts = (bookings.select("lesson_id").join(weights, "lesson_id")
+              .groupBy("department").agg(F.sum("weight").alias("number_lessons")))
     return _start(counts, "complete", checkpoint, batch_writer(result), available_now)
 
 
@@ -90,14 +101,16 @@ def start_instructor_milestones(spark: SparkSession, bookings_source: str, lesso
 
     State per instructor is its n earliest booked starts, so it stays
     bounded however many bookings a busy instructor gets; a late booking
-    of an earlier lesson moves the answer.
+    of an earlier lesson moves the answer.  The fixed lessons are reduced
+    once to a stored narrow table before the stream starts.
     """
+    work_dir(spark)
     bookings = live_bookings(_stream(spark, bookings_source, "bookings", files_per_batch))
     lesson = (live_lessons(lessons).filter(F.col("lesson_start_at").isNotNull()
                                            & F.col("instructor_id").isNotNull())
               .select("lesson_id", "instructor_id",
                       F.unix_micros(F.col("lesson_start_at").cast("timestamp"))
-                      .alias("start_micros")))
+                      .alias("start_micros"))).checkpoint(eager=True)
     rows = bookings.select("lesson_id").join(lesson, "lesson_id").select(
         "instructor_id", "start_micros")
     updates = rows.groupBy("instructor_id").applyInPandasWithState(
