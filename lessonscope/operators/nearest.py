@@ -46,8 +46,8 @@ def _nearest(queries: DataFrame, labelled: DataFrame, size: float, k: int) -> Da
     q = _neighbours(_cells(queries, size))
     lab = _cells(labelled, size).select("cx", "cy", F.col("lat").alias("llat"),
                                         F.col("lon").alias("llon"), "id", "label")
-    pairs = q.join(lab, ["cx", "cy"]).withColumn(
-        "d2", (F.col("lat") - F.col("llat")) ** 2 + (F.col("lon") - F.col("llon")) ** 2)
+    dlat, dlon = F.col("lat") - F.col("llat"), F.col("lon") - F.col("llon")
+    pairs = q.join(lab, ["cx", "cy"]).withColumn("d2", dlat * dlat + dlon * dlon)
     order = Window.partitionBy("lat", "lon").orderBy("d2", "id")
     return (pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("lat", "lon", "rank", "d2", "label"))
@@ -62,41 +62,62 @@ def _vote(nearest: DataFrame) -> DataFrame:
             .select("lat", "lon", F.col("label").alias("department")))
 
 
+def _start_cell(entries: DataFrame, k: int, floor: float) -> float:
+    """A first cell edge holding about k labelled entries where they are dense.
+
+    The bulk of the entries (1st to 99th percentile box, so far-off points
+    do not inflate it) is divided into cells of k entries each on average.
+    """
+    q = entries.agg(F.percentile_approx("lat", [0.01, 0.99]).alias("a"),
+                    F.percentile_approx("lon", [0.01, 0.99]).alias("o"),
+                    F.count(F.lit(1)).alias("n")).first()
+    if not q["n"]:
+        return floor
+    area = max((q["a"][1] - q["a"][0]) * (q["o"][1] - q["o"][0]), floor * floor)
+    return max(floor, math.sqrt(area * k / q["n"]) / 4)
+
+
 def knn_label(queries: DataFrame, labelled: DataFrame, k: int = 5,
-              cell: float = 0.01) -> DataFrame:
+              cell: float | None = None, finest: float = 1e-4) -> DataFrame:
     """(query id, voted label) for each query point.
 
     ``queries`` has (id, lat, lon); ``labelled`` has (id, lat, lon, label).
     Both must have non-NULL, non-NaN coordinates.  With fewer than k
-    labelled points all of them vote; with none the label is NULL.
+    labelled points all of them vote; with none the label is NULL.  The
+    first cell edge ``cell`` defaults to one sized from the labelled
+    density, never below ``finest`` degrees.
     """
     work_dir(queries.sparkSession)
     order = Window.partitionBy("lat", "lon").orderBy("id")
     entries = broadcast_if_small(labelled.withColumn("_r", F.row_number().over(order))
                                  .filter(F.col("_r") <= k).drop("_r"))
     coords = queries.select("lat", "lon").distinct().checkpoint(eager=True)
+    cell = cell or _start_cell(entries, k, finest)
     span = coords.unionByName(entries.select("lat", "lon")).agg(
         F.max("lat") - F.min("lat"), F.max("lon") - F.min("lon")).first()
     extent = max(abs(span[0] or 0.0), abs(span[1] or 0.0), cell)
     levels = max(0, math.ceil(math.log2(extent / cell))) + 1
 
-    answers = None
+    whole = Window.partitionBy("lat", "lon")
+    settled_parts = []
     pending = coords
     size = cell
     for level in range(levels + 1):
         nearest = _nearest(pending, entries, size, k)
         if level == levels:
-            settled = nearest
+            settles = F.lit(True)
         else:
-            kth = (nearest.groupBy("lat", "lon")
-                   .agg(F.count(F.lit(1)).alias("n"), F.max("d2").alias("far"))
-                   .filter((F.col("n") == k) & (F.col("far") <= (size * _SETTLE) ** 2))
-                   .select("lat", "lon"))
-            settled = nearest.join(kth, ["lat", "lon"], "left_semi")
-        voted = _vote(settled).checkpoint(eager=True)
-        answers = voted if answers is None else answers.unionByName(voted)
-        pending = pending.join(voted, ["lat", "lon"], "left_anti").checkpoint(eager=True)
+            settles = ((F.count(F.lit(1)).over(whole) == k)
+                       & (F.max("d2").over(whole) <= (size * _SETTLE) ** 2))
+        nearest = nearest.withColumn("_settled", settles).checkpoint(eager=True)
+        settled = nearest.filter("_settled").drop("_settled")
+        settled_parts.append(settled)
+        pending = pending.join(settled, ["lat", "lon"], "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
         size *= 2
+    candidates = settled_parts[0]
+    for part in settled_parts[1:]:
+        candidates = candidates.unionByName(part)
+    answers = _vote(candidates)
     return queries.join(answers, ["lat", "lon"], "left").select("id", "department")

@@ -31,3 +31,13 @@ WITH {GEO_LABELS}
 SELECT l.lesson_id, l.meeting_point_id, g.department
 FROM lessons l JOIN geo_labels g ON g.meeting_point_id = l.meeting_point_id
 """
+
+# DuckDB prints doubles in their shortest round-trip form, as the job does,
+# except that it switches to exponent notation below 1e-4 in magnitude.
+GEOCODE_QUERY_TEXT_SQL = """
+SELECT meeting_point_id,
+       CASE WHEN mp_latitude IS NULL OR mp_longitude IS NULL THEN NULL
+            ELSE CAST(mp_latitude AS VARCHAR) || '+' || CAST(mp_longitude AS VARCHAR) END
+       AS query_text
+FROM meeting_points
+"""

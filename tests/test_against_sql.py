@@ -4,8 +4,8 @@ on the regular tables and on the small copy with nulls, repeats and odd rows."""
 import pytest
 
 from lessonscope.plans import (departments, departments_sql, geocoding, geocoding_sql,
-                               geography, geography_sql, milestones, milestones_sql, requests,
-                               requests_sql, tables, tables_sql)
+                               geography, geography_sql, milestones, milestones_sql, nearest,
+                               nearest_sql, requests, requests_sql, tables, tables_sql)
 from tests.compare import assert_same
 
 CASES = [
@@ -35,6 +35,7 @@ CASES = [
     (geocoding.postcode_from_json, geocoding_sql.POSTCODE_FROM_JSON_SQL),
     (geocoding.department_from_postcode, geocoding_sql.DEPARTMENT_FROM_POSTCODE_SQL),
     (geocoding.reverse_geocode, geocoding_sql.REVERSE_GEOCODE_SQL),
+    (geocoding.geocode_query_text, geocoding_sql.GEOCODE_QUERY_TEXT_SQL),
     (geocoding.geocoder_reply_health, geocoding_sql.GEOCODER_REPLY_HEALTH_SQL),
     (geocoding.build_department_lookup, geocoding_sql.BUILD_DEPARTMENT_LOOKUP_SQL),
     (tables.scan_table, tables_sql.SCAN_TABLE_SQL),
@@ -59,6 +60,7 @@ CASES = [
     (requests.valid_date_range, requests_sql.VALID_DATE_RANGE_SQL),
     (requests.resolve_report_requests, requests_sql.RESOLVE_REPORT_REQUESTS_SQL),
     (requests.report_request_batch, requests_sql.REPORT_REQUEST_BATCH_SQL),
+    (nearest.department_knn_fill, nearest_sql.DEPARTMENT_KNN_FILL_SQL),
 ]
 
 
