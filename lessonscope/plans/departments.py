@@ -24,7 +24,8 @@ from lessonscope.plans.outputs import publish, run_folder
 from lessonscope.plans.parameters import (ALL_PARTNERSHIP_TYPES, DEFAULT_END, DEFAULT_START,
                                           DEFAULT_TYPES, LOOKUP_END, LOOKUP_START)
 from lessonscope.session import work_dir
-from lessonscope.sources.csv import write_csv
+from lessonscope.sources.csv import read_csv_typed, write_csv
+from lessonscope.sources.csv import write_single_csv as publish_file
 from lessonscope.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
@@ -98,8 +99,6 @@ def department_report_geocoded(spark: SparkSession, root: str,
 
 def write_single_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish the lookup report as one ``result_2.csv`` and return what reads back."""
-    from lessonscope.sources.csv import read_csv_typed
-    from lessonscope.sources.csv import write_single_csv as publish_file
     ds = Dataset(spark, root)
     report = lookup_report(ds, ALL_PARTNERSHIP_TYPES, LOOKUP_START, LOOKUP_END)
     folder = run_folder(report, out_dir)

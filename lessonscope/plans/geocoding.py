@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lessonscope.functions.replies import department_from_reply, postcode_from_reply
 from lessonscope.operators import geocoding as geo
-from lessonscope.session import work_dir
+from lessonscope.plans.outputs import stored_path
 from lessonscope.sources import store
 from lessonscope.sources.dataset import Dataset
 
@@ -41,8 +41,8 @@ def geocoder_reply_health(spark: SparkSession, root: str) -> DataFrame:
                                          F.sum(usable).cast("bigint").alias("usable"))
 
 
-def lookup_path(spark: SparkSession) -> str:
-    return f"{work_dir(spark)}/stored/department_lookup"
+def lookup_path(spark: SparkSession, root: str) -> str:
+    return stored_path(spark, root, "department_lookup")
 
 
 def build_department_lookup(spark: SparkSession, root: str,
@@ -50,7 +50,7 @@ def build_department_lookup(spark: SparkSession, root: str,
     """Geocode every meeting point, store the lookup as a new version, return it."""
     ds = Dataset(spark, root)
     lookup = geo.build_department_lookup(ds.meeting_points, ds.geocoder_replies)
-    folder = store.write_version(lookup, path or lookup_path(spark))
+    folder = store.write_version(lookup, path or lookup_path(spark, root))
     return spark.read.parquet(folder)
 
 
@@ -84,6 +84,6 @@ def upsert_department_lookup(spark: SparkSession, root: str, path: str | None =
                              ) -> DataFrame:
     """Update the stored lookup from the current meeting points and replies."""
     ds = Dataset(spark, root)
-    path = path or lookup_path(spark)
+    path = path or lookup_path(spark, root)
     return upsert_lookup(ds.meeting_points, ds.geocoder_replies,
                          store.read_current(spark, path), path)

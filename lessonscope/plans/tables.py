@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from lessonscope.operators import bookings as bk
 from lessonscope.operators.joins import join_small
 from lessonscope.operators.requests import partnership_types
+from lessonscope.plans.outputs import stored_path
 from lessonscope.plans.parameters import (DEFAULT_END, DEFAULT_START, DEFAULT_TYPES,
                                           QUARTER_END, QUARTER_START)
-from lessonscope.session import work_dir
 from lessonscope.sources import csv, store
 from lessonscope.sources.dataset import TABLE_SCHEMAS, Dataset
 from lessonscope.sources.dataset import list_tables as dataset_tables
@@ -96,7 +96,7 @@ def distinct_partnership_types(spark: SparkSession, root: str) -> DataFrame:
 def partnership_type_cache(spark: SparkSession, root: str, refresh: bool = False,
                            path: str | None = None) -> DataFrame:
     """Types in use, stored on first use and reused until ``refresh``."""
-    path = path or f"{work_dir(spark)}/stored/partnership_types"
+    path = path or stored_path(spark, root, "partnership_types")
     return store.cached(spark, path,
                         lambda: partnership_types(Dataset(spark, root).instructors), refresh)
 
@@ -129,14 +129,14 @@ def sql_with_params(spark: SparkSession, root: str, partners: Sequence[str] = tu
 
 def write_csv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Replace a folder with the instructors table as CSV; return what reads back."""
-    folder = folder or f"{work_dir(spark)}/exports/instructors"
+    folder = folder or stored_path(spark, root, "exports/instructors")
     csv.write_csv(Dataset(spark, root).instructors, folder, keep_null=True)
     return csv.read_csv_typed(spark, folder, TABLE_SCHEMAS["instructors"], keep_null=True)
 
 
 def export_dataset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every table of the dataset as headed CSV; returns the manifest."""
-    out_dir = out_dir or f"{work_dir(spark)}/exports/dataset"
+    out_dir = out_dir or stored_path(spark, root, "exports/dataset")
     return csv.export_dataset(spark, root, out_dir)
 
 
