@@ -94,3 +94,20 @@ flags AS (
   FROM booked)
 SELECT * FROM flags WHERE instructor_missing OR point_missing
 """
+
+LIST_TABLES_SQL = """
+SELECT DISTINCT table_name FROM information_schema.tables
+WHERE table_name IN ('lessons', 'bookings', 'instructors', 'meeting_points', 'department_boxes',
+                     'geocoder_replies', 'point_departments', 'report_requests')
+"""
+
+# The lessons export read back as text: numbers in plain form, timestamps
+# with microseconds, NULL where the field was empty.
+SCAN_CSV_STRINGS_SQL = """
+SELECT CAST(lesson_id AS VARCHAR) AS lesson_id, CAST(instructor_id AS VARCHAR) AS instructor_id,
+       CAST(meeting_point_id AS VARCHAR) AS meeting_point_id,
+       strftime(lesson_start_at, '%Y-%m-%d %H:%M:%S.%f') AS lesson_start_at,
+       strftime(lesson_created_at, '%Y-%m-%d %H:%M:%S.%f') AS lesson_created_at,
+       strftime(lesson_deleted_at, '%Y-%m-%d %H:%M:%S.%f') AS lesson_deleted_at
+FROM lessons
+"""

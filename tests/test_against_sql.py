@@ -39,6 +39,7 @@ CASES = [
     (geocoding.geocoder_reply_health, geocoding_sql.GEOCODER_REPLY_HEALTH_SQL),
     (geocoding.build_department_lookup, geocoding_sql.BUILD_DEPARTMENT_LOOKUP_SQL),
     (tables.scan_table, tables_sql.SCAN_TABLE_SQL),
+    (tables.list_tables, tables_sql.LIST_TABLES_SQL),
     (tables.live_lessons, tables_sql.LIVE_LESSONS_SQL),
     (tables.live_bookings, tables_sql.LIVE_BOOKINGS_SQL),
     (tables.time_range_filter, tables_sql.TIME_RANGE_FILTER_SQL),
