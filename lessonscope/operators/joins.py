@@ -11,7 +11,7 @@ stored copy, which also cuts its lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lessonscope.session import work_dir
@@ -21,10 +21,14 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def measured(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """The side computed once and stored, and whether it has at most ``limit`` rows."""
+    """The side computed once and stored, and whether it has at most ``limit`` rows.
+
+    The rows are counted while they are stored, in the same job.
+    """
     work_dir(small.sparkSession)
-    stored = small.checkpoint(eager=True)
-    return stored, stored.limit(limit + 1).count() <= limit
+    seen = Observation()
+    stored = small.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return stored, seen.get["rows"] <= limit
 
 
 def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

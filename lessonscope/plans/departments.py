@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lessonscope.functions.requests import valid_date_range
@@ -66,9 +66,12 @@ def box_labels(ds: Dataset) -> DataFrame:
 
 
 def _report_and_total(report: DataFrame) -> DataFrame:
-    frozen = report.checkpoint(eager=True)
-    total = report_totals(frozen).first()
-    log.info("matched lessons: %s in %s departments", total[0], total[1])
+    """Store the report and log its matched-row total, counted in the same job."""
+    seen = Observation()
+    frozen = report.observe(seen, F.sum("number_lessons").alias("total"),
+                            F.count(F.lit(1)).alias("groups")).checkpoint(eager=True)
+    log.info("matched lessons: %s in %s departments", seen.get["total"] or 0,
+             seen.get["groups"])
     return frozen
 
 
