@@ -4,16 +4,16 @@ The reports count combinations of a live lesson row, a live booking of it,
 an instructors row of its instructor with a wanted partnership type, and a
 labelled row of its meeting point; repeated rows multiply.  Rather than
 materialise those combinations, each table is reduced to a multiplicity
-(``weight``) and the weights are summed and multiplied through the joins:
+(``weight``) and the weights are multiplied through the joins and summed:
 
 1. live bookings are counted per lesson and joined to live lessons;
-2. the result is summed per (instructor, meeting point, extra keys), so a
-   hot instructor or meeting point costs one row per task after the
-   map-side combine;
-3. instructors rows with a wanted type are counted per instructor and
-   joined (broadcast once measured);
-4. the weights are summed per (meeting point, keys) and joined to the
-   point labels, themselves counted per (point, label).
+2. instructors rows with a wanted type are counted per instructor, and
+   point labels per (point, label); each of these sides is stored and
+   measured once;
+3. a side that fits is broadcast and joined where the lesson rows lie;
+4. a side that does not fit meets lesson weights first summed per join key
+   (and the keys still needed), so a hot instructor or meeting point costs
+   one row per task after the map-side combine before the shuffle join.
 """
 
 from __future__ import annotations
@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 from lessonscope.operators.bookings import (booking_counts, lessons_starting_between,
                                             live_lessons)
-from lessonscope.operators.joins import join_small
+from lessonscope.operators.joins import measured
 
 
 def lesson_weights(lessons: DataFrame, bookings: DataFrame, start=None, end=None,
                    keys: dict[str, Column] | None = None) -> DataFrame:
-    """(instructor_id, meeting_point_id, *keys, weight) for booked live lessons."""
+    """(instructor_id, meeting_point_id, *keys, weight) per booked live lesson row."""
     lesson = live_lessons(lessons)
     if start is not None:
         lesson = lessons_starting_between(lesson, start, end)
@@ -38,8 +38,26 @@ def lesson_weights(lessons: DataFrame, bookings: DataFrame, start=None, end=None
     lesson = lesson.select("lesson_id", "instructor_id", "meeting_point_id",
                            *[c.alias(n) for n, c in keys.items()])
     paired = lesson.join(booking_counts(bookings), "lesson_id")
-    return (paired.groupBy("instructor_id", "meeting_point_id", *keys)
-            .agg(F.sum("bookings").alias("weight")))
+    return paired.select("instructor_id", "meeting_point_id", *keys,
+                         F.col("bookings").alias("weight"))
+
+
+def _join_counted(weights: DataFrame, counted: DataFrame, key: str, keep: Sequence[str]
+                  ) -> DataFrame:
+    """Multiply ``weights`` by the ``_copies`` of ``counted`` rows with equal ``key``.
+
+    ``keep`` lists the weight columns still needed afterwards.
+    """
+    stored, fits = measured(counted)
+    if fits:
+        side = F.broadcast(stored)
+        rows = weights.select(key, *[c for c in keep if c != key], "weight")
+    else:
+        side = stored
+        rows = (weights.groupBy(key, *[c for c in keep if c != key])
+                .agg(F.sum("weight").alias("weight")))
+    joined = rows.join(side, key)
+    return joined.withColumn("weight", F.col("weight") * F.col("_copies")).drop("_copies")
 
 
 def with_instructor_types(weights: DataFrame, instructors: DataFrame,
@@ -54,24 +72,22 @@ def with_instructor_types(weights: DataFrame, instructors: DataFrame,
         rows = rows.filter(F.col("partnership_type").isin(list(types)))
     keys = ["instructor_id", "partnership_type"] if keep_type else ["instructor_id"]
     counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    joined = join_small(weights, counted, "instructor_id")
-    return joined.withColumn("weight", F.col("weight") * F.col("_copies")).drop("_copies")
+    keep = [c for c in weights.columns if c != "weight"]
+    return _join_counted(weights, counted, "instructor_id", keep)
 
 
 def with_point_labels(weights: DataFrame, labels: DataFrame, label_col: str,
                       keys: Sequence[str] = ()) -> DataFrame:
-    """Sum per (point, keys), then multiply by each point's label rows.
+    """Multiply by each point's label rows; ``department`` becomes the label.
 
     ``labels`` has ``meeting_point_id`` and ``label_col``; a point listed
-    twice counts twice, and lessons at unlisted points drop.
+    twice counts twice, and lessons at unlisted points drop.  Only ``keys``
+    of the weight columns are kept.
     """
-    per_point = (weights.groupBy("meeting_point_id", *keys)
-                 .agg(F.sum("weight").alias("weight")))
     counted = (labels.groupBy("meeting_point_id", label_col)
                .agg(F.count(F.lit(1)).alias("_copies")))
-    joined = join_small(per_point, counted, "meeting_point_id")
-    return (joined.withColumn("weight", F.col("weight") * F.col("_copies"))
-            .drop("_copies").withColumnRenamed(label_col, "department"))
+    joined = _join_counted(weights, counted, "meeting_point_id", list(keys))
+    return joined.withColumnRenamed(label_col, "department")
 
 
 def counts_by(weights: DataFrame, keys: Sequence[str]) -> DataFrame:

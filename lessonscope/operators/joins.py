@@ -20,24 +20,26 @@ from lessonscope.session import work_dir
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def measured(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+def measured(small: DataFrame, limit: int | None = None) -> tuple[DataFrame, bool]:
     """The side computed once and stored, and whether it has at most ``limit`` rows.
 
-    The rows are counted while they are stored, in the same job.
+    The rows are counted while they are stored, in the same job.  The limit
+    defaults to ``BROADCAST_ROW_LIMIT``.
     """
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     work_dir(small.sparkSession)
     seen = Observation()
     stored = small.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
     return stored, seen.get["rows"] <= limit
 
 
-def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(small: DataFrame, limit: int | None = None) -> DataFrame:
     """The stored side, marked for broadcast when its measured size allows."""
     stored, fits = measured(small, limit)
     return F.broadcast(stored) if fits else stored
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+               limit: int | None = None) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` when measured small."""
     return big.join(broadcast_if_small(small, limit), on, how)

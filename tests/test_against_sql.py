@@ -105,3 +105,20 @@ def test_distinct_lessons_within_five_percent(spark, odd):
     assert bag([(k,) for k in got]) == bag([(k,) for k, _ in exact])
     for key, n in exact:
         assert abs(got[key] - n) <= 0.05 * n
+
+
+SHUFFLED = [c for c in CASES if c[0].__module__.endswith(("departments", "requests", "geography",
+                                                          "geocoding", "milestones"))]
+
+
+@pytest.mark.parametrize("job,sql", SHUFFLED, ids=[c[0].__name__ for c in SHUFFLED])
+def test_without_broadcasts(spark, odd, job, sql, monkeypatch):
+    """Sides too large to broadcast take the shuffle-join path with the same answer."""
+    import lessonscope.operators.joins as joins
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same(job(spark, odd), odd, sql)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
