@@ -36,7 +36,7 @@ def check_request(instructors: DataFrame, types: Sequence[str], start: str, end:
     """The requested types in use, in order; raises when the request is unusable.
 
     Only the requested values are looked up, so at most ``len(types)``
-    rows come back to the driver.
+    rows come back to the Spark driver.
     """
     spark = instructors.sparkSession
     valid = spark.range(1).select(valid_date_range(F.lit(start), F.lit(end))).first()[0]

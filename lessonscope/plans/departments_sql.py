@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the department jobs return."""
+"""Expected-answer SQL (DuckDB dialect) stating what the department jobs return."""
 
 from lessonscope.plans.sql_parts import (ALL_TYPES, BOX_LABELS, GEO_LABELS, LIVE_BOOKING,
                                          LIVE_LESSON, LOOKUP_RANGE)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the geocoding jobs return."""
+"""Expected-answer SQL (DuckDB dialect) stating what the geocoding jobs return."""
 
 from lessonscope.plans.sql_parts import GEO_LABELS, REPLY_DEPARTMENT
 

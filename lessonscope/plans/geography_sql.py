@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the geography jobs return."""
+"""Expected-answer SQL (DuckDB dialect) stating what the geography jobs return."""
 
 from lessonscope.plans.sql_parts import BOX_LABELS
 

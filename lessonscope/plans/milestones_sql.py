@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the milestone jobs return.
+"""Expected-answer SQL (DuckDB dialect) stating what the milestone jobs return.
 
 Tests run it over the same tables, registered as views under their names.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the nearest-neighbour department fill.
+"""Expected-answer SQL (DuckDB dialect) for the nearest-neighbour department fill.
 
 It compares every failed point with every labelled point, which is fine
 for a test oracle over small tables and is exactly what the job avoids.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the request jobs return."""
+"""Expected-answer SQL (DuckDB dialect) stating what the request jobs return."""
 
 from lessonscope.plans.sql_parts import (GEO_LABELS, LIVE_BOOKING, LIVE_LESSON, request_date,
                                          request_time)

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) used by the tests."""
+"""Shared pieces of the expected-answer SQL (DuckDB dialect) used by the tests."""
 
 LIVE_LESSON = "l.lesson_created_at IS NOT NULL AND l.lesson_deleted_at IS NULL"
 LIVE_BOOKING = "b.booking_created_at IS NOT NULL AND b.booking_deleted_at IS NULL"

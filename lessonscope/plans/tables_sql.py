@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the single-table and join jobs return."""
+"""Expected-answer SQL (DuckDB dialect) stating what the single-table and join jobs return."""
 
 from lessonscope.plans.sql_parts import LIVE_BOOKING, LIVE_LESSON
 

@@ -1,7 +1,7 @@
 """Small filesystem helpers over the Hadoop FileSystem API.
 
 Paths may live on any filesystem Spark can reach (local, HDFS, object
-stores); only metadata calls go through the driver.
+stores); only metadata calls go through the Spark driver.
 """
 
 from __future__ import annotations

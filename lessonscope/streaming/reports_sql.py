@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming reports."""
+"""Expected-answer SQL (DuckDB dialect) for the final results of the streaming reports."""
 
 from lessonscope.plans.requests_sql import REPORT_REQUEST_BATCH_SQL
 from lessonscope.plans.sql_parts import LIVE_BOOKING, LIVE_LESSON

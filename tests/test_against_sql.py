@@ -1,4 +1,4 @@
-"""Every job with a stated answer agrees with its reference SQL run in DuckDB,
+"""Every job with a stated answer agrees with its expected-answer SQL run in DuckDB,
 on the regular tables and on the small copy with nulls, repeats and odd rows."""
 
 import pytest
