@@ -109,6 +109,8 @@ def test_count_per_keeps_null_group(spark):
     assert dict(count_per(df, "k").collect()) == {None: 2, 1: 1}
 
 
+# Geocoder replies made up for the test, including cut-off and trailing-text
+# bodies that are broken on purpose.
 @pytest.mark.parametrize("status,body,postcode,department", [
     (200, '{"results":[{"components":{"postcode":"75001"}}]}', "75001", "75"),
     (200, '{"results":[{"components":{"postcode":"20190"}}]}', "20190", "20"),
