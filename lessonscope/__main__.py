@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import logging
 import os
 
 from lessonscope.session import build_session
@@ -26,6 +27,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=50, help="rows to show")
     parser.add_argument("--out", help="publish the result as this one CSV file")
     args = parser.parse_args(argv)
+    handler = logging.StreamHandler()
+    handler.setFormatter(logging.Formatter("%(name)s: %(message)s"))
+    logging.getLogger("lessonscope").addHandler(handler)
+    logging.getLogger("lessonscope").setLevel(logging.INFO)
 
     module_name, function_name = args.job.split(":")
     job = getattr(importlib.import_module(f"lessonscope.{module_name}"), function_name)

@@ -7,7 +7,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp literals,
-# adaptive execution with skew-join splitting for hot keys, and no web UI.
+# adaptive execution with skew-join splitting for hot keys, no web UI, and
+# checkpoint files removed once the data they hold is no longer referenced.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
