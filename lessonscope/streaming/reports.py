@@ -81,15 +81,21 @@ def department_counts_result(spark: SparkSession, result: str) -> DataFrame:
 
 
 def _nth_smallest(n: int):
-    """State update keeping each instructor's ``n`` earliest booked starts."""
+    """State update keeping each instructor's ``n`` earliest booked starts.
+
+    Starts are wall-clock times; they are kept as microsecond counts of the
+    naive datetime, so no time zone enters.
+    """
     def update(key, batches, state: GroupState):
         kept = np.array(state.get[0], dtype=np.int64) if state.exists else np.empty(0, np.int64)
         before = kept[n - 1] if len(kept) >= n else None
         for pdf in batches:
-            kept = np.sort(np.concatenate([kept, pdf["start_micros"].to_numpy(np.int64)]))[:n]
+            starts = pdf["lesson_start_at"].to_numpy("datetime64[us]").astype(np.int64)
+            kept = np.sort(np.concatenate([kept, starts]))[:n]
         state.update((kept.tolist(),))
         if len(kept) >= n and kept[n - 1] != before:
-            yield pd.DataFrame({"instructor_id": [key[0]], "start_micros": [int(kept[n - 1])]})
+            yield pd.DataFrame({"instructor_id": [key[0]],
+                                "lesson_start_at": [pd.Timestamp(int(kept[n - 1]), unit="us")]})
     return update
 
 
@@ -108,19 +114,13 @@ def start_instructor_milestones(spark: SparkSession, bookings_source: str, lesso
     bookings = live_bookings(_stream(spark, bookings_source, "bookings", files_per_batch))
     lesson = (live_lessons(lessons).filter(F.col("lesson_start_at").isNotNull()
                                            & F.col("instructor_id").isNotNull())
-              .select("lesson_id", "instructor_id",
-                      F.unix_micros(F.col("lesson_start_at").cast("timestamp"))
-                      .alias("start_micros"))).checkpoint(eager=True)
+              .select("lesson_id", "instructor_id", "lesson_start_at")).checkpoint(eager=True)
     rows = bookings.select("lesson_id").join(lesson, "lesson_id").select(
-        "instructor_id", "start_micros")
+        "instructor_id", "lesson_start_at")
     updates = rows.groupBy("instructor_id").applyInPandasWithState(
-        _nth_smallest(n), "instructor_id long, start_micros long", "starts array<long>",
-        "update", GroupStateTimeout.NoTimeout)
-
-    def to_rows(batch: DataFrame, _):
-        return batch.select("instructor_id", F.timestamp_micros("start_micros")
-                            .cast("timestamp_ntz").alias("lesson_start_at"))
-    return _start(updates, "update", checkpoint, batch_writer(result, to_rows), available_now)
+        _nth_smallest(n), MILESTONE_SCHEMA, "starts array<long>", "update",
+        GroupStateTimeout.NoTimeout)
+    return _start(updates, "update", checkpoint, batch_writer(result), available_now)
 
 
 def instructor_milestones_result(spark: SparkSession, result: str) -> DataFrame:

@@ -83,3 +83,30 @@ def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     write(batch, 7)
     assert list(committed_batches(spark, path)) == [7]
     assert read_all(spark, path, "x bigint").count() == 2
+
+
+def test_milestones_ignore_the_session_time_zone(spark, tmp_path):
+    """A lesson starting in a daylight-saving gap keeps its wall-clock start."""
+    import datetime as dt
+
+    from lessonscope.sources.dataset import TABLE_SCHEMAS
+    start = dt.datetime(2020, 3, 29, 2, 30)  # does not exist in Paris
+    lessons = spark.createDataFrame(
+        [(i, 1, 1, start, dt.datetime(2020, 1, 1), None) for i in range(3)],
+        TABLE_SCHEMAS["lessons"])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(pa.table({"booking_id": [1, 2, 3], "lesson_id": [0, 1, 2],
+                             "booking_created_at": [dt.datetime(2020, 1, 1)] * 3,
+                             "booking_deleted_at": pa.array([None] * 3, pa.timestamp("us"))}),
+                   str(landing / "part-0.parquet"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        reports.start_instructor_milestones(spark, str(landing), lessons,
+                                            str(tmp_path / "ck"), str(tmp_path / "out"), n=3,
+                                            available_now=True).awaitTermination()
+        rows = reports.instructor_milestones_result(spark, str(tmp_path / "out")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r.instructor_id, r.lesson_start_at) for r in rows] == [(1, start)]
