@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lessonscope.operators import bookings as bk
 from lessonscope.operators.joins import join_small
 from lessonscope.operators.requests import partnership_types
-from lessonscope.plans.outputs import stored_path
+from lessonscope.plans.outputs import run_folder, stored_path
 from lessonscope.plans.parameters import (DEFAULT_END, DEFAULT_START, DEFAULT_TYPES,
                                           QUARTER_END, QUARTER_START)
 from lessonscope.sources import csv, store
@@ -136,7 +136,7 @@ def write_csv(spark: SparkSession, root: str, folder: str | None = None) -> Data
 
 def export_dataset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every table of the dataset as headed CSV; returns the manifest."""
-    out_dir = out_dir or stored_path(spark, root, "exports/dataset")
+    out_dir = out_dir or run_folder(spark, stored_path(spark, root, "exports"))
     return csv.export_dataset(spark, root, out_dir)
 
 

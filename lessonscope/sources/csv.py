@@ -62,9 +62,14 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).csv(path)
 
 
-def write_csv(df: DataFrame, folder: str, keep_null: bool = False) -> None:
-    """Replace ``folder``'s content with ``df`` as headed CSV part files."""
-    df.write.mode("overwrite").options(**_options(WRITE_OPTIONS, keep_null)).csv(folder)
+def write_csv(df: DataFrame, folder: str, keep_null: bool = False,
+              mode: str = "overwrite") -> None:
+    """Write ``df`` as headed CSV part files into ``folder``.
+
+    The default mode replaces the folder's content; ``mode="errorifexists"``
+    refuses to touch an existing folder.
+    """
+    df.write.mode(mode).options(**_options(WRITE_OPTIONS, keep_null)).csv(folder)
 
 
 def write_single_csv(df: DataFrame, folder: str, file_name: str,
@@ -94,13 +99,14 @@ def export_dataset(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write every table of the dataset as headed CSV under ``out_dir/<name>``.
 
     Returns a manifest (table_name, row_count).  Counts are observed while
-    writing, so each table is read once.
+    writing, so each table is read once.  Existing table folders are never
+    replaced: the export fails instead.
     """
     names = [r.table_name for r in list_tables(spark, root).collect()]
     manifest = []
     for name in names:
         seen = Observation(f"export_{name}")
         table = read_table(spark, root, name).observe(seen, F.count(F.lit(1)).alias("rows"))
-        write_csv(table, f"{out_dir.rstrip('/')}/{name}", keep_null=True)
+        write_csv(table, f"{out_dir.rstrip('/')}/{name}", keep_null=True, mode="errorifexists")
         manifest.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(manifest, "table_name string, row_count bigint")

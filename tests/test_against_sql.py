@@ -122,3 +122,19 @@ def test_without_broadcasts(spark, odd, job, sql, monkeypatch):
         assert_same(job(spark, odd), odd, sql)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+ZONED = [c for c in CASES if c[0].__name__ in (
+    "milestone_report", "department_report_by_month", "resolve_report_requests",
+    "parse_timestamp", "time_range_filter", "write_csv", "export_dataset", "rank_lessons")]
+
+
+@pytest.mark.parametrize("job,sql", ZONED, ids=[c[0].__name__ for c in ZONED])
+def test_answers_ignore_the_session_time_zone(spark, odd, job, sql):
+    """Times are wall-clock times: a session in another zone gives the same rows."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(spark, odd), odd, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
