@@ -100,6 +100,19 @@ def department_report_geocoded(spark: SparkSession, root: str,
     return publish(frozen, "result_2.csv", results)
 
 
+def department_report_box(spark: SparkSession, root: str) -> DataFrame:
+    """SARL, SAS, ME from 2020-05-01 to 2020-05-05, departments by bounding box.
+
+    The same question as the geocoded report, answered offline: each
+    meeting point takes the first box that strictly contains it, and points
+    in no box form the NULL group.
+    """
+    ds = Dataset(spark, root)
+    types = check_request(ds.instructors, DEFAULT_TYPES, DEFAULT_START, DEFAULT_END)
+    return department_report(ds.lessons, ds.bookings, ds.instructors, box_labels(ds),
+                             "department", types, DEFAULT_START, DEFAULT_END)
+
+
 def write_single_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish the lookup report as one ``result_2.csv`` and return what reads back."""
     ds = Dataset(spark, root)

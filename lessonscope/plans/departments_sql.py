@@ -78,3 +78,16 @@ SELECT coalesce(x.department, y.department) AS department,
        CAST(coalesce(x.n, 0) AS BIGINT) AS by_box, CAST(coalesce(y.n, 0) AS BIGINT) AS by_lookup
 FROM by_box x FULL OUTER JOIN by_lookup y ON x.department IS NOT DISTINCT FROM y.department
 """
+
+DEPARTMENT_REPORT_BOX_SQL = f"""
+WITH {BOX_LABELS}
+SELECT bl.department, count(*) AS number_lessons
+FROM lessons l JOIN bookings b ON b.lesson_id = l.lesson_id
+JOIN instructors i ON i.instructor_id = l.instructor_id
+JOIN box_labels bl ON bl.meeting_point_id = l.meeting_point_id
+WHERE {LIVE_LESSON} AND {LIVE_BOOKING}
+  AND l.lesson_start_at BETWEEN TIMESTAMP '2020-05-01 00:00:00'
+                            AND TIMESTAMP '2020-05-05 00:00:00'
+  AND i.partnership_type IN ('SARL', 'SAS', 'ME')
+GROUP BY bl.department
+"""

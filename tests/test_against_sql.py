@@ -19,6 +19,7 @@ CASES = [
     (departments.report_totals_lookup, departments_sql.REPORT_TOTALS_SQL),
     (departments.department_report_lookup, departments_sql.DEPARTMENT_REPORT_LOOKUP_SQL),
     (departments.department_report_geocoded, departments_sql.DEPARTMENT_REPORT_GEOCODED_SQL),
+    (departments.department_report_box, departments_sql.DEPARTMENT_REPORT_BOX_SQL),
     (departments.department_report_by_month, departments_sql.DEPARTMENT_REPORT_BY_MONTH_SQL),
     (departments.department_report_by_type, departments_sql.DEPARTMENT_REPORT_BY_TYPE_SQL),
     (departments.department_label_comparison,
