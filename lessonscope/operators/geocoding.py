@@ -120,3 +120,36 @@ def resolve_with_service(points: DataFrame, resolver_factory: Callable[[], Resol
     replies = coords.mapInPandas(ask, "mp_latitude double, mp_longitude double, "
                                       "status int, body string")
     return replies.withColumn("department", department_from_reply("status", "body"))
+
+
+def coordinate_query(lat: float, lon: float) -> str:
+    """The service's query text for one pair: ``<lat>+<lon>``, shortest decimals."""
+    return "+".join(np.format_float_positional(v, unique=True, trim="0") for v in (lat, lon))
+
+
+def http_resolver(url_template: str, headers: dict[str, str] | None = None,
+                  timeout: float = 10.0) -> Callable[[], Resolver]:
+    """A resolver factory for a reverse-geocoding web service.
+
+    ``url_template`` holds ``{query}``, replaced by the URL-quoted query text;
+    credentials, if the service needs them, belong in the template or the
+    headers the caller passes.  An HTTP error status is returned with its
+    body, as the logged replies are; a failed connection raises and fails
+    the task.
+    """
+    def factory() -> Resolver:
+        import urllib.error
+        import urllib.parse
+        import urllib.request
+
+        def resolve(lat: float, lon: float) -> tuple[int, str | None]:
+            query = urllib.parse.quote(coordinate_query(lat, lon), safe="+")
+            request = urllib.request.Request(url_template.format(query=query),
+                                             headers=headers or {})
+            try:
+                with urllib.request.urlopen(request, timeout=timeout) as reply:
+                    return getattr(reply, "status", None) or 200, reply.read().decode("utf-8")
+            except urllib.error.HTTPError as failed:
+                return failed.code, failed.read().decode("utf-8", "replace")
+        return resolve
+    return factory

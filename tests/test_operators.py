@@ -186,3 +186,16 @@ def test_live_resolver_is_asked_once_per_coordinate(spark, tmp_path):
            for r in resolve_with_service(pts, factory, num_partitions=2).collect()}
     assert got == {(48.0, 2.0): "75", (45.0, 4.0): "69"}
     assert sorted(open(log).read().split()) == ["45.0,4.0", "48.0,2.0"]
+
+
+def test_http_resolver_reads_replies_by_query_text(spark, tmp_path):
+    from lessonscope.operators.geocoding import http_resolver
+    # Replies made up for the test, served from files named by query text.
+    (tmp_path / "48.0+2.5").write_text('{"results":[{"components":{"postcode":"75001"}}]}')
+    (tmp_path / "45.1+4.0").write_text('{"results":[]}')
+    pts = spark.createDataFrame([(1, 48.0, 2.5), (2, 45.1, 4.0), (3, 48.0, 2.5)],
+                                TABLE_SCHEMAS["meeting_points"])
+    factory = http_resolver(f"file://{tmp_path}/{{query}}")
+    got = {(r.mp_latitude, r.mp_longitude): (r.status, r.department)
+           for r in resolve_with_service(pts, factory).collect()}
+    assert got == {(48.0, 2.5): (200, "75"), (45.1, 4.0): (200, "")}
