@@ -20,6 +20,7 @@ from lessonscope.sources.csv import write_single_csv
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job, show or publish its result."""
     parser = argparse.ArgumentParser(prog="python -m lessonscope")
     parser.add_argument("job", help="module:function, e.g. plans.milestones:milestone_report")
     parser.add_argument("root", help="folder holding the dataset's <table>.parquet files")

@@ -35,4 +35,5 @@ def department_from_postcode(postcode: ColumnOrName) -> Column:
 
 
 def department_from_reply(status: ColumnOrName, body: ColumnOrName) -> Column:
+    """Department of a reply: its postcode's first two characters, else ''."""
     return department_from_postcode(postcode_from_reply(status, body))

@@ -36,6 +36,7 @@ def parse_request_time(text: ColumnOrName) -> Column:
 
 
 def parse_request_date(text: ColumnOrName) -> Column:
+    """Calendar date of request text, NULL unless it is a real time."""
     return F.to_date(parse_request_time(text))
 
 

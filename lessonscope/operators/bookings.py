@@ -17,10 +17,12 @@ LESSON_COLUMNS = ["lesson_id", "instructor_id", "meeting_point_id", "lesson_star
 
 
 def live_lessons(lessons: DataFrame) -> DataFrame:
+    """Lesson rows created and not soft-deleted."""
     return lessons.filter(is_live("lesson_created_at", "lesson_deleted_at"))
 
 
 def live_bookings(bookings: DataFrame) -> DataFrame:
+    """Booking rows created and not cancelled."""
     return bookings.filter(is_live("booking_created_at", "booking_deleted_at"))
 
 

@@ -48,6 +48,7 @@ def box_bounds(boxes: DataFrame) -> DataFrame:
 
 
 def point_coordinates(points: DataFrame) -> DataFrame:
+    """(meeting_point_id, latitude, longitude), latitude first."""
     return points.select("meeting_point_id", F.col("mp_latitude").alias("latitude"),
                          F.col("mp_longitude").alias("longitude"))
 

@@ -91,6 +91,7 @@ def with_point_labels(weights: DataFrame, labels: DataFrame, label_col: str,
 
 
 def counts_by(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys..., number_lessons): summed weights per key."""
     return (weights.groupBy(*keys)
             .agg(F.sum("weight").cast("bigint").alias("number_lessons")))
 

@@ -51,16 +51,19 @@ def check_request(instructors: DataFrame, types: Sequence[str], start: str, end:
 
 
 def lookup_report(ds: Dataset, types: Sequence[str], start: str, end: str) -> DataFrame:
+    """Department report with labels from the stored lookup."""
     return department_report(ds.lessons, ds.bookings, ds.instructors,
                              ds.point_departments, "departement", types, start, end)
 
 
 def geocoded_labels(ds: Dataset) -> DataFrame:
+    """(meeting_point_id, department) from the geocoder's replies."""
     return build_department_lookup(ds.meeting_points, ds.geocoder_replies).select(
         "meeting_point_id", "department")
 
 
 def box_labels(ds: Dataset) -> DataFrame:
+    """(meeting_point_id, department) from the first containing box."""
     return assign_department_by_box(ds.meeting_points, ds.department_boxes).select(
         "meeting_point_id", "department")
 

@@ -13,16 +13,19 @@ from lessonscope.sources.dataset import Dataset
 
 
 def postcode_from_json(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged reply's first-result postcode when the reply succeeded, else NULL."""
     replies = Dataset(spark, root).geocoder_replies
     return replies.select("reply_id", postcode_from_reply("status", "body").alias("postcode"))
 
 
 def department_from_postcode(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged reply's department: the postcode's first two characters, else ''."""
     replies = Dataset(spark, root).geocoder_replies
     return replies.select("reply_id", department_from_reply("status", "body").alias("department"))
 
 
 def geocode_query_text(spark: SparkSession, root: str) -> DataFrame:
+    """The text a geocoding request sends for each meeting point: ``<lat>+<lon>``."""
     return geo.geocode_query_text(Dataset(spark, root).meeting_points)
 
 
@@ -42,6 +45,7 @@ def geocoder_reply_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_path(spark: SparkSession, root: str) -> str:
+    """Where the dataset's stored point-to-department lookup lives."""
     return stored_path(spark, root, "department_lookup")
 
 

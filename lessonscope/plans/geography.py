@@ -43,14 +43,17 @@ def points_outside_boxes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def box_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Department boxes as (priority, north, south, east, west, department)."""
     return box_ops.box_bounds(Dataset(spark, root).department_boxes)
 
 
 def rename_box_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Department boxes with long-form bound column names."""
     return box_ops.rename_box_columns(Dataset(spark, root).department_boxes)
 
 
 def point_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Meeting points as (id, latitude, longitude), values as stored."""
     return box_ops.point_coordinates(Dataset(spark, root).meeting_points)
 
 

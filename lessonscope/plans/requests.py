@@ -15,24 +15,29 @@ from lessonscope.sources.dataset import Dataset
 
 
 def split_types(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's typed types split on single spaces, empty tokens kept."""
     requests = Dataset(spark, root).report_requests
     return requests.select("request_id", split_text("types_text").alias("tokens"))
 
 
 def known_types(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's tokens that are partnership types in use, in order."""
     ds = Dataset(spark, root)
     return rq.known_types(ds.report_requests, ds.instructors)
 
 
 def parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar dates of each request's range ends; NULL where the text is not a time."""
     return rq.request_dates(Dataset(spark, root).report_requests)
 
 
 def valid_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each request's range parses and does not run backwards by date."""
     return rq.request_validity(Dataset(spark, root).report_requests)
 
 
 def resolve_report_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each request validated, or swapped for the default types and range with a flag."""
     ds = Dataset(spark, root)
     return rq.resolve_requests(ds.report_requests, ds.instructors, DEFAULT_TYPES,
                                DEFAULT_START, DEFAULT_END)

@@ -57,6 +57,7 @@ def request_date(col: str) -> str:
 
 
 def request_time(col: str) -> str:
+    """Request text as a timestamp, NULL unless it is a real time."""
     f = [f"CAST(regexp_extract({col}, '{_TIME}', {i}) AS INTEGER)" for i in range(1, 7)]
     return (f"CASE WHEN {request_date(col)} IS NOT NULL THEN CAST(printf("
             f"'%04d-%02d-%02d %02d:%02d:%02d', {', '.join(f)}) AS TIMESTAMP) END")

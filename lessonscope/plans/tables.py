@@ -24,14 +24,17 @@ def scan_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Names of this dataset's tables present under the root."""
     return dataset_tables(spark, root)
 
 
 def live_lessons(spark: SparkSession, root: str) -> DataFrame:
+    """Lessons that were created and not soft-deleted."""
     return bk.live_lessons(Dataset(spark, root).lessons)
 
 
 def live_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings that were created and not cancelled."""
     return bk.live_bookings(Dataset(spark, root).bookings)
 
 
@@ -48,11 +51,13 @@ def partnership_filter(spark: SparkSession, root: str,
 
 
 def booked_lessons(spark: SparkSession, root: str) -> DataFrame:
+    """Every (live lesson row, live booking row) pair, as the reports count them."""
     ds = Dataset(spark, root)
     return bk.booked_lessons(ds.lessons, ds.bookings)
 
 
 def booked_lessons_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Live lesson rows with at least one live booking, once per lesson row."""
     ds = Dataset(spark, root)
     return bk.booked_lessons_distinct(ds.lessons, ds.bookings)
 
@@ -67,6 +72,7 @@ def join_instructors(spark: SparkSession, root: str,
 
 
 def join_meeting_points(spark: SparkSession, root: str) -> DataFrame:
+    """Lessons with their meeting point's coordinates; unknown points drop."""
     ds = Dataset(spark, root)
     return join_small(ds.lessons.select("lesson_id", "meeting_point_id"), ds.meeting_points,
                       "meeting_point_id").select("lesson_id", "meeting_point_id",
@@ -74,6 +80,7 @@ def join_meeting_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_department_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Lessons with every stored department label of their meeting point."""
     ds = Dataset(spark, root)
     lookup = ds.point_departments.select("meeting_point_id", "departement")
     return join_small(ds.lessons.select("lesson_id", "meeting_point_id"), lookup,
@@ -90,6 +97,7 @@ def project_columns(spark: SparkSession, root: str,
 
 
 def distinct_partnership_types(spark: SparkSession, root: str) -> DataFrame:
+    """Partnership types in use exactly as stored, NULL included."""
     return partnership_types(Dataset(spark, root).instructors)
 
 

@@ -31,6 +31,7 @@ TABLE_NAMES = tuple(TABLE_SCHEMAS)
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of one table under the dataset root."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

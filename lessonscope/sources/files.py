@@ -10,17 +10,20 @@ from pyspark.sql import SparkSession
 
 
 def filesystem(spark: SparkSession, path: str):
+    """The Hadoop FileSystem and Path for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the entries of folder ``path`` (none if absent)."""
     fs, hpath = filesystem(spark, path)
     if not fs.exists(hpath):
         return []

@@ -124,6 +124,7 @@ def start_instructor_milestones(spark: SparkSession, bookings_source: str, lesso
 
 
 def instructor_milestones_result(spark: SparkSession, result: str) -> DataFrame:
+    """Milestones as of the latest committed batch."""
     return read_latest(spark, result, MILESTONE_SCHEMA, ["instructor_id"])
 
 
@@ -147,6 +148,7 @@ def start_report_requests(spark: SparkSession, requests_source: str, ds: Dataset
 
 
 def report_answers_result(spark: SparkSession, result: str) -> DataFrame:
+    """Every answered request's department counts."""
     return read_all(spark, result, ANSWER_SCHEMA).drop("batch_id")
 
 
@@ -171,6 +173,7 @@ def stream_department_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_instructor_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the dataset's bookings through the instructor milestones."""
     ds = Dataset(spark, root)
     checkpoint, result = _run_folder(spark, "instructor_milestones")
     start_instructor_milestones(spark, table_files(root, "bookings"), ds.lessons, checkpoint,
@@ -179,6 +182,7 @@ def stream_instructor_milestones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_report_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the dataset's report requests through the request answers."""
     ds = Dataset(spark, root)
     checkpoint, result = _run_folder(spark, "report_requests")
     start_report_requests(spark, table_files(root, "report_requests"), ds, checkpoint, result,
