@@ -64,7 +64,10 @@ def number_within_groups(df: DataFrame, key: str, order: list[str], out: str,
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    offsets = offsets.select("_part", key, "_first", "_before")
-    numbered = join_small(ordered, offsets, ["_part", key])
+    offsets = offsets.select(F.col("_part").alias("_opart"), F.col(key).alias("_okey"),
+                             "_first", "_before")
+    # A NULL key is a group too, hence the null-safe match.
+    same = (F.col("_part") == F.col("_opart")) & F.col(key).eqNullSafe(F.col("_okey"))
+    numbered = join_small(ordered, offsets, same)
     rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
     return numbered.select(*columns, rank.alias(out))

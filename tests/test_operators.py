@@ -97,6 +97,7 @@ def test_milestone_short_instructor_not_replaced(spark):
 def test_numbering_spreads_a_hot_group_and_matches_row_number(spark):
     from pyspark.sql import Window
     rows = [(1 if i % 3 else 2, i % 17, i) for i in range(3000)]
+    rows += [(1, 5, 7)] * 40 + [(None, 1, 1)] * 3  # identical rows and a NULL group
     df = spark.createDataFrame(rows, "k bigint, t bigint, id bigint")
     got = number_within_groups(df, "k", ["t", "id"], "n", num_partitions=7)
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("t", "id"))
