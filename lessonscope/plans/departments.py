@@ -78,6 +78,24 @@ def _report_and_total(report: DataFrame) -> DataFrame:
     return frozen
 
 
+def department_report_for(spark: SparkSession, root: str, types: Sequence[str], start: str,
+                          end: str, labels: str = "geocoded") -> DataFrame:
+    """Booked lessons per department for any types and closed range.
+
+    ``labels`` picks the labelling of meeting points: ``"geocoded"``,
+    ``"lookup"`` (the stored point_departments) or ``"box"``.  Unknown types
+    are dropped; a request with no known type or a backwards range raises
+    ``ValueError``.  The matched-row total is logged.
+    """
+    ds = Dataset(spark, root)
+    kept = check_request(ds.instructors, types, start, end)
+    if labels == "lookup":
+        return _report_and_total(lookup_report(ds, kept, start, end))
+    chosen = {"geocoded": geocoded_labels, "box": box_labels}[labels](ds)
+    return _report_and_total(department_report(ds.lessons, ds.bookings, ds.instructors, chosen,
+                                               "department", kept, start, end))
+
+
 def department_report_lookup(spark: SparkSession, root: str) -> DataFrame:
     """All types, 2020-01-01 to 2021-12-27, departments from the stored lookup."""
     ds = Dataset(spark, root)

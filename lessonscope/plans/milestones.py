@@ -87,8 +87,14 @@ def nth_lesson(spark: SparkSession, root: str) -> DataFrame:
     return nth_lesson_times(_booked(spark, root), MILESTONE_LESSON)
 
 
-def milestone_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The milestone report, also published as ``result_1.csv``."""
+def milestone_report(spark: SparkSession, root: str, out_dir: str | None = None,
+                     start: str = QUARTER_START, end: str = QUARTER_END,
+                     k: int = TOP_INSTRUCTORS, n: int = MILESTONE_LESSON) -> DataFrame:
+    """The milestone report, also published as ``result_1.csv``.
+
+    By default: the five busiest instructors of the third quarter of 2020
+    and the start of each one's 50th booked lesson.
+    """
     ds = Dataset(spark, root)
-    result = milestone(ds.lessons, ds.bookings)
+    result = milestone(ds.lessons, ds.bookings, start, end, k, n)
     return publish(result, "result_1.csv", out_dir)

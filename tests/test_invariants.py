@@ -37,3 +37,17 @@ def test_first_box_is_the_smallest_line_among_containing_boxes(spark, odd):
     assert {k: v for k, v in got.items() if v is not None} == expected
     outside = {r.meeting_point_id for r in geography.points_outside_boxes(spark, odd).collect()}
     assert outside == {k for k, v in got.items() if v is None}
+
+
+def test_parameterised_report_matches_the_fixed_ones(spark, odd):
+    from lessonscope.plans.parameters import (ALL_PARTNERSHIP_TYPES, DEFAULT_END, DEFAULT_START,
+                                              DEFAULT_TYPES, LOOKUP_END, LOOKUP_START)
+    assert _as_dict(departments.department_report_for(
+        spark, odd, ALL_PARTNERSHIP_TYPES, LOOKUP_START, LOOKUP_END, labels="lookup")) == \
+        _as_dict(departments.department_report_lookup(spark, odd))
+    assert _as_dict(departments.department_report_for(
+        spark, odd, ["XX"] + DEFAULT_TYPES, DEFAULT_START, DEFAULT_END)) == \
+        _as_dict(departments.department_report_geocoded(spark, odd))
+    assert _as_dict(departments.department_report_for(
+        spark, odd, DEFAULT_TYPES, DEFAULT_START, DEFAULT_END, labels="box")) == \
+        _as_dict(departments.department_report_box(spark, odd))
