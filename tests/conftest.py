@@ -16,7 +16,8 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(master="local[4]", shuffle_partitions=8)
-    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 
