@@ -1,7 +1,9 @@
-"""The lesson dataset: eight tables stored as Parquet under one folder.
+"""The lesson dataset: eight tables, in a folder or in a catalog namespace.
 
-A dataset root holds ``<name>.parquet`` for each table.  Tables are read
-lazily, so filters and column selections reach the Parquet scan.
+A dataset root is either a folder holding ``<name>.parquet`` for each table,
+or ``catalog:<namespace>`` naming a namespace of the session's catalog where
+the tables are registered.  Tables are read lazily, so filters and column
+selections reach the scan.
 """
 
 from __future__ import annotations
@@ -35,10 +37,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of the dataset in full, as stored."""
     if name not in TABLE_SCHEMAS:
         raise ValueError(f"unknown table {name!r}")
+    if root.startswith(CATALOG_PREFIX):
+        columns = [c.split()[0] for c in TABLE_SCHEMAS[name].split(", ")]
+        return spark.table(f"{root[len(CATALOG_PREFIX):]}.{name}").select(*columns)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -67,9 +75,16 @@ def _filesystem(spark: SparkSession, path: str):
 def list_tables(spark: SparkSession, root: str) -> DataFrame:
     """Names of the dataset's tables present under ``root``.
 
-    Only this dataset's table names count; other files in the folder belong
-    to other datasets.  The listing is a metadata call, not a data scan.
+    Only this dataset's table names count; other files in the folder, or
+    views and temporary objects in the namespace, are not tables of it.  The
+    listing is a metadata call, not a data scan.
     """
+    if root.startswith(CATALOG_PREFIX):
+        namespace = root[len(CATALOG_PREFIX):]
+        present = [(t.name,) for t in spark.catalog.listTables(namespace)
+                   if t.name in TABLE_SCHEMAS and not t.isTemporary
+                   and t.tableType != "VIEW"]
+        return spark.createDataFrame(sorted(present), "table_name string")
     fs, hroot = _filesystem(spark, root)
     present = []
     for status in fs.listStatus(hroot):
