@@ -15,7 +15,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(master="local[4]", shuffle_partitions=8)
+    warehouse = tmp_path_factory.mktemp("warehouse")
+    session = build_session(master="local[4]", shuffle_partitions=8,
+                            conf={"spark.sql.warehouse.dir": str(warehouse)})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
