@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lessonscope.sources import files
@@ -110,3 +110,31 @@ def export_dataset(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         write_csv(table, f"{out_dir.rstrip('/')}/{name}", keep_null=True, mode="errorifexists")
         manifest.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(manifest, "table_name string, row_count bigint")
+
+
+# Headers of the published French department bounding-box file, in file
+# order, and the dataset columns they hold (the apostrophes are U+2019).
+DEPARTMENT_FILE_HEADERS = {
+    "Departement": "department_code",
+    "Latitude la plus au nord": "north_latitude",
+    "Latitude la plus au sud": "south_latitude",
+    "Longitude la plus à l’est": "east_longitude",
+    "Longitude la plus à l’ouest": "west_longitude",
+}
+
+
+def read_department_boxes_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The department bounding-box file as a ``department_boxes`` table.
+
+    Codes stay text (``01``, ``2A``); bounds are doubles; ``line_no`` is the
+    line's position in the file, which decides between overlapping boxes.
+    The file holds one line per department, so numbering its lines in one
+    ordered pass is cheap.
+    """
+    schema = ", ".join(f"`{h}` {'string' if c == 'department_code' else 'double'}"
+                       for h, c in DEPARTMENT_FILE_HEADERS.items())
+    raw = read_csv_typed(spark, path, schema)
+    renamed = raw.select(*[F.col(f"`{h}`").alias(c) for h, c in DEPARTMENT_FILE_HEADERS.items()])
+    in_file_order = Window.orderBy(F.monotonically_increasing_id())
+    numbered = renamed.withColumn("line_no", F.row_number().over(in_file_order).cast("int"))
+    return numbered.select("line_no", *DEPARTMENT_FILE_HEADERS.values())

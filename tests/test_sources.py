@@ -93,3 +93,20 @@ def test_reading_dataset_types(spark, odd):
     lessons = Dataset(spark, odd).lessons
     assert dict(lessons.dtypes)["lesson_start_at"] == "timestamp_ntz"
     assert isinstance(lessons.first().lesson_id, int)
+
+
+def test_department_file_reads_with_codes_as_text_and_file_order(spark, tmp_path):
+    from lessonscope.operators.boxes import assign_department_by_box
+    # Boxes made up for the test, in the published file's layout.
+    text = ("Departement,Latitude la plus au nord,Latitude la plus au sud,"
+            "Longitude la plus à l’est,Longitude la plus à l’ouest\n"
+            "69,46.3,45.4,5.2,4.2\n01,46.5,45.6,6.1,4.7\n2A,42.4,41.3,9.6,8.5\n")
+    path = tmp_path / "departments.csv"
+    path.write_text(text, encoding="utf-8")
+    boxes = csv.read_department_boxes_csv(spark, str(path))
+    assert [tuple(r) for r in boxes.collect()] == [
+        (1, "69", 46.3, 45.4, 5.2, 4.2), (2, "01", 46.5, 45.6, 6.1, 4.7),
+        (3, "2A", 42.4, 41.3, 9.6, 8.5)]
+    pts = spark.createDataFrame([(1, 46.0, 5.0)], "meeting_point_id bigint, mp_latitude double, "
+                                                  "mp_longitude double")
+    assert assign_department_by_box(pts, boxes).first().department == "69"
