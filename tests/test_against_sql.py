@@ -3,6 +3,7 @@ on the regular tables and on the small copy with nulls, repeats and odd rows."""
 
 import pytest
 
+from lessonscope.plans import approximate, approximate_sql
 from lessonscope.plans import (departments, departments_sql, geocoding, geocoding_sql,
                                geography, geography_sql, milestones, milestones_sql, nearest,
                                nearest_sql, requests, requests_sql, tables, tables_sql)
@@ -63,6 +64,7 @@ CASES = [
     (requests.resolve_report_requests, requests_sql.RESOLVE_REPORT_REQUESTS_SQL),
     (requests.report_request_batch, requests_sql.REPORT_REQUEST_BATCH_SQL),
     (nearest.department_knn_fill, nearest_sql.DEPARTMENT_KNN_FILL_SQL),
+    (approximate.approx_top_instructors, approximate_sql.APPROX_TOP_INSTRUCTORS_SQL),
 ]
 
 
