@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lessonscope.operators.bookings import live_bookings, live_lessons
-from lessonscope.operators.requests import resolve_requests
+from lessonscope.operators.requests import resolve_requests, types_in_use
 from lessonscope.plans.parameters import (DEFAULT_END, DEFAULT_START, DEFAULT_TYPES,
                                           MILESTONE_LESSON)
 from lessonscope.plans.requests import answer_requests, booked_by_type_department_start
@@ -133,16 +133,17 @@ def start_report_requests(spark: SparkSession, requests_source: str, ds: Dataset
                           available_now: bool = False) -> StreamingQuery:
     """Answer each arriving report request with its geocoded department report.
 
-    The booked-lesson base (per type, department and start) is computed
-    once and stored before the stream starts; each batch of requests is
-    resolved and answered against it.
+    The booked-lesson base (per type, department and start) and the types
+    in use are computed once and stored before the stream starts; each batch
+    of requests is resolved and answered against them.
     """
     base = booked_by_type_department_start(ds).checkpoint(eager=True)
+    known = types_in_use(ds.instructors)
     requests = _stream(spark, requests_source, "report_requests", files_per_batch)
-    instructors = ds.instructors
 
     def answer(batch: DataFrame, _):
-        resolved = resolve_requests(batch, instructors, DEFAULT_TYPES, DEFAULT_START, DEFAULT_END)
+        resolved = resolve_requests(batch, None, DEFAULT_TYPES, DEFAULT_START, DEFAULT_END,
+                                    types=known)
         return answer_requests(resolved, base)
     return _start(requests, "append", checkpoint, batch_writer(result, answer), available_now)
 
