@@ -20,10 +20,9 @@ from lessonscope.operators.departments import (counts_by, department_report, les
                                                report_totals, with_instructor_types,
                                                with_point_labels)
 from lessonscope.operators.geocoding import build_department_lookup
-from lessonscope.plans.outputs import publish, run_folder
+from lessonscope.plans.outputs import publish, run_folder, stored_path
 from lessonscope.plans.parameters import (ALL_PARTNERSHIP_TYPES, DEFAULT_END, DEFAULT_START,
                                           DEFAULT_TYPES, LOOKUP_END, LOOKUP_START)
-from lessonscope.session import work_dir
 from lessonscope.sources.csv import read_csv_typed, write_csv
 from lessonscope.sources.csv import write_single_csv as publish_file
 from lessonscope.sources.dataset import Dataset
@@ -116,7 +115,7 @@ def department_report_geocoded(spark: SparkSession, root: str,
     report = department_report(ds.lessons, ds.bookings, ds.instructors, geocoded_labels(ds),
                                "department", types, DEFAULT_START, DEFAULT_END)
     frozen = _report_and_total(report)
-    results = out_dir or f"{work_dir(spark)}/results"
+    results = out_dir or stored_path(spark, root, "results")
     write_csv(frozen, f"{results}/departments", keep_null=True)
     return publish(frozen, "result_2.csv", results)
 
