@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonscope.operators import bookings as bk
+from lessonscope.operators.columns import select_any_case
 from lessonscope.operators.joins import join_small
 from lessonscope.operators.requests import partnership_types
 from lessonscope.plans.outputs import run_folder, stored_path
@@ -91,9 +92,7 @@ def project_columns(spark: SparkSession, root: str,
                     names: Sequence[str] = ("Lesson_id", "Instructor_id", "Meeting_point_id")
                     ) -> DataFrame:
     """Select columns named in any letter case, under lower-case names."""
-    lessons = Dataset(spark, root).lessons
-    by_lower = {c.lower(): c for c in lessons.columns}
-    return lessons.select(*[F.col(by_lower[n.lower()]).alias(n.lower()) for n in names])
+    return select_any_case(Dataset(spark, root).lessons, names)
 
 
 def distinct_partnership_types(spark: SparkSession, root: str) -> DataFrame:

@@ -110,3 +110,23 @@ def test_department_file_reads_with_codes_as_text_and_file_order(spark, tmp_path
     pts = spark.createDataFrame([(1, 46.0, 5.0)], "meeting_point_id bigint, mp_latitude double, "
                                                   "mp_longitude double")
     assert assign_department_by_box(pts, boxes).first().department == "69"
+
+
+def test_mixed_case_headers_and_an_index_column_load_typed(spark, tmp_path):
+    from lessonscope.operators.columns import select_any_case
+    from lessonscope.sources.dataset import TABLE_SCHEMAS
+    # An export made up for the test, with a leftover index column.
+    path = tmp_path / "lessons.csv"
+    path.write_text(
+        ",Unnamed: 0,Lesson_id,Instructor_id,Meeting_Point_id,Lesson_start_at,"
+        "lesson_created_at,LESSON_DELETED_AT\n"
+        "0,0,11,7,3,2020-07-01 10:00:00.000000,2020-06-01 09:30:00.123456,\n"
+        "1,1,12,,4,2020-07-02 10:00:00.000000,,2020-06-03 00:00:00.000000\n")
+    text = csv.read_csv_strings(spark, str(path))
+    schema = TABLE_SCHEMAS["lessons"]
+    names = [c.split()[0] for c in schema.split(", ")]
+    typed = select_any_case(text, [n.upper() for n in names], schema)
+    assert typed.dtypes == [tuple(c.split()) for c in schema.split(", ")]
+    first = typed.orderBy("lesson_id").first()
+    assert (first.lesson_id, first.instructor_id, first.lesson_deleted_at) == (11, 7, None)
+    assert first.lesson_created_at.microsecond == 123456
