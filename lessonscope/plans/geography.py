@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonscope.operators import boxes as box_ops
+from lessonscope.operators.geocoding import build_department_lookup
 from lessonscope.operators.joins import join_small
 from lessonscope.plans.outputs import run_folder
 from lessonscope.sources.csv import write_csv
@@ -67,3 +68,21 @@ def box_lookup_disagreement(spark: SparkSession, root: str) -> DataFrame:
     joined = join_small(lookup, by_box, "meeting_point_id")
     return joined.filter(~F.col("box_department").eqNullSafe(F.col("lookup_department"))).select(
         "meeting_point_id", "box_department", "lookup_department")
+
+
+def geocode_box_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """Points whose geocoded department differs from their first containing box.
+
+    Only points the geocoder resolved count; a point in no box is listed
+    with a NULL box department.  Corsica shows up systematically, as the
+    postcode gives ``20`` where the boxes say ``2A`` or ``2B``.
+    """
+    ds = Dataset(spark, root)
+    geocoded = build_department_lookup(ds.meeting_points, ds.geocoder_replies).filter(
+        F.col("department") != "").select(
+        "meeting_point_id", F.col("department").alias("geocoded_department"))
+    by_box = box_ops.assign_department_by_box(ds.meeting_points, ds.department_boxes).select(
+        "meeting_point_id", F.col("department").alias("box_department"))
+    joined = join_small(geocoded, by_box, "meeting_point_id")
+    return joined.filter(~F.col("box_department").eqNullSafe(F.col("geocoded_department"))).select(
+        "meeting_point_id", "box_department", "geocoded_department")

@@ -1,6 +1,6 @@
 """Expected-answer SQL (DuckDB dialect) stating what the geography jobs return."""
 
-from lessonscope.plans.sql_parts import BOX_LABELS
+from lessonscope.plans.sql_parts import BOX_LABELS, GEO_LABELS
 
 POINT_IN_BOX_SQL = """
 SELECT p.meeting_point_id, d.line_no, d.department_code AS department
@@ -52,3 +52,10 @@ SELECT DISTINCT bl.meeting_point_id, bl.department AS box_department,
 FROM box_labels bl JOIN point_departments pd USING (meeting_point_id)
 WHERE bl.department IS DISTINCT FROM pd.departement
 """
+
+GEOCODE_BOX_DISAGREEMENT_SQL = f"""
+WITH {BOX_LABELS}, {GEO_LABELS}
+SELECT g.meeting_point_id, b.department AS box_department, g.department AS geocoded_department
+FROM geo_labels g JOIN box_labels b USING (meeting_point_id)
+WHERE g.department <> '' AND b.department IS DISTINCT FROM g.department
+"""

@@ -34,6 +34,7 @@ CASES = [
     (geography.rename_box_columns, geography_sql.RENAME_BOX_COLUMNS_SQL),
     (geography.point_coordinates, geography_sql.POINT_COORDINATES_SQL),
     (geography.box_lookup_disagreement, geography_sql.BOX_LOOKUP_DISAGREEMENT_SQL),
+    (geography.geocode_box_disagreement, geography_sql.GEOCODE_BOX_DISAGREEMENT_SQL),
     (geocoding.postcode_from_json, geocoding_sql.POSTCODE_FROM_JSON_SQL),
     (geocoding.department_from_postcode, geocoding_sql.DEPARTMENT_FROM_POSTCODE_SQL),
     (geocoding.reverse_geocode, geocoding_sql.REVERSE_GEOCODE_SQL),
