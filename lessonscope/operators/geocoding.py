@@ -74,7 +74,9 @@ def coordinate_text(values: pd.Series) -> pd.Series:
     """Shortest plain decimal that reads back as the same double.
 
     At least one digit follows the point (``0.0``); NaN reads ``nan``.
-    NULLs arrive as NaN and are masked by the caller.
+    NULLs arrive as NaN and are masked by the caller.  This is an Arrow-
+    batched Python helper because the JVM's double printing (on Java 17) is
+    not always the shortest form and switches to exponents below 1e-3.
     """
     return pd.Series([np.format_float_positional(v, unique=True, trim="0")
                       for v in values.to_numpy(dtype=float)], dtype=object)
