@@ -106,7 +106,7 @@ def test_milestones_ignore_the_session_time_zone(spark, tmp_path):
         reports.start_instructor_milestones(spark, str(landing), lessons,
                                             str(tmp_path / "ck"), str(tmp_path / "out"), n=3,
                                             available_now=True).awaitTermination()
-        rows = reports.instructor_milestones_result(spark, str(tmp_path / "out")).collect()
+        rows = reports.instructor_milestones_result(spark, str(tmp_path / "out"), n=3).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [(r.instructor_id, r.lesson_start_at) for r in rows] == [(1, start)]
