@@ -15,11 +15,11 @@ q AS (SELECT * FROM pts WHERE department = ''),
 l AS (SELECT * FROM pts WHERE department <> ''),
 cand AS (
   SELECT q.meeting_point_id AS qid, l.department AS label,
-         row_number() OVER (PARTITION BY q.meeting_point_id
-                            ORDER BY (q.mp_latitude - l.mp_latitude) * (q.mp_latitude - l.mp_latitude)
-                                   + (q.mp_longitude - l.mp_longitude)
-                                     * (q.mp_longitude - l.mp_longitude),
-                                     l.meeting_point_id) AS r
+         row_number() OVER (
+           PARTITION BY q.meeting_point_id
+           ORDER BY (q.mp_latitude - l.mp_latitude) * (q.mp_latitude - l.mp_latitude)
+                    + (q.mp_longitude - l.mp_longitude) * (q.mp_longitude - l.mp_longitude),
+                    l.meeting_point_id) AS r
   FROM q CROSS JOIN l),
 votes AS (SELECT qid, label, count(*) AS n, min(r) AS best FROM cand WHERE r <= 5
           GROUP BY qid, label),

@@ -37,8 +37,10 @@ def _field(max_digits):
 texts = st.builds(
     lambda y, mo, d, sep, h, mi, s, pre, post: f"{pre}{y}-{mo}-{d}{sep}{h}:{mi}:{s}{post}",
     st.sampled_from(["2020", "1999", "0000", "20201", "202"]),
-    _field(2), _field(2), st.sampled_from([" ", "  ", "\t", "T", "", " \t ", "\u2003", "\xa0", "\x1c"]),
-    _field(2), _field(2), _field(2), st.sampled_from(["", "", " "]), st.sampled_from(["", "", " ", "Z"]),
+    _field(2), _field(2),
+    st.sampled_from([" ", "  ", "\t", "T", "", " \t ", "\u2003", "\xa0", "\x1c"]),
+    _field(2), _field(2), _field(2),
+    st.sampled_from(["", "", " "]), st.sampled_from(["", "", " ", "Z"]),
 ) | st.text(max_size=25)
 
 
