@@ -29,7 +29,6 @@ from lessonscope.sources.dataset import TABLE_SCHEMAS, Dataset, table_path
 from lessonscope.streaming.sink import batch_writer, read_all, read_latest
 
 COUNTS_SCHEMA = "department string, number_lessons bigint"
-MILESTONE_SCHEMA = "instructor_id bigint, lesson_start_at timestamp_ntz"
 ANSWER_SCHEMA = "request_id bigint, department string, number_lessons bigint"
 
 
