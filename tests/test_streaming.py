@@ -5,6 +5,7 @@ nothing."""
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 
 from lessonscope.sources.dataset import Dataset, table_path
@@ -110,3 +111,35 @@ def test_milestones_ignore_the_session_time_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [(r.instructor_id, r.lesson_start_at) for r in rows] == [(1, start)]
+
+
+def test_a_batch_replayed_after_a_crash_is_written_once(spark, tmp_path):
+    """The sink commits batch 1, then the query dies before Spark records it;
+    the restarted query replays batch 1 and the output holds it once."""
+    from lessonscope.streaming.sink import batch_writer, read_all
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(3):
+        pq.write_table(pa.table({"x": [i * 10 + j for j in range(5)]}),
+                       str(landing / f"part-{i}.parquet"))
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    write = batch_writer(out)
+    crashed = []
+
+    def crash_once_after_writing(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("executor lost")  # made up for the test
+
+    def run(writer):
+        return (spark.readStream.schema("x bigint").option("maxFilesPerTrigger", 1)
+                .parquet(str(landing)).writeStream.foreachBatch(writer)
+                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+    with pytest.raises(Exception):
+        run(crash_once_after_writing).awaitTermination()
+    run(crash_once_after_writing).awaitTermination()
+    rows = read_all(spark, out, "x bigint")
+    assert sorted(r.x for r in rows.collect()) == sorted(i * 10 + j for i in range(3)
+                                                         for j in range(5))
