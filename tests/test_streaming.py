@@ -5,8 +5,8 @@ nothing."""
 import os
 
 import pyarrow as pa
-import pytest
 import pyarrow.parquet as pq
+import pytest
 
 from lessonscope.sources.dataset import Dataset, table_path
 from lessonscope.streaming import reports
