@@ -38,11 +38,13 @@ def check_request(instructors: DataFrame, types: Sequence[str], start: str, end:
     rows come back to the Spark driver.
     """
     spark = instructors.sparkSession
-    valid = spark.range(1).select(valid_date_range(F.lit(start), F.lit(end))).first()[0]
+    in_range = valid_date_range(F.lit(start), F.lit(end))
+    rows = (instructors.filter(F.col("partnership_type").isin(list(types)))
+            .select("partnership_type").distinct().withColumn("_valid", in_range).collect())
+    valid = rows[0]["_valid"] if rows else spark.range(1).select(in_range).first()[0]
     if not valid:
         raise ValueError(f"invalid range {start!r} to {end!r}")
-    present = {r[0] for r in instructors.filter(F.col("partnership_type").isin(list(types)))
-               .select("partnership_type").distinct().collect()}
+    present = {r["partnership_type"] for r in rows}
     kept = [t for t in types if t in present]
     if not kept:
         raise ValueError(f"none of the partnership types {list(types)} is in use")
