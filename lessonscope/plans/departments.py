@@ -181,10 +181,16 @@ def department_report_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 
 def department_label_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Booked lessons per department under box labels beside lookup labels."""
+    """Booked lessons per department under box labels beside lookup labels.
+
+    The booked weights are summed per meeting point once and stored; both
+    labellings start from that points-sized table.
+    """
     ds = Dataset(spark, root)
     weights = lesson_weights(ds.lessons, ds.bookings, LOOKUP_START, LOOKUP_END)
     weights = with_instructor_types(weights, ds.instructors, ALL_PARTNERSHIP_TYPES)
+    weights = (weights.groupBy("meeting_point_id").agg(F.sum("weight").alias("weight"))
+               .checkpoint(eager=True))
     by_box = counts_by(with_point_labels(weights, box_labels(ds), "department"),
                        ["department"]).withColumnRenamed("number_lessons", "by_box")
     by_lookup = counts_by(with_point_labels(weights, ds.point_departments, "departement"),
