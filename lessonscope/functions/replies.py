@@ -17,12 +17,22 @@ from lessonscope.functions.predicates import ColumnOrName, _col
 POSTCODE_PATH = "$.results[0].components.postcode"
 
 
+def is_whole_json(text: ColumnOrName) -> Column:
+    """True when ``text`` is exactly one JSON value (white space around allowed).
+
+    Spark's JSON readers stop after the first complete value and ignore what
+    follows, so the text is read as the first element of ``[text,0]``: that
+    array has exactly two elements only when nothing follows the value and
+    the value itself is complete.
+    """
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(",0]"))
+    return F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
+
+
 def postcode_from_reply(status: ColumnOrName, body: ColumnOrName) -> Column:
     """Postcode string of the first result of a successful reply, else NULL."""
     body = _col(body)
-    # Valid JSON ends at its closing brace; the variant parser would accept
-    # trailing text after the first complete value.
-    parsed = F.when(body.rlike(r"\}\s*$"), F.try_parse_json(body))
+    parsed = F.when(is_whole_json(body), F.try_parse_json(body))
     value = F.try_variant_get(parsed, POSTCODE_PATH, "variant")
     is_string = F.schema_of_variant(value) == F.lit("STRING")
     return F.when((_col(status) == 200) & is_string,

@@ -124,6 +124,10 @@ def test_count_per_keeps_null_group(spark):
     (200, '{"results":[]}', None, ""),
     (200, '{"results":[{"components":{"postcode":"75001"}}]', None, ""),
     (200, '{"results":[{"components":{"postcode":"75001"}}]} trailing', None, ""),
+    (200, '{"results":[{"components":{"postcode":"75001"}}]}}', None, ""),
+    (200, '{"results":[{"components":{"postcode":"75001"}}]} {}', None, ""),
+    (200, '{"results":[{"components":{"postcode":"75001"}}]}, {}', None, ""),
+    (200, ' {"results":[{"components":{"postcode":"75001"}}]} \n', "75001", "75"),
     (200, "", None, ""),
     (200, None, None, ""),
     (404, '{"results":[{"components":{"postcode":"75001"}}]}', None, ""),
