@@ -55,3 +55,27 @@ def test_postcode_and_department_match_duckdb(spark, replies):
                {REPLY_DEPARTMENT}
         FROM r""").fetchall())
     assert got == expected
+
+
+def _digits(text: str) -> str:
+    mantissa = text.lower().split("e")[0].replace("-", "").replace(".", "")
+    return mantissa.strip("0") or "0"
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.floats(-180, 180, allow_nan=False), st.floats(-90, 90)),
+                min_size=1, max_size=30))
+def test_query_text_is_shortest_and_reads_back(spark, pairs):
+    from lessonscope.operators.geocoding import geocode_query_text
+    rows = [(i, lat, lon) for i, (lat, lon) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "meeting_point_id bigint, mp_latitude double, "
+                                     "mp_longitude double")
+    got = dict(geocode_query_text(df).collect())
+    for i, lat, lon in rows:
+        lat_text, lon_text = got[i].split("+")
+        for text, value in ((lat_text, lat), (lon_text, lon)):
+            if value != value:
+                assert text == "nan"
+                continue
+            assert "e" not in text and "." in text and float(text) == value
+            assert _digits(text) == _digits(repr(value))
