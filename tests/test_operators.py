@@ -204,3 +204,19 @@ def test_http_resolver_reads_replies_by_query_text(spark, tmp_path):
     got = {(r.mp_latitude, r.mp_longitude): (r.status, r.department)
            for r in resolve_with_service(pts, factory).collect()}
     assert got == {(48.0, 2.5): (200, "75"), (45.1, 4.0): (200, "")}
+
+
+def test_latest_reply_wins_and_ties_go_to_the_larger_id(spark):
+    from lessonscope.operators.geocoding import coordinate_departments
+    # Replies made up for the test.
+    body = '{"results":[{"components":{"postcode":"%s"}}]}'
+    rows = [(1, 48.0, 2.0, 200, body % "75001", T(2020, 1, 1)),
+            (2, 48.0, 2.0, 200, body % "69001", T(2020, 1, 1)),
+            (3, 45.0, 4.0, 200, body % "13001", T(2020, 2, 1)),
+            (9, 45.0, 4.0, 500, None, T(2020, 1, 1)),
+            (4, 46.0, 1.0, 200, body % "33001", T(2020, 3, 1)),
+            (5, 46.0, 1.0, 503, "", T(2020, 4, 1))]
+    replies = spark.createDataFrame(rows, TABLE_SCHEMAS["geocoder_replies"])
+    got = {(r.mp_latitude, r.mp_longitude): r.department
+           for r in coordinate_departments(replies).collect()}
+    assert got == {(48.0, 2.0): "69", (45.0, 4.0): "13", (46.0, 1.0): ""}
