@@ -4,8 +4,8 @@
     python -m lessonscope plans.departments:department_report_lookup /data/lessons --out report.csv
 
 The job is named as ``<module under lessonscope>:<function>``; it takes the
-session and the dataset root.  The result is shown, or published as one
-CSV file with ``--out``.
+session and the dataset root.  The result is shown, published as one CSV
+file with ``--out``, or its physical plan printed with ``--explain``.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--rows", type=int, default=50, help="rows to show")
     parser.add_argument("--out", help="publish the result as this one CSV file")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the physical plan instead of running the job")
     args = parser.parse_args(argv)
     handler = logging.StreamHandler()
     handler.setFormatter(logging.Formatter("%(name)s: %(message)s"))
@@ -37,7 +39,9 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(importlib.import_module(f"lessonscope.{module_name}"), function_name)
     spark = build_session(master=args.master)
     result = job(spark, args.root)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         folder, name = os.path.split(os.path.abspath(args.out))
         write_single_csv(result, folder, name)
     else:
