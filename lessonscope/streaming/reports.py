@@ -3,8 +3,8 @@
 Each ``start_*`` function starts a query on a stream of new Parquet files
 and returns the running ``StreamingQuery``; ``checkpoint`` and ``result``
 are folders on shared storage, and restarting with the same ones resumes
-after the last committed batch.  The ``*_job`` functions run a whole
-dataset file through once and return the final result.
+after the last committed batch.  The ``stream_*`` functions stream a
+dataset's table file through once and return the final result.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lessonscope.operators.bookings import live_bookings, live_lessons
+from lessonscope.operators.joins import join_small
 from lessonscope.operators.ranking import nth_per_group
 from lessonscope.operators.requests import resolve_requests, types_in_use
 from lessonscope.plans.parameters import (DEFAULT_END, DEFAULT_START, DEFAULT_TYPES,
@@ -51,7 +52,7 @@ def lesson_department_weights(lessons: DataFrame, point_departments: DataFrame)
               .agg(F.count(F.lit(1)).alias("_lessons")))
     labels = (point_departments.groupBy("meeting_point_id", "departement")
               .agg(F.count(F.lit(1)).alias("_labels")))
-    return (lesson.join(labels, "meeting_point_id")
+    return (join_small(lesson, labels, "meeting_point_id")
             .groupBy("lesson_id", F.col("departement").alias("department"))
             .agg(F.sum(F.col("_lessons") * F.col("_labels")).alias("weight")))
 
