@@ -91,3 +91,27 @@ def upsert_department_lookup(spark: SparkSession, root: str, path: str | None =
     path = path or lookup_path(spark, root)
     return upsert_lookup(ds.meeting_points, ds.geocoder_replies,
                          store.read_current(spark, path), path)
+
+
+GEOCODER_URL_SETTING = "lessonscope.geocoder.url"
+
+
+def geocode_points_live(spark: SparkSession, root: str, url_template: str | None = None,
+                        headers: dict[str, str] | None = None,
+                        num_partitions: int | None = None) -> DataFrame:
+    """Every meeting point's department from a live reverse-geocoding service.
+
+    The service is named by ``url_template`` (with ``{query}`` for the
+    ``<lat>+<lon>`` text) or by the session setting
+    ``lessonscope.geocoder.url``.  Each distinct usable coordinate pair is
+    asked once, from the executors, with one client per partition; points
+    share their pair's answer and unusable coordinates give ''.  Store the
+    result (for example with :func:`lessonscope.sources.store.write_version`)
+    before reusing it, since a recomputation asks again.
+    """
+    url = url_template or spark.conf.get(GEOCODER_URL_SETTING, None)
+    if not url:
+        raise ValueError(f"name the geocoding service with url_template or {GEOCODER_URL_SETTING}")
+    points = Dataset(spark, root).meeting_points.select("meeting_point_id", *geo.COORDS)
+    answers = geo.resolve_with_service(points, geo.http_resolver(url, headers), num_partitions)
+    return geo.label_points(points, answers.select(*geo.COORDS, "department"))

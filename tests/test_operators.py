@@ -220,3 +220,22 @@ def test_latest_reply_wins_and_ties_go_to_the_larger_id(spark):
     got = {(r.mp_latitude, r.mp_longitude): r.department
            for r in coordinate_departments(replies).collect()}
     assert got == {(48.0, 2.0): "69", (45.0, 4.0): "13", (46.0, 1.0): ""}
+
+
+def test_live_geocoding_job_labels_every_point(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from lessonscope.plans.geocoding import geocode_points_live
+    from lessonscope.sources.dataset import table_path
+    points = pa.table({"meeting_point_id": [1, 2, 3, 4], "mp_latitude": [48.0, 48.0, 45.1, None],
+                       "mp_longitude": [2.5, 2.5, 4.0, 1.0]})
+    pq.write_table(points, table_path(str(tmp_path), "meeting_points"))
+    service = tmp_path / "service"
+    service.mkdir()
+    # Replies made up for the test, served from files named by query text.
+    (service / "48.0+2.5").write_text('{"results":[{"components":{"postcode":"75001"}}]}')
+    (service / "45.1+4.0").write_text('{"results":[]}')
+    got = {r.meeting_point_id: r.department for r in geocode_points_live(
+        spark, str(tmp_path), url_template=f"file://{service}/{{query}}").collect()}
+    assert got == {1: "75", 2: "75", 3: "", 4: ""}
