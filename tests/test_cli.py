@@ -9,3 +9,8 @@ def test_cli_publishes_a_report(spark, odd, tmp_path):
           "--master", spark.sparkContext.master])
     lines = out.read_text().splitlines()
     assert lines[0] == "department,number_lessons" and len(lines) > 1
+
+
+def test_cli_prints_the_plan(spark, odd, capsys):
+    main(["plans.milestones:nth_lesson", odd, "--explain", "--master", spark.sparkContext.master])
+    assert "WindowGroupLimit" in capsys.readouterr().out
