@@ -21,6 +21,8 @@ from lessonscope.session import work_dir
 SAMPLE_ROWS = 20_000
 COMMON_AT = 20
 PER_RUN = 10
+# Characters of a text in the splitters between sorted partitions.
+HEAD = 32
 
 
 def without_space(text: Column) -> Column:
@@ -54,9 +56,12 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
              .withColumn("text_sha256", F.sha2("body", 256))
              .join(F.broadcast(common), "text_sha256", "left")
              .withColumn("run", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("runs")), F.lit(0))))
-    run = Window.partitionBy("body", "run")
+    # Splitters pass through the driver, so they hold a text's head and digest only.
+    key = ["head", "text_sha256", "run"]
+    keyed = keyed.withColumn("head", F.substring("body", 1, HEAD))
+    run = Window.partitionBy(*key, "body")
     best_first = run.orderBy(F.desc("points"), F.asc_nulls_last("doc_id"))
-    marked = (keyed.repartitionByRange("body", "run")
+    marked = (keyed.repartitionByRange(*key)
               .select("doc_id", "points", "text_sha256", "run", "runs",
                       F.row_number().over(best_first).alias("place"),
                       F.first("doc_id").over(best_first).alias("leader"),

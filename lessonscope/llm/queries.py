@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonscope.llm import (byte_pairs, char_models, content_sort, hamming_tries, leak_templates)
+from lessonscope.llm import (byte_pairs, char_models, content_sort, hamming_tries, katz,
+                             leak_templates, page_wrappers, repeated_passages, warc)
 from lessonscope.llm.tables import corpus_table, remainder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -54,3 +55,37 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark questions found in documents, one row for each document and question."""
     return leak_templates.find_leaks(corpus_table(spark, root, "documents"),
                                      corpus_table(spark, root, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archives every page and reads the archives back.
+
+    Sizes and digests of stored payloads are taken from the bytes read.
+    """
+    records = warc.read_archives(spark, warc.archive_pages(corpus_table(spark, root, "pages")))
+    return records.select(
+        "page_id", F.coalesce(F.octet_length("payload").cast("bigint"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_wrappers.main_text(corpus_table(spark, root, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model score of every document, learnt from those outside a held-out fold."""
+    docs = corpus_table(spark, root, "documents")
+    held_out = F.coalesce(remainder("doc_id", 5) == 1, F.lit(False))
+    model, counts = katz.train(docs.where(~held_out))
+    return katz.score(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of earlier documents."""
+    return repeated_passages.drop_repeated_passages(corpus_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
