@@ -19,7 +19,8 @@ from lessonscope.llm.tables import whole_text
 from lessonscope.session import work_dir
 
 LENGTH = 50
-ANCHOR = 12
+# Long enough that few anchors are common phrases.
+ANCHOR = 20
 # Bytes of text that a task transforms at once; one anchor's distinct texts stay together.
 BLOCK = 4 << 20
 LOW = np.uint64(0xFFFFFFFF)
@@ -34,9 +35,10 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     packed = np.frombuffer(text, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         packed = packed[:-step] << np.uint64(8 * step) | packed[step:]
-    hashes = packed[:-(ANCHOR - 8)] * np.uint64(0x9E3779B97F4A7C15) ^ packed[ANCHOR - 8:]
-    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(29)
+    hashes = np.zeros(len(text) - ANCHOR + 1, np.uint64)
+    for at in (0, 8, ANCHOR - 8):
+        hashes = (hashes ^ packed[at:at + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
     # The smallest hash in each window; of equal ones the first.
     least = hashes & ~LOW | np.arange(len(hashes), dtype=np.uint64)
     width, window = 1, length - ANCHOR + 1
@@ -95,6 +97,20 @@ def _earlier(frames, length: int):
     Rows arrive sorted by anchor, context and identifier.
     """
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        # Where all texts around an anchor are equal, the first holds all their strings.
+        contexts, keys = rows["context"].to_numpy(), rows["anchor"].to_numpy()
+        ends = np.append(keys[1:] != keys[:-1], True)
+        starts = np.append(True, ends[:-1])
+        sizes = np.diff(np.flatnonzero(np.append(starts, True)))
+        alone = np.repeat((contexts[starts] == contexts[ends]).astype(bool), sizes)
+        first_id = np.repeat(rows["doc_id"].to_numpy()[starts], sizes)
+        again = rows[alone & (first_id < rows["doc_id"])]
+        spans = pd.DataFrame({"doc_id": again["doc_id"], "digest": again["digest"], "start": again["first"],
+                              "end": again["first"] + again["context"].str.len()})
+        varied = rows[~alone].reset_index(drop=True)
+        return pd.concat([spans, compare(varied)]) if len(varied) else spans
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
         contexts, ids = rows["context"].to_numpy(), rows["doc_id"].to_numpy(np.int64)
         new = np.append(True, contexts[1:] != contexts[:-1])
         distinct, of = contexts[new], np.cumsum(new) - 1
