@@ -15,7 +15,7 @@ from lessonscope.functions.predicates import ColumnOrName, _col
 # A 4-digit year, 1-2 digit month and day, white space, 1-2 digit
 # hour, minute and second, and nothing else.
 REQUEST_TIME_PATTERN = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?U)\s+"
-                        r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$")
+                        r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z")
 
 
 def split_types(text: ColumnOrName) -> Column:
@@ -48,9 +48,3 @@ def valid_date_range(start_text: ColumnOrName, end_text: ColumnOrName) -> Column
     """
     ok = parse_request_date(start_text) <= parse_request_date(end_text)
     return F.coalesce(ok, F.lit(False))
-
-
-def keep_known(tokens: ColumnOrName, known: ColumnOrName) -> Column:
-    """Tokens present in the ``known`` array, in order, repeats kept."""
-    known = _col(known)
-    return F.filter(_col(tokens), lambda t: F.array_contains(known, t))

@@ -38,10 +38,11 @@ def heavy_hitters(rows: DataFrame, key: str, share: float, out: str,
 
     Counts are exact (partial aggregation keeps the shuffle at one row per
     key and task), which is within any approximation bound asked for; the
-    total is a scalar subquery, not a join.
+    total sums these counts, those of the NULL key included.
     """
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(measure.alias("_n"))
-    total = rows.agg(measure).scalar()
-    return counts.filter(F.col("_n") >= F.lit(share) * total).select(
+    counts = rows.groupBy(key).agg(measure.alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    known = counts.filter(F.col(key).isNotNull())
+    return known.filter(F.col("_n") >= F.lit(share) * total).select(
         key, F.col("_n").cast("double").alias(out))

@@ -53,17 +53,21 @@ def point_coordinates(points: DataFrame) -> DataFrame:
                          F.col("mp_longitude").alias("longitude"))
 
 
+# Values beyond this many degrees share the outermost grid cells.
+OUTERMOST = 180.0
+
+
 def _cell(value, cell: float):
-    usable = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(1e6))
-    return F.when(usable, F.floor(value / F.lit(cell)))
+    """Grid cell of a coordinate or bound; the exact test decides within a cell."""
+    held = F.greatest(F.least(value, F.lit(OUTERMOST)), F.lit(-OUTERMOST))
+    return F.when(value.isNotNull() & ~F.isnan(value), F.floor(held / F.lit(cell)))
 
 
 def _box_cells(bounds: DataFrame, cell: float) -> DataFrame:
     """One row per (grid cell, box) for every cell the box touches."""
     b = bounds
     nonempty = ((F.col("north") > F.col("south")) & (F.col("east") > F.col("west"))
-                & (F.abs(F.col("north")) < 1e6) & (F.abs(F.col("south")) < 1e6)
-                & (F.abs(F.col("east")) < 1e6) & (F.abs(F.col("west")) < 1e6))
+                & ~F.isnan("north") & ~F.isnan("east"))
     return (b.filter(nonempty)
             .withColumn("cell_lat", F.explode(F.sequence(_cell(F.col("south"), cell),
                                                          _cell(F.col("north"), cell))))

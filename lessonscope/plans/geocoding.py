@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lessonscope.functions.replies import department_from_reply, postcode_from_reply
 from lessonscope.operators import geocoding as geo
 from lessonscope.plans.outputs import stored_path
+from lessonscope.session import work_dir
 from lessonscope.sources import store
 from lessonscope.sources.dataset import Dataset
 
@@ -65,8 +66,11 @@ def upsert_lookup(points: DataFrame, replies: DataFrame, stored: DataFrame | Non
     Points whose id and exact coordinates are unchanged keep their stored
     department; only new or moved points are resolved.  The merged lookup
     is committed as a new version, so a stopped run leaves the previous
-    version current and a restart redoes only uncommitted work.
+    version current and a restart redoes only uncommitted work.  When no
+    point is new, moved or gone, the stored lookup is returned as it is.
     """
+    spark = points.sparkSession
+    work_dir(spark)
     current = points.select("meeting_point_id", *geo.COORDS)
     if stored is None:
         merged = geo.build_department_lookup(current, replies)
@@ -77,9 +81,12 @@ def upsert_lookup(points: DataFrame, replies: DataFrame, stored: DataFrame | Non
         kept = stored.alias("s").join(current.alias("c"), cond, "left_semi").select(
             "meeting_point_id", *geo.COORDS, "department")
         changed = current.join(stored, cond, "left_anti")
-        resolved = geo.build_department_lookup(changed, replies)
-        merged = kept.unionByName(resolved)
-    spark = points.sparkSession
+        changed = changed.checkpoint()
+        if changed.isEmpty() and kept.count() == stored.count():
+            return stored
+        # Only replies to the changed coordinates are parsed.
+        asked = replies.join(changed.select(*geo.COORDS).distinct(), geo.COORDS, "left_semi")
+        merged = kept.unionByName(geo.build_department_lookup(changed, asked))
     folder = store.write_version(merged, path)
     return spark.read.parquet(folder)
 

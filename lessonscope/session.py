@@ -42,12 +42,13 @@ def work_dir(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir``; that setting is read
     from the session and also becomes the checkpoint folder of the context.
+    A folder set with ``setCheckpointDir`` alone serves as well.
     Only a local session without the setting falls back to a private folder
     made once per application.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+        "spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)

@@ -2,8 +2,8 @@
 
 Written CSV is RFC 4180 style: a header line, commas, fields quoted with
 ``"`` when needed and quotes doubled.  Text keeps its leading and trailing
-spaces.  Where NULL and the empty text must stay apart, NULL is written as
-``\\N`` and the empty text as ``""``; timestamps keep their microseconds.
+spaces.  Where NULL and the empty text must stay apart, NULL is written as an
+empty field and the empty text as ``""``; timestamps keep their microseconds.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from lessonscope.sources import files
 from lessonscope.sources.dataset import list_tables, read_table
 
-NULL_TEXT = "\\N"
+# What the reader takes for NULL besides an empty field: control characters
+# that no export holds, so that any text such as ``\\N`` stays text.
+UNUSED_TEXT = "\x00\x01\x00"
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -41,17 +43,14 @@ READ_OPTIONS = {
 }
 
 
-def _options(base: dict, keep_null: bool) -> dict:
-    opts = dict(base)
-    if keep_null:
-        opts["nullValue"] = NULL_TEXT
-    return opts
+KEEP_NULL_WRITING = {"nullValue": "", "emptyValue": '""'}
+KEEP_NULL_READING = {"nullValue": UNUSED_TEXT, "emptyValue": ""}
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str,
                    keep_null: bool = False) -> DataFrame:
     """Read headed CSV with a declared schema; codes such as ``01`` stay text."""
-    return spark.read.options(**_options(READ_OPTIONS, keep_null)).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS, **(KEEP_NULL_READING if keep_null else {})).schema(schema).csv(path)
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
@@ -69,7 +68,7 @@ def write_csv(df: DataFrame, folder: str, keep_null: bool = False,
     The default mode replaces the folder's content; ``mode="errorifexists"``
     refuses to touch an existing folder.
     """
-    df.write.mode(mode).options(**_options(WRITE_OPTIONS, keep_null)).csv(folder)
+    df.write.mode(mode).options(**WRITE_OPTIONS, **(KEEP_NULL_WRITING if keep_null else {})).csv(folder)
 
 
 def write_single_csv(df: DataFrame, folder: str, file_name: str,
@@ -85,7 +84,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str,
     if files.exists(spark, target):
         raise FileExistsError(target)
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    df.coalesce(1).write.options(**_options(WRITE_OPTIONS, keep_null)).csv(staging)
+    df.coalesce(1).write.options(**WRITE_OPTIONS, **(KEEP_NULL_WRITING if keep_null else {})).csv(staging)
     parts = [n for n in files.list_names(spark, staging)
              if n.startswith("part-") and n.endswith(".csv")]
     if len(parts) != 1:

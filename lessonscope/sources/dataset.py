@@ -1,8 +1,9 @@
 """The lesson dataset: eight tables, in a folder or in a catalog namespace.
 
-A dataset root is either a folder holding ``<name>.parquet`` for each table,
-or ``catalog:<namespace>`` naming a namespace of the session's catalog where
-the tables are registered.  Tables are read lazily, so filters and column
+A dataset root is a folder holding ``<name>.parquet`` for each table,
+``csv:<folder>`` naming an exported dataset with a folder ``<name>`` of headed
+CSV for each table, or ``catalog:<namespace>`` naming a namespace of the
+session's catalog where the tables are registered.  Tables are read lazily, so filters and column
 selections reach the scan.
 """
 
@@ -38,6 +39,7 @@ def table_path(root: str, name: str) -> str:
 
 
 CATALOG_PREFIX = "catalog:"
+CSV_PREFIX = "csv:"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,6 +49,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if root.startswith(CATALOG_PREFIX):
         columns = [c.split()[0] for c in TABLE_SCHEMAS[name].split(", ")]
         return spark.table(f"{root[len(CATALOG_PREFIX):]}.{name}").select(*columns)
+    if root.startswith(CSV_PREFIX):
+        from lessonscope.sources.csv import read_csv_typed
+        folder = f"{root[len(CSV_PREFIX):].rstrip('/')}/{name}"
+        return read_csv_typed(spark, folder, TABLE_SCHEMAS[name], keep_null=True)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -85,10 +91,12 @@ def list_tables(spark: SparkSession, root: str) -> DataFrame:
                    if t.name in TABLE_SCHEMAS and not t.isTemporary
                    and t.tableType != "VIEW"]
         return spark.createDataFrame(sorted(present), "table_name string")
-    fs, hroot = _filesystem(spark, root)
+    exported = root.startswith(CSV_PREFIX)
+    fs, hroot = _filesystem(spark, root.removeprefix(CSV_PREFIX))
     present = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if name.endswith(".parquet") and name[: -len(".parquet")] in TABLE_SCHEMAS:
-            present.append((name[: -len(".parquet")],))
+        table = name if exported else name.removesuffix(".parquet")
+        if table in TABLE_SCHEMAS and (exported or name != table):
+            present.append((table,))
     return spark.createDataFrame(sorted(present), "table_name string")

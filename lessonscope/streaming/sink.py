@@ -25,10 +25,15 @@ def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch once under ``path``."""
+    """A ``foreachBatch`` function writing each batch once under ``path``.
+
+    A batch that is replayed after a stop is still read in full, since a
+    stateful query commits its state only once its rows have been read.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_id in committed_batches(spark, path):
+            batch.write.format("noop").mode("overwrite").save()
             return
         out = transform(batch, batch_id) if transform else batch
         out.write.parquet(f"{path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}")

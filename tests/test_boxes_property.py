@@ -1,5 +1,6 @@
 """Grid box matching equals a brute-force scan over random boxes and points,
-with coordinates on cell edges, degenerate boxes, NaN and NULL."""
+with coordinates on cell edges, degenerate boxes, very large and infinite
+values, NaN and NULL."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,8 +9,10 @@ from lessonscope.operators.boxes import assign_department_by_box, point_in_box
 from lessonscope.sources.dataset import TABLE_SCHEMAS
 
 quarter = st.integers(-8, 8).map(lambda i: 44 + i / 4)
-coord = st.one_of(quarter, st.just(float("nan")), st.none())
-box = st.tuples(quarter, quarter, quarter, quarter, st.sampled_from(["01", "69", "2A", "75"]))
+far = st.sampled_from([-float("inf"), -2e7, 180.0, 181.5, 2e7, float("inf")])
+coord = st.one_of(quarter, far, st.just(float("nan")), st.none())
+bound = st.one_of(quarter, quarter, quarter, far)
+box = st.tuples(bound, quarter, bound, quarter, st.sampled_from(["01", "69", "2A", "75"]))
 
 
 def inside(lat, lon, n, s, e, w):

@@ -6,6 +6,7 @@ import json
 import duckdb
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lessonscope.functions.replies import department_from_reply, postcode_from_reply
 from lessonscope.plans.sql_parts import REPLY_DEPARTMENT
@@ -79,3 +80,12 @@ def test_query_text_is_shortest_and_reads_back(spark, pairs):
                 continue
             assert "e" not in text and "." in text and float(text) == value
             assert _digits(text) == _digits(repr(value))
+
+
+def test_repeated_keys_and_near_json(spark):
+    good = '{"results":[{"components":{"postcode":"75001"}}]'
+    bodies = {good + ',"a":1,"a":2}': "75001", good + "}": "75001", good + "},0]": None, good + "} ": "75001",
+              good + ",'a':1}": None, good + ',"a":NaN}': None, "0," + good + "}": None}
+    df = spark.createDataFrame([(b, p) for b, p in bodies.items()], "body string, expected string")
+    for row in df.withColumn("found", postcode_from_reply(F.lit(200), "body")).collect():
+        assert row.found == row.expected, row.body

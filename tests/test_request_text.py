@@ -58,3 +58,9 @@ def test_split_matches_python(spark, batch):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, t string")
     got = {r.i: r.s for r in df.select("i", split_types("t").alias("s")).collect()}
     assert got == {i: t.split(" ") for i, t in enumerate(batch)}
+
+
+def test_line_breaks_after_a_time_are_rejected(spark):
+    texts = [("2020-05-01 00:00:00\n",), ("2020-05-01 00:00:00\r\n",), ("2020-05-01 00:00:00",)]
+    rows = spark.createDataFrame(texts, "t string").select(parse_request_time("t").isNotNull()).collect()
+    assert [r[0] for r in rows] == [False, False, True]

@@ -11,7 +11,7 @@ from lessonscope.sources.dataset import TABLE_NAMES, Dataset, list_tables, read_
 
 # Text made up for the test, with the characters CSV must survive.
 AWKWARD = [(1, None), (2, ""), (3, " SAS "), (4, 'a, "b"\nc'), (5, "SÀRL\t"), (6, "\\"),
-           (7, "x")]
+           (7, "x"), (8, "\\N"), (9, '""'), (10, '"')]
 
 
 def test_csv_keeps_null_empty_and_spaces(spark, tmp_path):
@@ -130,3 +130,20 @@ def test_mixed_case_headers_and_an_index_column_load_typed(spark, tmp_path):
     first = typed.orderBy("lesson_id").first()
     assert (first.lesson_id, first.instructor_id, first.lesson_deleted_at) == (11, 7, None)
     assert first.lesson_created_at.microsecond == 123456
+
+
+def test_report_on_an_export_equals_the_report_on_its_source(spark, odd, tmp_path):
+    from lessonscope.plans.departments import department_report_lookup
+    out = str(tmp_path / "export")
+    csv.export_dataset(spark, odd, out)
+    assert {r[0] for r in list_tables(spark, f"csv:{out}").collect()} == set(TABLE_NAMES)
+    exported = department_report_lookup(spark, f"csv:{out}").collect()
+    assert sorted(exported, key=str) == sorted(department_report_lookup(spark, odd).collect(), key=str)
+
+
+def test_upsert_without_changes_writes_nothing(spark, odd, tmp_path):
+    ds, path = Dataset(spark, odd), str(tmp_path / "lookup")
+    upsert_lookup(ds.meeting_points, ds.geocoder_replies, None, path)
+    before = sorted(os.listdir(path))
+    upsert_lookup(ds.meeting_points, ds.geocoder_replies, store.read_current(spark, path), path)
+    assert sorted(os.listdir(path)) == before

@@ -143,3 +143,32 @@ def test_a_batch_replayed_after_a_crash_is_written_once(spark, tmp_path):
     rows = read_all(spark, out, "x bigint")
     assert sorted(r.x for r in rows.collect()) == sorted(i * 10 + j for i in range(3)
                                                          for j in range(5))
+
+
+def test_a_stateful_query_restarts_at_once_after_a_crash(spark, tmp_path):
+    """State of a replayed batch is committed although its output exists already."""
+    from lessonscope.streaming.sink import batch_writer, read_latest
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(3):
+        pq.write_table(pa.table({"x": [1, 2, 2]}), str(landing / f"part-{i}.parquet"))
+    out, crashed = str(tmp_path / "out"), []
+    write = batch_writer(out)
+
+    def crash_once_after_writing(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("executor lost")  # made up for the test
+
+    def run():
+        counts = (spark.readStream.schema("x bigint").option("maxFilesPerTrigger", 1)
+                  .parquet(str(landing)).groupBy("x").count())
+        return (counts.writeStream.outputMode("update").foreachBatch(crash_once_after_writing)
+                .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+
+    with pytest.raises(Exception):
+        run().awaitTermination()
+    run().awaitTermination()
+    latest = read_latest(spark, out, "x bigint, count bigint", ["x"]).collect()
+    assert sorted(map(tuple, latest)) == [(1, 3), (2, 6)]
