@@ -30,7 +30,8 @@ PIECES = regex.compile(
 # A single space between two visible characters always starts a new piece.
 SAFE_CUT = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
 BLOCK = 1 << 16
-REMEMBERED = 300_000
+# Pieces whose tokens a worker remembers (about 250 bytes each).
+REMEMBERED = 1_000_000
 NEVER = 1 << 60
 
 
@@ -79,11 +80,12 @@ class Tokenizer:
         for token, i in vocabulary.items():
             if len(token) == 1:
                 self.byte_ids[letters[token]] = i
-        self.merges: dict[tuple[int, int], int] = {}
+        # Rank of each merge, by its left token shifted by 32 bits and its right one.
+        self.merges: dict[int, int] = {}
         self.merged = []
         for rank, pair in enumerate(model["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[vocabulary[left], vocabulary[right]] = rank
+            self.merges[vocabulary[left] << 32 | vocabulary[right]] = rank
             self.merged.append(vocabulary[left + right])
         self.lookahead = self._lookahead()
         self.pieces = Pieces(self.stream)
@@ -98,7 +100,8 @@ class Tokenizer:
         left_part: dict[int, int] = {}
         reach: dict[int, int] = defaultdict(int)
         longest = 0
-        for (left, right), whole in zip(self.merges, self.merged):
+        for pair, whole in zip(self.merges, self.merged):
+            left, right = pair >> 32, pair & 0xFFFFFFFF
             start, before = right, reach[right]
             while start in left_part:
                 start = left_part[start]
@@ -113,15 +116,15 @@ class Tokenizer:
         """Tokens of a short byte string: always the earliest merge in the list."""
         rank, merged = self.merges.get, self.merged
         ids = [self.byte_ids[b] for b in data]
-        ranks = [rank(pair, NEVER) for pair in zip(ids, ids[1:])]
+        ranks = [rank(a << 32 | b, NEVER) for a, b in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) != NEVER:
             at = ranks.index(best)
             ids[at] = merged[best]
             del ids[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank((ids[at - 1], ids[at]), NEVER)
+                ranks[at - 1] = rank(ids[at - 1] << 32 | ids[at], NEVER)
             if at < len(ranks):
-                ranks[at] = rank((ids[at], ids[at + 1]), NEVER)
+                ranks[at] = rank(ids[at] << 32 | ids[at + 1], NEVER)
         return ids
 
     def stream(self, data: bytes, step: int = 1024) -> Iterator[int]:
