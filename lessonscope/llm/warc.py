@@ -8,6 +8,7 @@ schema without ``payload`` skips all payloads.
 
 from __future__ import annotations
 
+import gzip
 import json
 import operator
 import uuid
@@ -38,9 +39,14 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 def record(kind: str, page_id: int | None, url: str | None, refers_to: int | None, digest: str,
            size: int, payload: bytes) -> bytes:
-    """One archive record; a revisit names the record that holds its payload."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: {size}\r\n\r\n".encode()
-    block = http if kind == "revisit" else http + payload
+    """One archive record; a revisit names the record that holds its payload.
+
+    Only payloads are compressed, so that headers can be read without them.
+    Digest and length are those of the payload before compression.
+    """
+    body = b"" if kind == "revisit" else gzip.compress(payload, 6, mtime=0)
+    block = ("HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n"
+             f"Content-Length: {len(body)}\r\n\r\n").encode() + body
     head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Payload-Digest: sha256:{digest}",
             "WARC-Date: 1970-01-01T00:00:00Z", "Content-Type: application/http; msgtype=response",
             f"X-Payload-Length: {size}", f"Content-Length: {len(block)}"]
@@ -136,7 +142,9 @@ class WarcReader(DataSourceReader):
                     continue
                 if "payload" in names:
                     file.seek(start)
-                    payload = file.read(length).partition(b"\r\n\r\n")[2]
+                    http, _, payload = file.read(length).partition(b"\r\n\r\n")
+                    if payload and b"\r\ncontent-encoding: gzip" in http.lower():
+                        payload = gzip.decompress(payload)
                     values["payload"] = payload if values["record_type"] != "revisit" else None
                     size += len(payload)
                 rows.append(values)
