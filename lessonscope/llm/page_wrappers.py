@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonscope.llm.tables import whole_text
-from lessonscope.session import work_dir
+from lessonscope.operators.joins import join_small
 
 # Pages of each host that its wrapper is learnt from, how many of them must
 # differ in title, and the share in which a template node must be the same.
 PAGES_PER_HOST = 12
 LEAST_PAGES = 4
 TEMPLATE_SHARE = 0.9
+# Hosts with a template up to which all templates are sent to every executor;
+# beyond it pages meet them in a shuffle.
+BROADCAST_HOSTS = 10_000
 # Nodes of a page that take part in the alignment.
 ALIGNED_NODES = 2_000
 
@@ -209,14 +212,13 @@ def learn_wrapper(pages: list[str]) -> list[str]:
 
 def _wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and its ``template`` texts, for hosts that have any."""
+    # Each task keeps its first few pages of a host before any are shuffled.
     order = Window.partitionBy("host").orderBy("draw", "page_id")
-    chosen = (pages.where("host is not null").select("host", "page_id", F.xxhash64("page_id").alias("draw"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= PAGES_PER_HOST)
-              .select(F.col("host").alias("h"), F.col("page_id").alias("p")))
-    some = pages.join(chosen, (F.col("host") == F.col("h")) & (F.col("page_id") == F.col("p")), "left_semi")
+    some = (pages.where("host is not null").withColumn("draw", F.xxhash64("page_id"))
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= PAGES_PER_HOST))
 
     def learn(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        texts = learn_wrapper(frame.sort_values("page_id")["html"].tolist()[:2 * PAGES_PER_HOST])
+        texts = learn_wrapper(frame.sort_values("page_id")["html"].tolist())
         return pd.DataFrame({"host": [key[0]], "template": [texts]})
 
     return (some.select("host", "page_id", "html").groupBy("host")
@@ -231,11 +233,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     text.  Pages without a host are read by their markup alone.  An empty table
     gives an empty result; other columns are ignored.
     """
-    work_dir(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.col("url"), r"^\w+://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"),
                         whole_text("html").alias("html"), F.nullif(host, F.lit("")).alias("host"))
-    wrapped = rows.join(_wrappers(rows).checkpoint(), "host", "left").select("page_id", "url", "html", "template")
+    wrapped = join_small(rows, _wrappers(rows), "host", "left", limit=BROADCAST_HOSTS).select(
+        "page_id", "url", "html", "template")
 
     def extract(batches):
         for batch in batches:
