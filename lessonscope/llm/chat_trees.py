@@ -65,7 +65,8 @@ def _up(paths: DataFrame, steps: list[DataFrame]) -> DataFrame:
         higher = (paths.join(jump, _same("tree", "t") & (F.col("node") == F.col("via")))
                   .select("tree", "leaf", F.col("to").alias("node"),
                           (F.col("up") + (1 << power)).alias("up")))
-        paths = paths.unionByName(higher)
+        # Stored, as the plan would otherwise double with every step.
+        paths = paths.unionByName(higher).checkpoint()
     return paths
 
 
