@@ -61,13 +61,14 @@ def _join_counted(weights: DataFrame, counted: DataFrame, key: str, keep: Sequen
 
 
 def with_instructor_types(weights: DataFrame, instructors: DataFrame,
-                          types: Sequence[str] | None, keep_type: bool = False) -> DataFrame:
+                          types: Sequence[str] | None, keep_type: bool = False,
+                          keep_null: bool = False) -> DataFrame:
     """Multiply by the instructors rows whose type is exactly one of ``types``.
 
-    ``types=None`` keeps every non-NULL type.  Lessons of unknown or
-    other-typed instructors drop.
+    ``types=None`` keeps every type, NULL only with ``keep_null``.  Lessons of
+    unknown or other-typed instructors drop.
     """
-    rows = instructors.filter(F.col("partnership_type").isNotNull())
+    rows = instructors if keep_null else instructors.filter(F.col("partnership_type").isNotNull())
     if types is not None:
         rows = rows.filter(F.col("partnership_type").isin(list(types)))
     keys = ["instructor_id", "partnership_type"] if keep_type else ["instructor_id"]

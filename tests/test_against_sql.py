@@ -3,7 +3,8 @@ on the regular tables and on the small copy with nulls, repeats and odd rows."""
 
 import pytest
 
-from lessonscope.plans import approximate, approximate_sql
+from lessonscope.plans import (approximate, approximate_sql, capacity, capacity_sql, cleaning,
+                               cleaning_sql, places, places_sql)
 from lessonscope.plans import (departments, departments_sql, geocoding, geocoding_sql,
                                geography, geography_sql, milestones, milestones_sql, nearest,
                                nearest_sql, requests, requests_sql, tables, tables_sql)
@@ -66,6 +67,13 @@ CASES = [
     (requests.report_request_batch, requests_sql.REPORT_REQUEST_BATCH_SQL),
     (nearest.department_knn_fill, nearest_sql.DEPARTMENT_KNN_FILL_SQL),
     (approximate.approx_top_instructors, approximate_sql.APPROX_TOP_INSTRUCTORS_SQL),
+    (capacity.lessons_per_department_by_type_and_month,
+     capacity_sql.LESSONS_PER_DEPARTMENT_BY_TYPE_AND_MONTH_SQL),
+    (capacity.lesson_fill_rate, capacity_sql.LESSON_FILL_RATE_SQL),
+    (capacity.instructor_retention, capacity_sql.INSTRUCTOR_RETENTION_SQL),
+    (cleaning.clean_dataset, cleaning_sql.CLEAN_DATASET_SQL),
+    (places.merge_meeting_points, places_sql.MERGE_MEETING_POINTS_SQL),
+    (places.trusted_department_lookup, places_sql.TRUSTED_DEPARTMENT_LOOKUP_SQL),
 ]
 
 
@@ -112,7 +120,8 @@ def test_distinct_lessons_within_five_percent(spark, odd):
 
 
 SHUFFLED = [c for c in CASES if c[0].__module__.endswith(("departments", "requests", "geography",
-                                                          "geocoding", "milestones"))]
+                                                          "geocoding", "milestones", "capacity",
+                                                          "cleaning", "places"))]
 
 
 @pytest.mark.parametrize("job,sql", SHUFFLED, ids=[c[0].__name__ for c in SHUFFLED])
