@@ -2,9 +2,12 @@
 
 Every string of LENGTH bytes belongs to the smallest hash of the short strings
 in it, its anchor; equal strings have equal anchors.  So texts around anchors
-that occur in one document only are left aside, and the others meet by anchor.
+that occur in one text only are left aside, and the others meet by anchor.
 There the common prefixes of all suffixes are derived breadth-first from a
 Burrows-Wheeler transform, in increasing length, up to LENGTH.
+
+Copies of a whole text repeat everything the first of them holds and add
+nothing, so only distinct texts are compared.
 """
 
 from __future__ import annotations
@@ -12,11 +15,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonscope.llm.tables import whole_text
-from lessonscope.session import work_dir
 
 LENGTH = 50
 # Long enough that few anchors are common phrases.
@@ -31,7 +34,7 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """Anchor hashes, and the first start and the number of starts of the strings they own."""
     count = len(text) - length + 1
     if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 3
     packed = np.frombuffer(text, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         packed = packed[:-step] << np.uint64(8 * step) | packed[step:]
@@ -49,7 +52,8 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         least = np.minimum(least[:width - window], least[window - width:])
     place = (least & LOW).astype(np.int64)
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return hashes[place[first]], first, np.diff(np.append(first, count))
+    # 48 bits do: anchors that share a hash by chance are only compared in vain.
+    return (hashes[place[first]] >> np.uint64(16)).view(np.int64), first, np.diff(np.append(first, count))
 
 
 def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +159,7 @@ def _earlier(frames, length: int):
 
 
 def _shared(batches):
-    """Places of anchors that occur in several documents; rows arrive sorted by anchor."""
+    """Anchors that occur in several texts, with each text; rows arrive sorted by anchor."""
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
@@ -170,9 +174,11 @@ def _shared(batches):
 def _several(table: pa.Table):
     if not table.num_rows:
         return
-    keys, ids = table.column("anchor").to_numpy(), table.column("doc_id").to_numpy()
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
+    keys, digests = table.column("anchor").to_numpy(), table.column("digest").combine_chunks()
+    starts = np.append(True, keys[1:] != keys[:-1])
+    first = np.flatnonzero(starts)
+    changes = pc.not_equal(digests[1:], digests[:-1]).to_numpy(zero_copy_only=False)
+    several = np.logical_or.reduceat(np.append(False, changes) & ~starts, first)
     keep = np.repeat(several, np.diff(np.append(first, len(keys))))
     yield from table.filter(pa.array(keep)).combine_chunks().to_batches()
 
@@ -189,50 +195,48 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
-    work_dir(docs.sparkSession)
     text = whole_text()
     rows = docs.select(F.col("doc_id").cast("bigint").alias("own_id"),
                        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("doc_id"),
-                       F.xxhash64(text).alias("digest"), text.alias("text"))
+                       F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest"), text.alias("text"))
+    # Used whole in three places, so that Spark shuffles the texts once.
+    texts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("text").alias("text"))
 
     def places(batches):
         for batch in batches:
-            for i in range(batch.num_rows):
-                keys, first, count = anchors(batch.column(2)[i].as_py().encode(), length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), batch.column(0)[i].as_py())),
-                     pa.array(np.full(len(keys), batch.column(1)[i].as_py())),
-                     pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))],
-                    ["anchor", "doc_id", "digest", "first", "count"])
+            for digest, text in zip(batch.column("digest"), batch.column("text")):
+                keys = np.unique(anchors(text.as_py().encode(), length)[0])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.repeat(digest, len(keys))], ["anchor", "digest"])
 
-    place = "anchor bigint, doc_id bigint, digest bigint, first int, count int"
-    shared = (rows.select("doc_id", "digest", "text").mapInArrow(places, place)
+    place = "anchor bigint, digest binary"
+    shared = (texts.mapInArrow(places, place)
               .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_shared, place)
-              .groupBy("doc_id", "digest").agg(F.collect_list(F.struct("anchor", "first", "count")).alias("places")))
+              .groupBy("digest").agg(F.collect_list("anchor").alias("anchors")))
 
     def contexts(batches):
         for batch in batches:
-            for doc_id, digest, text, found in zip(*(batch.column(i) for i in range(4))):
-                data, found = text.as_py().encode(), found.values
-                keys, first, count = (found.field(i) for i in range(3))
-                parts = [data[a:a + n + length - 1] for a, n in zip(first.to_pylist(), count.to_pylist())]
+            for digest, doc_id, text, found in zip(*map(batch.column, ("digest", "doc_id", "text", "anchors"))):
+                data = text.as_py().encode()
+                keys, first, count = anchors(data, length)
+                held = np.isin(keys, found.values.to_numpy())
+                keys, first, count = keys[held], first[held], count[held]
+                parts = [data[a:a + n + length - 1] for a, n in zip(first.tolist(), count.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array([doc_id.as_py()] * len(parts), pa.int64()),
-                     pa.array([digest.as_py()] * len(parts), pa.int64()), first, pa.array(parts, pa.binary())],
+                    [pa.array(keys), pa.repeat(doc_id, len(keys)), pa.repeat(digest, len(keys)),
+                     pa.array(first.astype(np.int32)), pa.array(parts, pa.binary())],
                     ["anchor", "doc_id", "digest", "first", "context"])
 
-    spans = (rows.select("doc_id", "digest", "text").join(shared, ["doc_id", "digest"])
-             .mapInArrow(contexts, "anchor bigint, doc_id bigint, digest bigint, first int, context binary")
+    spans = (texts.join(shared, "digest")
+             .mapInArrow(contexts, "anchor bigint, doc_id bigint, digest binary, first int, context binary")
              .repartition("anchor").sortWithinPartitions("anchor", "context", "doc_id")
              .mapInPandas(lambda frames: _earlier(frames, length),
-                          "doc_id bigint, digest bigint, start bigint, end bigint")
-             .groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-             .checkpoint())
+                          "doc_id bigint, digest binary, start bigint, end bigint")
+             .groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def cut(batches):
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column(1), batch.column(2)):
+            for text, spans in zip(batch.column("text"), batch.column("spans")):
                 data = text.as_py().encode()
                 gone = np.zeros(len(data) + 1, np.int32)
                 if spans.is_valid:
@@ -244,8 +248,19 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 out.append((kept, len(data), len(data) - len(kept), runs))
             kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([o[i] for o in out], k) for i, k in enumerate(kinds))],
+                [batch.column("own_id"), *(pa.array([o[i] for o in out], k) for i, k in enumerate(kinds))],
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (rows.join(spans, ["doc_id", "digest"], "left").select("own_id", "text", "spans")
-            .mapInArrow(cut, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"))
+    size = F.octet_length("text").cast("bigint")
+    ids = rows.select("own_id", "doc_id", "digest", size.alias("n_bytes"),
+                      F.when(size < length, F.col("text")).alias("short"))
+    ids = ids.join(ids.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "digest")
+    first = (ids.where("doc_id = first_id").select("digest", "own_id").join(texts, "digest")
+             .join(spans, "digest", "left")
+             .mapInArrow(cut, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"))
+    # A later copy goes as a whole, unless it is too short to hold any string.
+    whole = F.col("short").isNull()
+    copies = ids.where("doc_id > first_id").select(
+        F.col("own_id").alias("doc_id"), F.coalesce("short", F.lit("")).cast("binary").alias("kept"), "n_bytes",
+        F.when(whole, F.col("n_bytes")).otherwise(0).alias("n_removed"), whole.cast("bigint").alias("n_spans"))
+    return first.unionByName(copies)
