@@ -64,8 +64,13 @@ def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     first, the neighbours' common prefix has the length of that round.
     """
     n = len(text)
-    rank = text.astype(np.int64)
-    step = 1
+    # Seven symbols of nine bits fit in a number; from there on lengths double.
+    step = 7
+    padded = np.append(text.astype(np.int64), np.zeros(step, np.int64))
+    rank = np.zeros(n, np.int64)
+    for at in range(step):
+        rank = rank << 9 | padded[at:at + n]
+    rank = np.unique(rank, return_inverse=True)[1]
     while step <= length:
         rank = np.unique(rank << 32 | np.append(rank[step:], np.zeros(min(step, n), np.int64)),
                          return_inverse=True)[1]
@@ -196,9 +201,11 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     text = whole_text()
+    # Never null, so that joins add no filter that would keep Spark from sharing the shuffle.
+    digest = F.coalesce(F.unhex(F.substring(F.sha2(text, 256), 1, 32)), F.lit(b""))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("own_id"),
                        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("doc_id"),
-                       F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest"), text.alias("text"))
+                       digest.alias("digest"), text.alias("text"))
     # Used whole in three places, so that Spark shuffles the texts once.
     texts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("text").alias("text"))
 
