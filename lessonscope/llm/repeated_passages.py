@@ -202,7 +202,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     text = whole_text()
     # Never null, so that joins add no filter that would keep Spark from sharing the shuffle.
-    digest = F.coalesce(F.unhex(F.substring(F.sha2(text, 256), 1, 32)), F.lit(b""))
+    digest = F.coalesce(F.unhex(F.substring(F.sha2(text, 256), 1, 24)), F.lit(b""))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("own_id"),
                        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("doc_id"),
                        digest.alias("digest"), text.alias("text"))
