@@ -20,7 +20,7 @@ from lessonscope.operators.departments import (counts_by, department_report, les
                                                report_totals, with_instructor_types,
                                                with_point_labels)
 from lessonscope.operators.geocoding import build_department_lookup
-from lessonscope.plans.outputs import publish, run_folder, stored_path
+from lessonscope.plans.outputs import run_folder, stored_path
 from lessonscope.plans.parameters import (ALL_PARTNERSHIP_TYPES, DEFAULT_END, DEFAULT_START,
                                           DEFAULT_TYPES, LOOKUP_END, LOOKUP_START)
 from lessonscope.sources.csv import read_csv_typed, write_csv
@@ -119,7 +119,8 @@ def department_report_geocoded(spark: SparkSession, root: str,
     frozen = _report_and_total(report)
     results = out_dir or stored_path(spark, root, "results")
     write_csv(frozen, f"{results}/departments", keep_null=True)
-    return publish(frozen, "result_2.csv", results)
+    publish_file(frozen, run_folder(frozen, results), "result_2.csv")
+    return frozen
 
 
 def department_report_box(spark: SparkSession, root: str) -> DataFrame:
