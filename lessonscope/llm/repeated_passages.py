@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -188,6 +189,15 @@ def _several(table: pa.Table):
     yield from table.filter(pa.array(keep)).combine_chunks().to_batches()
 
 
+def _packed(batches):
+    """The rows with their text compressed, which halves what is shuffled."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        texts = pa.array([pack(text) for text in batch.column("text").to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), texts],
+                                         ["doc_id", "digest", "packed"])
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Each document without the bytes that earlier documents hold already.
 
@@ -207,12 +217,15 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST)).alias("doc_id"),
                        digest.alias("digest"), text.alias("text"))
     # Used whole in three places, so that Spark shuffles the texts once.
-    texts = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("text").alias("text"))
+    texts = (rows.select("doc_id", "digest", F.col("text").cast("binary").alias("text"))
+             .mapInArrow(_packed, "doc_id bigint, digest binary NOT NULL, packed binary")
+             .groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("packed").alias("packed")))
 
     def places(batches):
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for digest, text in zip(batch.column("digest"), batch.column("text")):
-                keys = np.unique(anchors(text.as_py().encode(), length)[0])
+            for digest, packed in zip(batch.column("digest"), batch.column("packed")):
+                keys = np.unique(anchors(unpack(packed.as_py()), length)[0])
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.repeat(digest, len(keys))], ["anchor", "digest"])
 
     place = "anchor bigint, digest binary"
@@ -221,9 +234,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
               .groupBy("digest").agg(F.collect_list("anchor").alias("anchors")))
 
     def contexts(batches):
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for digest, doc_id, text, found in zip(*map(batch.column, ("digest", "doc_id", "text", "anchors"))):
-                data = text.as_py().encode()
+            for digest, doc_id, packed, found in zip(*map(batch.column, ("digest", "doc_id", "packed", "anchors"))):
+                data = unpack(packed.as_py())
                 keys, first, count = anchors(data, length)
                 held = np.isin(keys, found.values.to_numpy())
                 keys, first, count = keys[held], first[held], count[held]
@@ -241,10 +255,11 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
              .groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def cut(batches):
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
-                data = text.as_py().encode()
+            for packed, spans in zip(batch.column("packed"), batch.column("spans")):
+                data = unpack(packed.as_py())
                 gone = np.zeros(len(data) + 1, np.int32)
                 if spans.is_valid:
                     np.add.at(gone, spans.values.field(0).to_numpy(), 1)
