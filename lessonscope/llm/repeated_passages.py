@@ -25,8 +25,9 @@ from lessonscope.llm.tables import whole_text
 LENGTH = 50
 # Long enough that few anchors are common phrases.
 ANCHOR = 20
-# Bytes of text that a task transforms at once; one anchor's distinct texts stay together.
-BLOCK = 4 << 20
+# Bytes of text that a task transforms at once, few enough for the processor's
+# cache; one anchor's distinct texts stay together.
+BLOCK = 1 << 18
 LOW = np.uint64(0xFFFFFFFF)
 LAST = (1 << 63) - 1
 
@@ -57,6 +58,15 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return (hashes[place[first]] >> np.uint64(16)).view(np.int64), first, np.diff(np.append(first, count))
 
 
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and each key's rank among the distinct ones."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    rank = np.empty(len(keys), np.int64)
+    rank[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+    return order, rank
+
+
 def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in order, and for each whether its first ``length`` symbols differ from the last one's.
 
@@ -71,16 +81,14 @@ def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     rank = np.zeros(n, np.int64)
     for at in range(step):
         rank = rank << 9 | padded[at:at + n]
-    rank = np.unique(rank, return_inverse=True)[1]
-    while step <= length:
-        rank = np.unique(rank << 32 | np.append(rank[step:], np.zeros(min(step, n), np.int64)),
-                         return_inverse=True)[1]
+    order, rank = _ranked(rank)
+    while step < length:
+        order, rank = _ranked(rank << 32 | np.append(rank[step:], np.zeros(min(step, n), np.int64)))
         step *= 2
-    order = np.argsort(rank, kind="stable")
     before = text[order - 1].astype(np.int64)
     # Where each row's suffix goes when it takes the symbol before it.
     to = np.empty(n, np.int64)
-    to[np.argsort(before, kind="stable")] = np.arange(n)
+    to[np.argsort(before.astype(np.int16), kind="stable")] = np.arange(n)
     new = np.zeros(n + 1, bool)
     new[[0, n]] = True
     low, high = np.array([0]), np.array([n])
