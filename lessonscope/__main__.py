@@ -4,8 +4,10 @@
     python -m lessonscope plans.departments:department_report_lookup /data/lessons --out report.csv
 
 The job is named as ``<module under lessonscope>:<function>``; it takes the
-session and the dataset root.  The result is shown, published as one CSV
-file with ``--out``, or its physical plan printed with ``--explain``.
+session and the dataset root.  The result is shown, published as CSV with
+``--out`` (a report as one file, a table as a folder of part files), or its
+physical plan printed with ``--explain``.  Steps that a job stores on its way
+run before its plan is known.
 """
 
 from __future__ import annotations
@@ -15,8 +17,12 @@ import importlib
 import logging
 import os
 
+from lessonscope.operators.joins import measured
 from lessonscope.session import build_session
-from lessonscope.sources.csv import write_single_csv
+from lessonscope.sources.csv import write_csv, write_single_csv
+
+# Largest result, in rows, that one task writes as a single file.
+ONE_FILE_ROWS = 100_000
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,9 +32,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder holding the dataset's <table>.parquet files")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--rows", type=int, default=50, help="rows to show")
-    parser.add_argument("--out", help="publish the result as this one CSV file")
+    parser.add_argument("--out", help="publish the result under this name, as one CSV file or, "
+                             f"above {ONE_FILE_ROWS} rows, a folder of part files")
     parser.add_argument("--explain", action="store_true",
-                        help="print the physical plan instead of running the job")
+                        help="print the result's physical plan instead of its rows")
     args = parser.parse_args(argv)
     handler = logging.StreamHandler()
     handler.setFormatter(logging.Formatter("%(name)s: %(message)s"))
@@ -43,7 +50,11 @@ def main(argv: list[str] | None = None) -> None:
         result.explain("formatted")
     elif args.out:
         folder, name = os.path.split(os.path.abspath(args.out))
-        write_single_csv(result, folder, name)
+        stored, fits = measured(result, ONE_FILE_ROWS)
+        if fits:
+            write_single_csv(stored, folder, name)
+        else:
+            write_csv(stored, args.out, keep_null=True, mode="errorifexists")
     else:
         result.show(args.rows, truncate=False)
 

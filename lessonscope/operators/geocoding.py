@@ -56,6 +56,11 @@ def label_points(points: DataFrame, coord_departments: DataFrame,
     return joined.select(*points.columns, F.coalesce(department, F.lit("")).alias("department"))
 
 
+def replies_at(replies: DataFrame, points: DataFrame) -> DataFrame:
+    """The replies to the points' coordinates, so that only these are parsed."""
+    return replies.join(points.select(*COORDS).distinct(), COORDS, "left_semi")
+
+
 def build_department_lookup(points: DataFrame, replies: DataFrame) -> DataFrame:
     """(meeting_point_id, mp_latitude, mp_longitude, department) for every point."""
     return label_points(points.select("meeting_point_id", *COORDS),

@@ -19,7 +19,8 @@ from lessonscope.operators.boxes import assign_department_by_box
 from lessonscope.operators.departments import (counts_by, department_report, lesson_weights,
                                                report_totals, with_instructor_types,
                                                with_point_labels)
-from lessonscope.operators.geocoding import build_department_lookup
+from lessonscope.operators.geocoding import build_department_lookup, replies_at
+from lessonscope.operators.joins import measured
 from lessonscope.plans.outputs import run_folder, stored_path
 from lessonscope.plans.parameters import (ALL_PARTNERSHIP_TYPES, DEFAULT_END, DEFAULT_START,
                                           DEFAULT_TYPES, LOOKUP_END, LOOKUP_START)
@@ -69,6 +70,22 @@ def box_labels(ds: Dataset) -> DataFrame:
         "meeting_point_id", "department")
 
 
+def geocoded_report(ds: Dataset, types: Sequence[str], start: str, end: str) -> DataFrame:
+    """Department report with labels from the geocoder's replies.
+
+    The lessons are first summed per meeting point; only the replies to the
+    points that are left are parsed.
+    """
+    weights = with_instructor_types(lesson_weights(ds.lessons, ds.bookings, start, end),
+                                    ds.instructors, types)
+    weights, fits = measured(weights.groupBy("meeting_point_id").agg(F.sum("weight").alias("weight")))
+    used = weights.select("meeting_point_id")
+    points = ds.meeting_points.join(F.broadcast(used) if fits else used, "meeting_point_id",
+                                    "left_semi")
+    labels = build_department_lookup(points, replies_at(ds.geocoder_replies, points))
+    return counts_by(with_point_labels(weights, labels, "department"), ["department"])
+
+
 def _report_and_total(report: DataFrame) -> DataFrame:
     """Store the report and log its matched-row total, counted in the same job."""
     seen = Observation()
@@ -92,9 +109,12 @@ def department_report_for(spark: SparkSession, root: str, types: Sequence[str],
     kept = check_request(ds.instructors, types, start, end)
     if labels == "lookup":
         return _report_and_total(lookup_report(ds, kept, start, end))
-    chosen = {"geocoded": geocoded_labels, "box": box_labels}[labels](ds)
-    return _report_and_total(department_report(ds.lessons, ds.bookings, ds.instructors, chosen,
-                                               "department", kept, start, end))
+    if labels == "geocoded":
+        return _report_and_total(geocoded_report(ds, kept, start, end))
+    if labels != "box":
+        raise ValueError(f"unknown labelling {labels!r}")
+    return _report_and_total(department_report(ds.lessons, ds.bookings, ds.instructors,
+                                               box_labels(ds), "department", kept, start, end))
 
 
 def department_report_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +134,7 @@ def department_report_geocoded(spark: SparkSession, root: str,
     """
     ds = Dataset(spark, root)
     types = check_request(ds.instructors, DEFAULT_TYPES, DEFAULT_START, DEFAULT_END)
-    report = department_report(ds.lessons, ds.bookings, ds.instructors, geocoded_labels(ds),
-                               "department", types, DEFAULT_START, DEFAULT_END)
-    frozen = _report_and_total(report)
+    frozen = _report_and_total(geocoded_report(ds, types, DEFAULT_START, DEFAULT_END))
     results = out_dir or stored_path(spark, root, "results")
     write_csv(frozen, f"{results}/departments", keep_null=True)
     publish_file(frozen, run_folder(frozen, results), "result_2.csv")

@@ -84,8 +84,7 @@ def upsert_lookup(points: DataFrame, replies: DataFrame, stored: DataFrame | Non
         changed = changed.checkpoint()
         if changed.isEmpty() and kept.count() == stored.count():
             return stored
-        # Only replies to the changed coordinates are parsed.
-        asked = replies.join(changed.select(*geo.COORDS).distinct(), geo.COORDS, "left_semi")
+        asked = geo.replies_at(replies, changed)
         merged = kept.unionByName(geo.build_department_lookup(changed, asked))
     folder = store.write_version(merged, path)
     return spark.read.parquet(folder)

@@ -14,3 +14,10 @@ def test_cli_publishes_a_report(spark, odd, tmp_path):
 def test_cli_prints_the_plan(spark, odd, capsys):
     main(["plans.milestones:nth_lesson", odd, "--explain", "--master", spark.sparkContext.master])
     assert "WindowGroupLimit" in capsys.readouterr().out
+
+
+def test_cli_writes_a_table_as_part_files(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr("lessonscope.__main__.ONE_FILE_ROWS", 10)
+    out = tmp_path / "lessons"
+    main(["plans.tables:live_lessons", odd, "--out", str(out), "--master", spark.sparkContext.master])
+    assert (out / "_SUCCESS").exists() and list(out.glob("part-*.csv"))
