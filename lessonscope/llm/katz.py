@@ -1,18 +1,23 @@
 """Language-model scores of documents with Katz backoff.
 
-Word counts cover the whole training corpus and stay in a partitioned table.
-Frequent words and pairs, whose number a minimum share of all tokens bounds,
-are sent to the executors; rarer words meet their counts in a join, where no
-key can be hot.  Counts are discounted by Good-Turing, and what a context's
-known pairs leave over goes to the other words by exactly normalised weights.
+The counts of all words and of all pairs of neighbours stay in partitioned
+tables.  Frequent words and pairs, whose number a minimum share of all tokens
+bounds, are also sent to the executors; a document's rarer ones meet their
+values in a join, where no key can be hot.  Counts are discounted by
+Good-Turing, and what a context's known pairs leave over goes to the other
+words by exactly normalised weights.
+
+A text's score is a sum over single words and pairs: every word adds its own
+probability and its weight as a context, and a known pair adds what it differs
+from those two.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -21,11 +26,8 @@ from pyspark.sql import functions as F
 from lessonscope.llm.tables import whole_text
 from lessonscope.session import work_dir
 
-# The least share of all training tokens for a word to be sent to every
-# executor, for a word to take part in pairs, and for a pair to be in the model.
-FREQUENT_WORD = 1e-6
-PAIRED_WORD = 1e-4
-PAIR = 1e-6
+# The least share of all training tokens for a word or pair to be sent to every executor.
+FREQUENT = 1e-6
 # Good-Turing discounts counts up to this one.
 DISCOUNTED = 5
 REMEMBERED = 400_000
@@ -54,34 +56,46 @@ def tokens(text: str) -> np.ndarray:
     return np.array([*map(_HASHES.__getitem__, words), END], np.uint64)
 
 
-def _sums(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+def pair_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit key of each word with the one before it, and the one before it."""
+    before = np.append(np.uint64(START), words[:-1])
+    return (before << np.uint64(21) | before >> np.uint64(43)) ^ words, before
 
 
-def _counted(docs: DataFrame, keys_of, name: str) -> DataFrame:
-    """How often each 64-bit key occurs in all texts, summed in each task first."""
+def _second_word() -> Column:
+    """The second word of a pair, from its key and first word."""
+    before = F.col("before")
+    return F.col("pair").bitwiseXOR(F.shiftleft(before, 21)).bitwiseXOR(F.shiftrightunsigned(before, 43))
+
+
+def _counted(docs: DataFrame, keys_of, names: list[str]) -> DataFrame:
+    """How often each 64-bit key occurs in all texts, summed in each task first.
+
+    ``keys_of`` gives the keys of a text's words and columns that follow from the key.
+    """
     def count(batches):
-        keys, counts, held = [], [], 0
+        held, size = [], 0
 
         def batch_of():
-            found, n = _sums(keys, counts)
-            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], [name, "n"])
+            keys, *others = (np.concatenate(c) for c in zip(*held))
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            columns = [keys[first], *(c[order[first]] for c in others)]
+            return pa.RecordBatch.from_arrays(
+                [*(pa.array(c.view(np.int64)) for c in columns),
+                 pa.array(np.diff(np.append(first, len(keys))))], [*names, "n"])
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                texts = batch.column(0).slice(start, 512)
-                some, n = np.unique(np.concatenate([keys_of(tokens(t.as_py())) for t in texts]),
-                                    return_counts=True)
-                keys.append(some)
-                counts.append(n)
-                held += len(some)
-                if held > COUNTED:
+            for text in batch.column(0):
+                held.append(keys_of(tokens(text.as_py())))
+                size += len(held[-1][0])
+                if size > COUNTED:
                     yield batch_of()
-                    keys, counts, held = [], [], 0
-        if keys:
+                    held, size = [], 0
+        if held:
             yield batch_of()
-    return (docs.select(whole_text()).mapInArrow(count, f"{name} bigint, n bigint")
-            .groupBy(name).agg(F.sum("n").alias("n")))
+    return (docs.select(whole_text()).mapInArrow(count, ", ".join(f"{c} bigint" for c in [*names, "n"]))
+            .groupBy(*names).agg(F.sum("n").alias("n")))
 
 
 def discounts(kinds: dict[int, int]) -> np.ndarray:
@@ -118,103 +132,88 @@ class Model:
     unseen: float
     words: np.ndarray
     counts: np.ndarray
-    paired: np.ndarray
+    word_values: np.ndarray
     pairs: np.ndarray
-    pair_logs: np.ndarray
-    weights: np.ndarray
-
-    def word_log(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words with these training counts."""
-        kept = self.discount[np.minimum(counts, DISCOUNTED)] * (counts <= DISCOUNTED) + (counts > DISCOUNTED)
-        seen = kept * counts * self.scale / max(1, self.total)
-        return np.log10(np.where(counts > 0, seen, self.unseen))
+    pair_values: np.ndarray
 
     def base_log(self, counts: np.ndarray) -> np.ndarray:
         """log10 probability of single words with half an occurrence added to each."""
         return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
-    def codes(self, words: np.ndarray) -> np.ndarray:
-        """Numbers from 1 of the words that take part in pairs, 0 for others."""
-        at = np.minimum(np.searchsorted(self.paired, words), len(self.paired) - 1)
-        return np.where(self.paired[at] == words, at + 1, 0).astype(np.uint64)
-
-    def pair_keys(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The context of each token, and the pair's key, 0 if it can't be in the model."""
-        codes = self.codes(np.concatenate([np.array([START], np.uint64), words]))
-        before, own = codes[:-1], codes[1:]
-        return before, np.where((before > 0) & (own > 0), before << np.uint64(32) | own, 0)
-
     def score(self, words: np.ndarray):
-        """Known tokens, base and model score over frequent words; the rarer words with counts.
+        """Known tokens, base and model score over frequent words and pairs; the rarer ones with counts.
 
-        Rarer words follow from their context's weight times their own
-        probability, so here only the weight is added for them.
+        Counts of rarer pairs are negative, to tell them from words.
         """
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         frequent = self.words[at] == words
-        counts = self.counts[at[frequent]]
-        before, keys = self.pair_keys(words)
+        keys, _ = pair_keys(words)
         place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         paired = self.pairs[place] == keys
-        alone = np.zeros(len(words))
-        alone[frequent] = self.word_log(counts)
-        model = np.where(paired, self.pair_logs[place], self.weights[before.astype(np.int64)] + alone)
-        return int(frequent.sum()), self.base_log(counts).sum(), model.sum(), np.unique(
-            words[~frequent], return_counts=True)
+        rare, times = np.unique(words[~frequent], return_counts=True)
+        others, pair_times = np.unique(keys[~paired], return_counts=True)
+        return (int(frequent.sum()), self.base_log(self.counts[at[frequent]]).sum(),
+                self.word_values[at[frequent]].sum() + self.pair_values[place[paired]].sum(),
+                (np.append(rare, others), np.append(times, -pair_times)))
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """The table, written once to the shared folder."""
+    path = f"{work_dir(table.sparkSession)}/katz-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _held(table: DataFrame, key: str, *columns: str) -> list[np.ndarray]:
+    """Columns of a small table in the order of its unsigned keys, with a last row that no key has."""
+    rows = table.select(key, *columns).toPandas()
+    keys = rows[key].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return [np.append(keys[order], ~np.uint64(0)), *(np.append(rows[c].to_numpy()[order], 0) for c in columns)]
 
 
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all texts in ``docs``, and the counts ``word``, ``n`` of all words."""
-    work_dir(docs.sparkSession)
-    counts = _counted(docs, lambda words: words, "word").checkpoint()
+    """The model of all texts in ``docs``, and the values of all its words and pairs.
+
+    The table has the columns ``key``, ``n`` (the count of a word, null for a
+    pair) and ``value``, what an occurrence adds to a text's score.
+    """
+    counts = _stored(_counted(docs, lambda words: (words,), ["word"]))
     size = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     kinds = _kinds(counts)
     discount = discounts(kinds)
     lost = sum(n * r * (1 - discount[r]) for r, n in kinds.items() if r <= DISCOUNTED)
     unseen = max(lost, 0.5) / max(size.total, 1) if size.total else 1.0
     scale = (1 - unseen) / max(1e-300, 1 - lost / max(size.total, 1))
-    frequent = counts.where(F.col("n") >= FREQUENT_WORD * size.total).toPandas()
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    # No pair has the largest key, so it can stand for an empty table.
-    never = np.array([~np.uint64(0)])
-    words, n = np.append(words[order], never), np.append(frequent["n"].to_numpy(np.int64)[order], 0)
-    paired = np.unique(np.append(words[:-1][n[:-1] >= PAIRED_WORD * size.total], np.uint64(START)))
-    model = Model(size.total, size.distinct, discount, scale, unseen, words, n, paired, never,
-                  np.zeros(1), np.zeros(len(paired) + 1))
-    _add_pairs(model, docs)
-    return model, counts
-
-
-def _add_pairs(model: Model, docs: DataFrame) -> None:
-    """Counts the pairs of common words and gives the model those that are frequent."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model = Model(size.total, size.distinct, discount, scale, unseen, *[np.zeros(0)] * 5)
 
-    def keys_of(words):
-        keys = shared.value.pair_keys(words)[1]
-        return keys[keys > 0]
-    counts = _counted(docs, keys_of, "pair").checkpoint()
-    discount = discounts(_kinds(counts))
-    pairs = counts.where(F.col("n") >= PAIR * model.total).orderBy("pair").toPandas()
-    if pairs.empty:
-        return
-    keys, n = pairs["pair"].to_numpy(np.int64).view(np.uint64), pairs["n"].to_numpy(np.float64)
-    before, own = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    single = np.append(0, model.counts[np.searchsorted(model.words, model.paired)] * (
-        model.paired != np.uint64(START))).astype(np.int64)
-    starts = int(model.counts[model.words == np.uint64(END)].sum())
-    seen = np.where(np.arange(len(single)) == int(model.codes(np.array([START], np.uint64))[0]), starts, single)
-    kept = np.where(n <= DISCOUNTED, discount[np.minimum(n, DISCOUNTED).astype(int)], 1) * n / seen[before]
-    used = np.bincount(before, kept, len(seen))
+    alone = counts.select("word", _word_log(F.col("n"), model).alias("alone"))
+    pairs = _stored(_counted(docs, pair_keys, ["pair", "before"]).withColumn("word", _second_word())
+                    .join(alone, "word").drop("word"))
+    kept = _kept(F.col("n"), discounts(_kinds(pairs)))
     # Something must be left for words that never followed.
-    left = np.where(used > 0, np.maximum(1 - used, 0.5 / (seen + 1)), 1.0)
-    kept *= ((1 - left) / np.where(used > 0, used, 1))[before]
-    others = 1 - np.bincount(before, 10 ** model.word_log(single[own]), len(seen))
-    model.pairs, model.pair_logs = keys, np.log10(kept)
-    model.weights = np.log10(left / np.maximum(others, 1e-12))
-
-
-def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+    left = F.greatest(1 - F.col("kept") / F.col("seen"), 0.5 / (F.col("seen") + 1))
+    contexts = _stored(pairs.groupBy("before").agg(
+        F.sum("n").alias("seen"), F.sum(kept).alias("kept"), F.sum(F.pow(F.lit(10.0), "alone")).alias("known"))
+        .select("before", F.log10((1 - left) / F.col("kept")).alias("share"),
+                F.log10(left / F.greatest(1 - F.col("known"), F.lit(unseen))).alias("weight")))
+    # Every text has one start and one end, so the end carries the weight of the start.
+    start, end = (F.lit(int(np.uint64(w).view(np.int64))) for w in (START, END))
+    weights = contexts.select(F.when(F.col("before") == start, end).otherwise(F.col("before")).alias("word"), "weight")
+    words = counts.join(weights, "word").select(
+        F.col("word").alias("key"), "n", (_word_log(F.col("n"), model) + F.col("weight")).alias("value"))
+
+    def valued(some: DataFrame) -> DataFrame:
+        return some.join(contexts, "before").select(
+            F.col("pair").alias("key"), F.lit(None).cast("bigint").alias("n"),
+            (F.log10(kept) + F.col("share") - F.col("weight") - F.col("alone")).alias("value"))
+    frequent = F.col("n") >= FREQUENT * size.total
+    model.words, model.counts, model.word_values = _held(words.where(frequent), "key", "n", "value")
+    model.pairs, model.pair_values = _held(valued(pairs.where(frequent)), "key", "value")
+    return model, words.unionByName(valued(pairs))
+
+
+def score(docs: DataFrame, model: Model, values: DataFrame) -> DataFrame:
     """log10 probability of every whole text under the model and under single words.
 
     Returns one row per input row: ``doc_id``, ``n_tokens`` (the end counts as
@@ -223,7 +222,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "word", "n"]
+    heads_of = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
 
     def partial(batches):
         for batch in batches:
@@ -236,35 +235,41 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
                     rare.append(others)
                 rows = part.column(0).to_numpy()
                 long = np.repeat(rows, [len(w) for w, _ in rare])
-                more, none = len(long), np.zeros(len(long))
-                sums = [np.append(c, none) for c in zip(*heads)]
-                # A text's own row travels with a made-up word that spreads such rows.
-                word = np.append(rows * 0x9E3779B97F4A7C1 + 1, np.concatenate([w.view(np.int64) for w, _ in rare]))
+                sums = [np.array(c) for c in zip(*heads)]
+                own = pa.StructArray.from_arrays(
+                    [part.column(1), *(pa.array(c.astype(np.int64)) for c in sums[:2]),
+                     *(pa.array(c.astype(np.float64)) for c in sums[2:])], heads_of)
+                # A text's own row travels with a made-up key that spreads such rows.
+                key = np.append(rows * 0x9E3779B97F4A7C1 + 1, np.concatenate([w.view(np.int64) for w, _ in rare]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(rows, long)),
-                     pa.concat_arrays([part.column(1), pa.nulls(more, pa.int64())]),
-                     *(pa.array(c.astype(np.int64)) for c in sums[:2]), *(pa.array(c) for c in sums[2:]),
-                     pa.array(word), pa.array(np.append(np.zeros(len(rows), np.int64),
-                                                        np.concatenate([n for _, n in rare])))], names)
+                    [pa.array(np.append(rows, long)), pa.concat_arrays([own, pa.nulls(len(long), own.type)]),
+                     pa.array(key), pa.array(np.append(np.zeros(len(rows), np.int64),
+                                                       np.concatenate([n for _, n in rare])))],
+                    ["row", "own", "key", "times"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
                        whole_text()).mapInArrow(
-        partial, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, "
-                 "score double, word bigint, n bigint")
-    seen = F.coalesce(F.col("seen"), F.lit(0))
-    joined = rows.join(counts.select("word", F.col("n").alias("seen")), "word", "left")
-    of_own = lambda values: F.sum(F.col("n") * values)
-    return (joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + of_own((seen > 0).cast("bigint"))).alias("n_known"),
-        (F.sum("base_score") + of_own(F.log10(
-            (seen + 0.5) / (model.total + 0.5 * (model.distinct + 1))))).alias("base_score"),
-        (F.sum("score") + of_own(_word_log(seen, model))).alias("score")).drop("row"))
+        partial, "row bigint, own struct<doc_id: bigint, n_tokens: bigint, n_known: bigint, "
+                 "base_score: double, score: double>, key bigint, times bigint")
+    times, seen = F.col("times"), F.coalesce(F.col("n"), F.lit(0))
+    words = F.greatest(times, F.lit(0))
+    # An unknown pair adds nothing to what its words add.
+    value = F.coalesce(F.col("value"), F.when(times > 0, F.lit(float(np.log10(model.unseen)))), F.lit(0.0))
+    base = F.log10((seen + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
+    return (rows.join(values, "key", "left").groupBy("row").agg(
+        F.max("own.doc_id").alias("doc_id"), F.sum("own.n_tokens").alias("n_tokens"),
+        F.sum(F.coalesce("own.n_known", words * (seen > 0).cast("bigint"))).alias("n_known"),
+        F.sum(F.coalesce("own.base_score", words * base)).alias("base_score"),
+        F.sum(F.coalesce("own.score", F.abs(times) * value)).alias("score")).drop("row"))
+
+
+def _kept(seen: Column, discount: np.ndarray) -> Column:
+    """Counts after their discount."""
+    small = F.element_at(F.array(*(F.lit(float(d)) for d in discount)),
+                         (F.least(seen, F.lit(DISCOUNTED)) + 1).cast("int"))
+    return F.when(seen <= DISCOUNTED, small).otherwise(1.0) * seen
 
 
 def _word_log(seen: Column, model: Model) -> Column:
-    """``Model.word_log`` as a column expression."""
-    small = F.element_at(F.array(*(F.lit(float(d)) for d in model.discount)),
-                         (F.least(seen, F.lit(DISCOUNTED)) + 1).cast("int"))
-    kept = F.when(seen <= DISCOUNTED, small).otherwise(1.0) * seen * (model.scale / max(1, model.total))
-    return F.log10(F.when(seen > 0, kept).otherwise(model.unseen))
+    """log10 probability of single words with these training counts, which aren't 0."""
+    return F.log10(_kept(seen, model.discount) * (model.scale / max(1, model.total)))

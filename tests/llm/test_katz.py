@@ -2,7 +2,6 @@ import collections
 import math
 import random
 
-import numpy as np
 import pytest
 
 from lessonscope.llm import katz
@@ -22,14 +21,13 @@ def corpus(seed, count):
 
 @pytest.mark.parametrize("frequent", [1e-6, 1e-2])
 def test_scores_against_counting(spark, monkeypatch, frequent):
-    monkeypatch.setattr(katz, "FREQUENT_WORD", frequent)
-    monkeypatch.setattr(katz, "PAIRED_WORD", 1e-2)
+    monkeypatch.setattr(katz, "FREQUENT", frequent)
     known = corpus(1, 300) + [None, "", "A a\ta"]
     new = corpus(1, 330)[300:] + [None, "", "unheard of", "a " * 50_000]
     schema = "doc_id bigint, text string, word string"
-    model, counts = katz.train(spark.createDataFrame([(i, t, "x") for i, t in enumerate(known)], schema))
+    model, values = katz.train(spark.createDataFrame([(i, t, "x") for i, t in enumerate(known)], schema))
     rows = [(i, t, None) for i, t in enumerate(new)] + [(None, "a b", None), (0, "a b", None)]
-    found = katz.score(spark.createDataFrame(rows, schema), model, counts).collect()
+    found = katz.score(spark.createDataFrame(rows, schema), model, values).collect()
     count = collections.Counter(w for t in known for w in [*(t or "").lower().split(), None])
     total, distinct = sum(count.values()), len(count)
     assert (model.total, model.distinct) == (total, distinct)
@@ -41,23 +39,56 @@ def test_scores_against_counting(spark, monkeypatch, frequent):
     assert sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 3)) for r in found) == sorted(expected)
     drawn = [r for r in found if r.doc_id is not None and 0 < r.doc_id < 30]
     assert sum(r.score for r in drawn) > sum(r.base_score for r in drawn)
-    assert katz.score(spark.createDataFrame([], schema), model, counts).count() == 0
+    assert katz.score(spark.createDataFrame([], schema), model, values).count() == 0
 
-    # After any context, the probabilities of all words and of the unknown one sum to one.
-    every = np.array([katz.END, *(katz.xxhash.xxh64_intdigest(w.encode()) for w in count if w)], np.uint64)
-    table = {r.word & (1 << 64) - 1: r.n for r in counts.collect()}
-    alone = 10 ** model.word_log(np.array([table[int(w)] for w in every]))
-    assert alone.sum() + model.unseen == pytest.approx(1)
-    for code in range(len(model.weights)):
-        keys = np.where(model.codes(every) > 0, np.uint64(code) << np.uint64(32) | model.codes(every), 0)
-        at = np.minimum(np.searchsorted(model.pairs, keys), len(model.pairs) - 1)
-        own = np.where((model.pairs[at] == keys) & (code > 0), 10 ** model.pair_logs[at],
-                       10 ** model.weights[code] * alone)
-        assert own.sum() + 10 ** model.weights[code] * model.unseen == pytest.approx(1)
+    chances = backoff([[*(t or "").lower().split(), None] for t in known])
+    of_text = {str(i): chances([*(t or "").lower().split(), None]) for i, t, _ in rows if i != 0}
+    assert {str(r.doc_id): r.score for r in found if r.doc_id != 0} == pytest.approx(of_text)
+
+
+def backoff(texts):
+    """log10 probability of a text's words, from all words and pairs of ``texts`` counted in memory."""
+    count = collections.Counter(w for t in texts for w in t)
+    pairs = collections.Counter(p for t in texts for p in zip(["<start>", *t], t))
+    total = sum(count.values())
+
+    def kept(counts):
+        discount = katz.discounts(collections.Counter(counts.values()))
+        return {k: n * discount[n] if n <= katz.DISCOUNTED else n for k, n in counts.items()}
+    words = kept(count)
+    unseen = max(total - sum(words.values()), 0.5) / total
+    alone = {w: n * (1 - unseen) / sum(words.values()) for w, n in words.items()}
+    follow = collections.defaultdict(dict)
+    for (before, word), n in kept(pairs).items():
+        follow[before][word] = n
+    weight = {}
+    for before, own in follow.items():
+        seen = sum(pairs[before, w] for w in own)
+        left = max(1 - sum(own.values()) / seen, 0.5 / (seen + 1))
+        share = (1 - left) / sum(own.values())
+        follow[before] = {w: n * share for w, n in own.items()}
+        weight[before] = left / (1 - sum(alone[w] for w in own))
+        # After any context, the probabilities of all words and of the unknown one sum to one.
+        assert sum(follow[before].get(w, weight[before] * p) for w, p in alone.items()) + (
+            weight[before] * unseen) == pytest.approx(1)
+
+    def chances(words):
+        return sum(math.log10(follow.get(b, {}).get(w) or weight.get(b, 1) * alone.get(w, unseen))
+                   for b, w in zip(["<start>", *words], words))
+    return chances
+
+
+def test_rare_pairs_stay_known_in_large_corpora(spark):
+    schema = "doc_id bigint, text string"
+    texts = ["a b c d " * 10_000] * 30 + ["rare pair"] * 2 + ["rare", "pair"] * 20
+    model, values = katz.train(spark.createDataFrame(list(enumerate(texts)), schema))
+    new = spark.createDataFrame([(0, "rare pair"), (1, "pair rare")], schema)
+    together, apart = (r.score for r in katz.score(new, model, values).orderBy("doc_id").collect())
+    assert together > apart + 2
 
 
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
-    model, counts = katz.train(empty)
-    row = katz.score(spark.createDataFrame([(1, "a")], "doc_id bigint, text string"), model, counts).first()
+    model, values = katz.train(empty)
+    row = katz.score(spark.createDataFrame([(1, "a")], "doc_id bigint, text string"), model, values).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (2, 0, 0.0, 0.0)
