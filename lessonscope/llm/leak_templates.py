@@ -151,7 +151,7 @@ class Questions:
         if not enough or plain < LEAST_PLAIN:
             return None
         asked, given = question.filling(start - shift, length), doc.filling(start, length)
-        if len(set(zip(asked, given))) > min(len(set(asked)), len(set(given))):
+        if len(set(zip(asked, given))) > len(set(asked)):
             return None
         return self.ids[item], int(doc.places[start]), length, asked == given
 

@@ -29,3 +29,14 @@ def test_drops_those_documents(spark):
     assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {2, 4, 5, 6, 7}
     assert find_leaks(docs, benchmark.where("false")).count() == 0
     assert find_leaks(docs.where("false"), benchmark).count() == 0
+
+
+def leaks_of(spark, question, *texts):
+    """Which of the texts hold the question, and whether unchanged."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, question)], "item_id bigint, text string")
+    return {r.doc_id: r.verbatim for r in find_leaks(docs, benchmark).collect()}
+
+
+def test_different_values_may_become_equal(spark):
+    assert leaks_of(spark, QUESTION, CHANGED.replace("31", "8"), INCONSISTENT) == {0: False}
