@@ -40,7 +40,11 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(dict):
-    """Hash, kind and whether a sentence ends after it, for each word seen lately."""
+    """Hash, kind and whether a sentence ends after it, for each word seen lately.
+
+    A capital at the start of a sentence may begin a name, so every capitalised
+    word has a placeholder, wherever it stands.
+    """
 
     def __missing__(self, word: str) -> tuple[int, int, bool]:
         core = word.strip("\"'()[]{}<>.,;:!?*#&|-_$%€£°")
@@ -50,7 +54,7 @@ class Words(dict):
         elif form in UNITS or (not core and UNIT_SIGNS & set(word)):
             kind, form = SLOT, "\0unit"
         elif core[:1].isupper() and core[1:].islower():
-            kind = NAME
+            kind, form = NAME, "\0name"
         entry = (xxhash.xxh64_intdigest(form) if form else 0, kind, word[-1] in ".!?:")
         if len(self) >= REMEMBERED:
             self.clear()
@@ -58,16 +62,20 @@ class Words(dict):
         return entry
 
 
-NAME_HASH = np.uint64(xxhash.xxh64_intdigest("\0name"))
 _WORDS = Words()
 
 
 @dataclass
 class Template:
-    """A text's words as hashes, with placeholders where ``slots`` is true."""
+    """A text's words as hashes, with placeholders where ``slots`` is true.
+
+    ``first`` marks the capitalised words at the start of a sentence: unless
+    they are changed, they are words like others.
+    """
 
     hashes: np.ndarray
     slots: np.ndarray
+    first: np.ndarray
     places: np.ndarray
     words: list[str]
 
@@ -75,14 +83,12 @@ class Template:
     def of(cls, text: str) -> Template:
         words = text.split()
         if not words:
-            return cls(np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, int), words)
+            return cls(np.zeros(0, np.uint64), *[np.zeros(0, bool)] * 2, np.zeros(0, int), words)
         hashes, kinds, ends = zip(*map(_WORDS.__getitem__, words))
         hashes, kinds = np.array(hashes, np.uint64), np.array(kinds, np.int8)
-        # A capital at the start of a sentence tells nothing.
-        named = (kinds == NAME) & ~np.array((True, *ends[:-1]))
-        hashes[named] = NAME_HASH
+        first = (kinds == NAME) & np.array((True, *ends[:-1]))
         places = np.flatnonzero(hashes)
-        return cls(hashes[places], (named | (kinds == SLOT))[places], places, words)
+        return cls(hashes[places], (kinds != PLAIN)[places], first[places], places, words)
 
     def windows(self, width: int) -> np.ndarray:
         """A hash of each run of ``width`` words."""
@@ -110,7 +116,7 @@ class Questions:
     def __post_init__(self):
         found: dict[int, list] = {}
         for i, template in enumerate(self.templates):
-            if (~template.slots).sum() >= LEAST_PLAIN:
+            if (~template.slots | template.first).sum() >= LEAST_PLAIN:
                 width = min(WINDOW, len(template.hashes))
                 hashes = template.windows(width)
                 found.setdefault(width, []).append(
@@ -146,11 +152,14 @@ class Questions:
 
     def _checked(self, doc: Template, item: int, start: int, length: int, shift: int):
         question = self.templates[item]
-        enough = length >= min(LEAST_WORDS, len(question.hashes) - 1)
-        plain = length - int(doc.slots[start:start + length].sum())
-        if not enough or plain < LEAST_PLAIN:
+        if length < min(LEAST_WORDS, len(question.hashes) - 1):
             return None
+        run = slice(start - shift, start - shift + length)
         asked, given = question.filling(start - shift, length), doc.filling(start, length)
+        unchanged = np.array([a == g for a, g in zip(asked, given)], bool)
+        plain = (~question.slots[run]).sum() + (question.first[run][question.slots[run]] & unchanged).sum()
+        if plain < LEAST_PLAIN:
+            return None
         if len(set(zip(asked, given))) > len(set(asked)):
             return None
         return self.ids[item], int(doc.places[start]), length, asked == given

@@ -40,3 +40,11 @@ def leaks_of(spark, question, *texts):
 
 def test_different_values_may_become_equal(spark):
     assert leaks_of(spark, QUESTION, CHANGED.replace("31", "8"), INCONSISTENT) == {0: False}
+
+
+def test_names_may_begin_sentences(spark):
+    question = "Tom has 5 apples. Anna gives him 3 more. Tom eats 2. How many apples does Tom have now?"
+    renamed = question.replace("Tom", "Luis").replace("Anna", "Eva")
+    assert leaks_of(spark, question, question, renamed, renamed.replace("Luis eats", "Eva eats")) == {
+        0: True, 1: False}
+    assert leaks_of(spark, "What is the capital of France?", "What is the capital of Spain?") == {0: False}
