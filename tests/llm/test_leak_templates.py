@@ -48,3 +48,17 @@ def test_names_may_begin_sentences(spark):
     assert leaks_of(spark, question, question, renamed, renamed.replace("Luis eats", "Eva eats")) == {
         0: True, 1: False}
     assert leaks_of(spark, "What is the capital of France?", "What is the capital of Spain?") == {0: False}
+
+
+def test_short_questions_are_found_unchanged(spark):
+    assert leaks_of(spark, "What is 17 times 23?", "Well, what is 17 times 23? 391", "What is 18 times 23?") == {0: True}
+    assert leaks_of(spark, "Who are you?", "Hello. Who are you?", "They know who are you and me") == {0: True}
+    assert leaks_of(spark, "Who wrote the old play about Hamlet?",
+                    "Question 5 Who wrote the old play about Hamlet?", "WHO WROTE THE OLD PLAY ABOUT HAMLET") == {
+        0: True, 1: True}
+
+
+def test_scripts_without_spaces(spark):
+    assert leaks_of(spark, "中国的首都是哪里？", "问题一：中国的首都是哪里？北京。", "中国的首都是北京。") == {0: True}
+    longer = "小明有12个苹果，他给了妹妹5个，请问他现在还剩下多少个苹果？"
+    assert leaks_of(spark, longer, "题目：" + longer, longer.replace("12", "31"), "小明有很多苹果。") == {0: True, 1: False}
