@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessonscope.llm.tables import whole_text
+from lessonscope.llm.tables import whole_text, with_row_keys
 from lessonscope.session import work_dir
 
 # Rows looked at to find very common texts, and how often one must turn up
@@ -31,19 +31,23 @@ def without_space(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                     sample_rows: int = SAMPLE_ROWS, common_at: int = COMMON_AT) -> DataFrame:
+                     sample_rows: int = SAMPLE_ROWS, common_at: int = COMMON_AT,
+                     row_column: str | None = None) -> DataFrame:
     """Which document of each group of equal texts stays.
 
     Texts are equal when they are identical without white space.  The one with
     the most code points stays, then the smallest identifier (null last); of
     rows equal in both, one.  Returns one row per input row: ``doc_id``,
     ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the text
-    without white space).  Null texts count as empty, and all empty texts are
+    without white space), and ``row_key`` with the values of ``row_column``, if
+    that is given.  Null texts count as empty, and all empty texts are
     equal.  An empty table gives an empty result; other columns are ignored.
     """
     work_dir(docs.sparkSession)
     text = whole_text(text_column)
-    rows = docs.select(F.col(id_column).alias("doc_id"), text.alias("text"))
+    row_key = ["row_key"] if row_column else []
+    rows = docs.select(F.col(id_column).alias("doc_id"), text.alias("text"),
+                       *(F.col(row_column).alias(k) for k in row_key))
     share = min(1.0, sample_rows / max(1, rows.count()))
     common = (rows.sample(share, seed=7)
               .groupBy(F.sha2(without_space(F.col("text")), 256).alias("text_sha256"))
@@ -51,7 +55,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
               .select("text_sha256", F.ceil(F.col("count") / PER_RUN).alias("runs"))
               .checkpoint())
 
-    keyed = (rows.select("doc_id", F.length("text").alias("points"),
+    keyed = (rows.select("doc_id", *row_key, F.length("text").alias("points"),
                          without_space(F.col("text")).alias("body"))
              .withColumn("text_sha256", F.sha2("body", 256))
              .join(F.broadcast(common), "text_sha256", "left")
@@ -62,7 +66,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     run = Window.partitionBy(*key, "body")
     best_first = run.orderBy(F.desc("points"), F.asc_nulls_last("doc_id"))
     marked = (keyed.repartitionByRange(*key)
-              .select("doc_id", "points", "text_sha256", "run", "runs",
+              .select("doc_id", *row_key, "points", "text_sha256", "run", "runs",
                       F.row_number().over(best_first).alias("place"),
                       F.first("doc_id").over(best_first).alias("leader"),
                       F.count(F.lit(1)).over(run).alias("size"))
@@ -79,13 +83,14 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
                     .otherwise(F.col("best.doc_id")).alias("keep_id"),
                     F.coalesce("total", "size").alias("group_size"),
                     ((F.col("place") == 1) & in_best_run).alias("kept"),
-                    "text_sha256"))
+                    "text_sha256", *row_key))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns.
 
-    ``doc_id`` must be unique, as it is in a corpus table.
+    Exactly one row of each group stays, also where identifiers are null or repeated.
     """
-    stays = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(stays, "doc_id", "left_semi").select(*docs.columns)
+    keyed, key = with_row_keys(docs)
+    stays = exact_duplicates(keyed, row_column=key).where("kept").select(F.col("row_key").alias(key))
+    return keyed.join(stays, key, "left_semi").select(*docs.columns)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonscope.llm.tables import whole_text
+from lessonscope.llm.tables import whole_text, with_row_keys
 from lessonscope.operators.components import connected_components
 from lessonscope.session import work_dir
 
@@ -245,7 +245,13 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, budget: int = M
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, with all its columns.
 
-    ``doc_id`` must be unique, as it is in a corpus table.
+    The one with the smallest identifier stays (null last); of rows equal in
+    that, one.
     """
-    stays = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(stays, "doc_id", "left_semi").select(*docs.columns)
+    keyed, key = with_row_keys(docs)
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", key))
+    stays = (keyed.select("doc_id", key).join(groups, key).groupBy("component_id")
+             .agg(first.alias("first")).select(f"first.{key}"))
+    return keyed.join(stays, key, "left_semi").select(*docs.columns)

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from lessonscope.llm.content_sort import exact_duplicates
+from lessonscope.llm.content_sort import drop_exact_duplicates, exact_duplicates
 
 TEXTS = [None, "", " \t", "a b", "ab", "a  b", "a b", "A B", "long " * 5_000, "long" * 5_000,
          "é è", "éè", *["common text"] * 60, "common  text", "common   text "]
@@ -40,3 +40,9 @@ def test_one_sort_and_no_python(spark):
     docs = spark.range(1_000).selectExpr("id as doc_id", "cast(id % 7 as string) as text")
     plan = exact_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_one_row_stays_of_each_text_whatever_its_identifier(spark):
+    rows = [(None, "x"), (None, "y"), (1, "z"), (1, "z"), (1, "other"), (None, "x ")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(r.text for r in drop_exact_duplicates(docs).collect()) == ["other", "x ", "y", "z"]

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from lessonscope.operators.components import connected_components
-from lessonscope.llm.hamming_tries import near_duplicates, near_links, simhash
+from lessonscope.llm.hamming_tries import drop_near_duplicates, near_duplicates, near_links, simhash
 
 
 def slow_simhash(text):
@@ -94,3 +94,11 @@ def test_components_of_chains_stars_and_repeats(spark):
     expected = {x: 0 for x in range(40)} | {x: 100 for x in range(100, 150)} | {200: 200, 201: 200}
     assert dict(found) == expected and len(found) == len(expected)
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
+def test_one_row_stays_of_each_group_whatever_its_identifier(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(300)) for w in ("one", "two", "three"))
+    rows = [(None, first), (None, first), (7, second), (7, second), (7, third), (3, third), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted((r.text[:3], r.doc_id) for r in drop_near_duplicates(docs).collect())
+    assert found == [("one", None), ("thr", 3), ("two", 7)]
