@@ -22,6 +22,10 @@ ORDER = 4
 # Rows per language, in expectation, that models are fitted on.
 ROWS_PER_LANGUAGE = 1_000
 UNDETERMINED = "und"
+# A text is foreign when it fits its language so many times worse than this
+# share of the language's texts do; the others may be noise or mislabelled.
+FOREIGN = 1.5
+TYPICAL = 0.9
 BITS = np.uint64(16)
 EDGE = 1  # what stands for anything between words
 STEP = 1 << 19
@@ -65,7 +69,7 @@ def packed(symbols: np.ndarray, order: int = ORDER) -> np.ndarray:
 
 @dataclass
 class CharModels:
-    """Models of all languages; ``slack`` calibrates when a text is in none of them."""
+    """Models of all languages; ``slack`` says for each when a text is not in it."""
 
     languages: list[str]
     alphabet: np.ndarray
@@ -73,7 +77,7 @@ class CharModels:
     logs: list[np.ndarray]
     contexts: list[np.ndarray]
     backoff: list[np.ndarray]
-    slack: float = np.inf
+    slack: np.ndarray | None = None
 
     def symbols(self, text: str) -> np.ndarray:
         """Positions in the alphabet: 0 for an unknown letter, 1 for an edge."""
@@ -123,7 +127,7 @@ class CharModels:
         best = int(entropy.argmin())
         score = 1 / np.exp((entropy[best] - entropy) * np.sqrt(length)).sum()
         return self.languages[best], float(score), bool(
-            entropy[best] <= self.slack * (1 + 10 / np.sqrt(length)))
+            self.slack is None or entropy[best] <= self.slack[best] * (1 + 10 / np.sqrt(length)))
 
 
 def build_models(counts: pd.DataFrame, alphabet: np.ndarray) -> CharModels:
@@ -176,7 +180,8 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Char
     Uses about ``rows_per_language`` rows of each language, which bounds what
     reaches the driver.  Rows with a null text or language, or no letters, teach
     nothing.  One row in five only calibrates: ``slack`` is set so that a text
-    counts as foreign when it fits its best model much worse than any of them.
+    counts as foreign when it fits its best model much worse than most of those
+    that fit the same model best.
     """
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sample = _sampled(rows, rows_per_language).select("text", "lang").checkpoint()
@@ -214,12 +219,17 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Char
     def fitted(batches):
         for batch in batches:
             made = [shared.value.entropy(t.as_py()) for t in batch.column(0)]
-            worst = [float(e.min()) / (1 + 10 / np.sqrt(n)) for e, n in made if n and len(e)]
-            yield pa.RecordBatch.from_arrays([pa.array([max(worst, default=0.0)])], ["worst"])
-
-    worst = sample.where(aside).select("text").mapInArrow(fitted, "worst double").agg(F.max("worst"))
-    found = worst.first()[0]
-    models.slack = 1.5 * found if found else np.inf
+            best = [(int(e.argmin()), float(e.min()) / (1 + 10 / np.sqrt(n))) for e, n in made if n]
+            yield pa.RecordBatch.from_arrays([pa.array([b[0] for b in best], pa.int32()),
+                                              pa.array([b[1] for b in best], pa.float64())], ["best", "entropy"])
+
+    typical = (sample.where(aside).select("text").mapInArrow(fitted, "best int, entropy double")
+               .groupBy("best").agg(F.percentile("entropy", F.lit(TYPICAL)).alias("entropy")).collect())
+    if typical:
+        # A language without texts to calibrate it is as lenient as the most lenient one.
+        models.slack = np.full(len(models.languages), FOREIGN * max(r.entropy for r in typical))
+        for row in typical:
+            models.slack[row.best] = FOREIGN * row.entropy
     return models
 
 
@@ -252,8 +262,14 @@ def identify(docs: DataFrame, models: CharModels) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents written in a language that the labelled ones among them teach."""
-    shared = _on_executors(docs, fit(docs))
+    """The documents written in a language that the labelled ones among them teach.
+
+    All of them stay if none teaches a language.
+    """
+    models = fit(docs)
+    if not models.languages:
+        return docs
+    shared = _on_executors(docs, models)
     place = docs.columns.index("text")
 
     def kept(batches):

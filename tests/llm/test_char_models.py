@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import xxhash
 
 from lessonscope.llm.char_models import ORDER, fit, identify, keep_known_languages, packed
 
@@ -47,3 +48,18 @@ def test_filter_keeps_languages_and_drops_what_fits_none(spark):
     kept = keep_known_languages(frame(spark, data + noise)).collect()
     assert {r.doc_id for r in kept} == {i for i, _, _ in data}
     assert keep_known_languages(frame(spark, data).where("false")).count() == 0
+
+
+def test_filter_keeps_all_without_labels(spark):
+    data = [(i, text, None) for i, text, _ in rows(5, 20)]
+    assert keep_known_languages(frame(spark, data)).count() == 20
+
+
+def test_one_mislabelled_text_lets_no_noise_through(spark):
+    # Made-up noise; the labelled text is one of those that only calibrate.
+    noise = ["qxzj wvqx jjzq xqwv zzxq " * n for n in range(40, 80)]
+    signed = lambda text: int(np.uint64(xxhash.xxh64_intdigest(text, 42)).view(np.int64))
+    labelled = next(t for t in noise if signed(t) % 5 == 0)
+    data = rows(6, 300)
+    more = [(1, labelled, "aa"), (2, "zzqj xvwq qjxz wwvx jqzx " * 40, None)]
+    assert {r.doc_id for r in keep_known_languages(frame(spark, data + more)).collect()} == {i for i, _, _ in data}
