@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonscope.llm import (byte_pairs, char_models, content_sort, hamming_tries, katz,
-                             leak_templates, page_wrappers, repeated_passages, warc)
+                             leak_templates, page_wrappers, repeated_passages, shared_lines,
+                             vector_codes, warc)
 from lessonscope.llm.tables import corpus_table, remainder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -89,3 +90,14 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of earlier documents."""
     return repeated_passages.drop_repeated_passages(corpus_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without lines that earlier documents hold."""
+    return shared_lines.drop_shared_lines(corpus_table(spark, root, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a short code, with its error and the codebooks' digest."""
+    return vector_codes.compress(corpus_table(spark, root, "embeddings"))
