@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -28,7 +28,7 @@ from lessonscope.operators.joins import join_small
 COORDS = ["mp_latitude", "mp_longitude"]
 
 
-def _usable(lat: str = "mp_latitude", lon: str = "mp_longitude"):
+def usable_coordinates(lat: str = "mp_latitude", lon: str = "mp_longitude"):
     return (F.col(lat).isNotNull() & F.col(lon).isNotNull()
             & ~F.isnan(F.col(lat)) & ~F.isnan(F.col(lon)))
 
@@ -52,7 +52,7 @@ def label_points(points: DataFrame, coord_departments: DataFrame,
     keyed = coord_departments.withColumnsRenamed({"mp_latitude": "_lat", "mp_longitude": "_lon"})
     cond = (F.col(lat) == F.col("_lat")) & (F.col(lon) == F.col("_lon"))
     joined = join_small(points, keyed, cond, "left")
-    department = F.when(_usable(lat, lon), F.coalesce(F.col("department"), F.lit("")))
+    department = F.when(usable_coordinates(lat, lon), F.coalesce(F.col("department"), F.lit("")))
     return joined.select(*points.columns, F.coalesce(department, F.lit("")).alias("department"))
 
 
@@ -82,18 +82,34 @@ def coordinate_text(values: pd.Series) -> pd.Series:
     NULLs arrive as NaN and are masked by the caller.  This is an Arrow-
     batched Python helper because the JVM's double printing (on Java 17) is
     not always the shortest form and switches to exponents below 1e-3.
+    :func:`short_text` does without it for ordinary coordinates.
     """
     return pd.Series([np.format_float_positional(v, unique=True, trim="0")
                       for v in values.to_numpy(dtype=float)], dtype=object)
 
 
+def short_text(value: Column) -> Column:
+    """The same text by built-in functions; NULL for a value of more than seven decimals.
+
+    A decimal of at most seven places that reads back as the value is its
+    shortest form, once zeros at its end are gone.
+    """
+    places = value.try_cast("decimal(17,7)")
+    text = F.regexp_replace(places.cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(F.isnan(value), F.lit("nan")).when(places.cast("double") == value, text)
+
+
 def geocode_query_text(points: DataFrame, lat: str = "mp_latitude",
                        lon: str = "mp_longitude") -> DataFrame:
-    """The geocoder's query text ``<lat>+<lon>`` for each point."""
-    text = F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(),
-                  F.concat(coordinate_text(F.col(lat)), F.lit("+"),
-                           coordinate_text(F.col(lon))))
-    return points.select("meeting_point_id", text.alias("query_text"))
+    """The geocoder's query text ``<lat>+<lon>`` for each point.
+
+    Only points with an unusually long coordinate are sent to Python.
+    """
+    short = F.concat(short_text(F.col(lat)), F.lit("+"), short_text(F.col(lon)))
+    written = short.isNotNull() | F.col(lat).isNull() | F.col(lon).isNull()
+    long = F.concat(coordinate_text(F.col(lat)), F.lit("+"), coordinate_text(F.col(lon)))
+    return (points.where(written).select("meeting_point_id", short.alias("query_text"))
+            .unionByName(points.where(~written).select("meeting_point_id", long.alias("query_text"))))
 
 
 Resolver = Callable[[float, float], tuple[int, str | None]]
@@ -110,7 +126,7 @@ def resolve_with_service(points: DataFrame, resolver_factory: Callable[[], Resol
     Calls are not retried here; resolvers must be idempotent, since a retried
     task asks again.
     """
-    coords = points.filter(_usable(lat, lon)).select(
+    coords = points.filter(usable_coordinates(lat, lon)).select(
         F.col(lat).alias("mp_latitude"), F.col(lon).alias("mp_longitude")).distinct()
     if num_partitions:
         coords = coords.repartition(num_partitions)

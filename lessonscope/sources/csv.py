@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from lessonscope.sources import files
 from lessonscope.sources.dataset import list_tables, read_table
@@ -34,7 +35,6 @@ READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -49,16 +49,24 @@ KEEP_NULL_READING = {"nullValue": UNUSED_TEXT, "emptyValue": ""}
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str,
                    keep_null: bool = False) -> DataFrame:
-    """Read headed CSV with a declared schema; codes such as ``01`` stay text."""
-    return spark.read.options(**READ_OPTIONS, **(KEEP_NULL_READING if keep_null else {})).schema(schema).csv(path)
+    """Read headed CSV with a declared schema; codes such as ``01`` stay text.
+
+    Only a table with text columns can hold line breaks inside fields, for
+    which Spark must read each file whole; the files of other tables are split
+    over several tasks.
+    """
+    free_text = any(isinstance(f.dataType, StringType) for f in StructType.fromDDL(schema))
+    return (spark.read.options(**READ_OPTIONS, **(KEEP_NULL_READING if keep_null else {}))
+            .option("multiLine", free_text).schema(schema).csv(path))
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, free_text: bool = True) -> DataFrame:
     """Read headed CSV with every column as text, named as in the header.
 
-    Empty fields read as NULL.
+    Empty fields read as NULL.  Without ``free_text`` no field holds a line
+    break, so that large files are split over several tasks.
     """
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    return spark.read.options(**READ_OPTIONS).option("multiLine", free_text).csv(path)
 
 
 def write_csv(df: DataFrame, folder: str, keep_null: bool = False,

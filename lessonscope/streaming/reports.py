@@ -33,12 +33,12 @@ COUNTS_SCHEMA = "department string, number_lessons bigint"
 ANSWER_SCHEMA = "request_id bigint, department string, number_lessons bigint"
 
 
-def _stream(spark: SparkSession, source: str, table: str, files_per_batch: int) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(TABLE_SCHEMAS[table])
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
-def _start(df: DataFrame, mode: str, checkpoint: str, writer, available_now: bool
+def start_writing(df: DataFrame, mode: str, checkpoint: str, writer, available_now: bool
            ) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     w = w.foreachBatch(writer)
@@ -70,10 +70,10 @@ def start_department_counts(spark: SparkSession, bookings_source: str, lessons:
     """
     work_dir(spark)
     weights = lesson_department_weights(lessons, point_departments).checkpoint(eager=True)
-    bookings = live_bookings(_stream(spark, bookings_source, "bookings", files_per_batch))
+    bookings = live_bookings(stream_table(spark, bookings_source, "bookings", files_per_batch))
     counts = (bookings.select("lesson_id").join(weights, "lesson_id")
               .groupBy("department").agg(F.sum("weight").alias("number_lessons")))
-    return _start(counts, "complete", checkpoint, batch_writer(result), available_now)
+    return start_writing(counts, "complete", checkpoint, batch_writer(result), available_now)
 
 
 def department_counts_result(spark: SparkSession, result: str) -> DataFrame:
@@ -123,7 +123,7 @@ def start_instructor_milestones(spark: SparkSession, bookings_source: str, lesso
     a stored narrow table before the stream starts.
     """
     work_dir(spark)
-    bookings = live_bookings(_stream(spark, bookings_source, "bookings", files_per_batch))
+    bookings = live_bookings(stream_table(spark, bookings_source, "bookings", files_per_batch))
     lesson = (live_lessons(lessons).filter(F.col("lesson_start_at").isNotNull()
                                            & F.col("instructor_id").isNotNull())
               .select("lesson_id", "instructor_id", "lesson_start_at")).checkpoint(eager=True)
@@ -133,7 +133,7 @@ def start_instructor_milestones(spark: SparkSession, bookings_source: str, lesso
     updates = rows.groupBy("instructor_id", "part").applyInPandasWithState(
         _earliest_per_part(n), PART_STARTS_SCHEMA, "starts array<long>", "update",
         GroupStateTimeout.NoTimeout)
-    return _start(updates, "update", checkpoint, batch_writer(result), available_now)
+    return start_writing(updates, "update", checkpoint, batch_writer(result), available_now)
 
 
 def instructor_milestones_result(spark: SparkSession, result: str,
@@ -162,13 +162,13 @@ def start_report_requests(spark: SparkSession, requests_source: str, ds: Dataset
     """
     base = booked_by_type_department_start(ds).checkpoint(eager=True)
     known = types_in_use(ds.instructors)
-    requests = _stream(spark, requests_source, "report_requests", files_per_batch)
+    requests = stream_table(spark, requests_source, "report_requests", files_per_batch)
 
     def answer(batch: DataFrame, _):
         resolved = resolve_requests(batch, None, DEFAULT_TYPES, DEFAULT_START, DEFAULT_END,
                                     types=known)
         return answer_requests(resolved, base)
-    return _start(requests, "append", checkpoint, batch_writer(result, answer), available_now)
+    return start_writing(requests, "append", checkpoint, batch_writer(result, answer), available_now)
 
 
 def report_answers_result(spark: SparkSession, result: str) -> DataFrame:

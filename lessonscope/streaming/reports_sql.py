@@ -22,3 +22,12 @@ SELECT instructor_id, lesson_start_at FROM booked WHERE r = 50
 """
 
 STREAM_REPORT_REQUESTS_SQL = REPORT_REQUEST_BATCH_SQL
+
+STREAM_UNBOOKED_LESSONS_SQL = """
+SELECT DISTINCT lesson_id, instructor_id, meeting_point_id, lesson_start_at
+FROM (SELECT *, lesson_start_at - INTERVAL 24 HOUR AS deadline FROM lessons) l
+WHERE lesson_created_at <= deadline AND (lesson_deleted_at IS NULL OR lesson_deleted_at > deadline)
+  AND NOT EXISTS (
+    SELECT 1 FROM bookings b WHERE b.lesson_id = l.lesson_id AND b.booking_created_at <= l.deadline
+      AND (b.booking_deleted_at IS NULL OR b.booking_deleted_at > l.deadline))
+"""
