@@ -44,6 +44,13 @@ def booked_lessons_distinct(lessons: DataFrame, bookings: DataFrame) -> DataFram
     return live_lessons(lessons).select(*LESSON_COLUMNS).join(booking, "lesson_id", "left_semi")
 
 
+def booked_once(lessons: DataFrame, bookings: DataFrame) -> DataFrame:
+    """One row for each live lesson with a live booking, however often it is stored."""
+    rest = LESSON_COLUMNS[1:]
+    return (booked_lessons_distinct(lessons, bookings).groupBy("lesson_id")
+            .agg(F.min(F.struct(*rest)).alias("_row")).select("lesson_id", *(f"_row.{c}" for c in rest)))
+
+
 def booking_counts(bookings: DataFrame) -> DataFrame:
     """Number of live booking rows per lesson_id.
 

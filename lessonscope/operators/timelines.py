@@ -34,8 +34,9 @@ def with_slices(events: DataFrame, keys: Sequence[str], time: str,
                 rows: int | None = None) -> tuple[DataFrame, bool]:
     """The events with ``slice``, and whether any key is busy.
 
-    ``slice`` is 0, or the number of the slice of a busy key's time.  Events of one key at the same time are in the same slice.  At most one in
-    ``rows`` events can be the first of a slice, which bounds what is broadcast.
+    ``slice`` is 0, or the number of the slice of a busy key's time.  Events of one
+    key at the same time are in the same slice.  At most one in ``rows`` events can
+    be the first of a slice, which bounds what is broadcast.
     """
     rows = SLICE_ROWS if rows is None else rows
     busy, _ = measured(events.groupBy(*keys).agg(F.count(F.lit(1)).alias("_events"))

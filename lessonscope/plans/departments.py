@@ -199,6 +199,27 @@ def department_report_by_type(spark: SparkSession, root: str) -> DataFrame:
     return counts_by(labelled, ["partnership_type", "department"])
 
 
+def department_report_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """The lookup report by type and month, with subtotals per department and a grand total.
+
+    ``all_departments``, ``all_types`` and ``all_months`` tell what a row sums over, as the
+    columns summed over are NULL, which a department's label can be as well.  All levels
+    come from one pass over the counts.
+    """
+    ds = Dataset(spark, root)
+    weights = lesson_weights(ds.lessons, ds.bookings, LOOKUP_START, LOOKUP_END,
+                             keys={"month": F.trunc(F.to_date("lesson_start_at"), "month")})
+    weights = with_instructor_types(weights, ds.instructors, ALL_PARTNERSHIP_TYPES, keep_type=True)
+    labelled = with_point_labels(weights, ds.point_departments, "departement", ["partnership_type", "month"])
+    keys = [F.col(c) for c in ("department", "partnership_type", "month")]
+    department, kind, month = keys
+    levels = [keys, [department, kind], [department, month], [department], []]
+    return (counts_by(labelled, ["department", "partnership_type", "month"]).groupingSets(levels, *keys)
+            .agg(*((F.grouping(c) == 1).alias(name) for c, name in zip(
+                ("department", "partnership_type", "month"), ("all_departments", "all_types", "all_months"))),
+                F.sum("number_lessons").alias("number_lessons")))
+
+
 def department_label_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Booked lessons per department under box labels beside lookup labels.
 

@@ -39,6 +39,19 @@ WITH {_LOOKUP_MATCHES}
 SELECT partnership_type, department, count(*) AS number_lessons FROM matched GROUP BY ALL
 """
 
+DEPARTMENT_REPORT_SUBTOTALS_SQL = f"""
+WITH {_LOOKUP_MATCHES},
+cells AS (
+  SELECT department, partnership_type, CAST(date_trunc('month', lesson_start_at) AS DATE) AS month
+  FROM matched)
+SELECT department, partnership_type, month, grouping(department) = 1 AS all_departments,
+       grouping(partnership_type) = 1 AS all_types, grouping(month) = 1 AS all_months,
+       count(*) AS number_lessons
+FROM cells
+GROUP BY GROUPING SETS ((department, partnership_type, month), (department, partnership_type),
+                        (department, month), (department), ())
+"""
+
 LESSONS_PER_DEPARTMENT_SQL = f"""
 WITH {BOX_LABELS}
 SELECT bl.department, count(*) AS number_lessons

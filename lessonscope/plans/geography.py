@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lessonscope.functions.predicates import strictly_inside
 from lessonscope.operators import boxes as box_ops
 from lessonscope.operators.geocoding import build_department_lookup
+from lessonscope.operators.hulls import outlines
 from lessonscope.operators.joins import join_small
 from lessonscope.plans.outputs import run_folder
 from lessonscope.sources.csv import write_csv
@@ -86,3 +88,19 @@ def geocode_box_disagreement(spark: SparkSession, root: str) -> DataFrame:
     joined = join_small(geocoded, by_box, "meeting_point_id")
     return joined.filter(~F.col("box_department").eqNullSafe(F.col("geocoded_department"))).select(
         "meeting_point_id", "box_department", "geocoded_department")
+
+
+def department_hulls(spark: SparkSession, root: str) -> DataFrame:
+    """The corners of each department's outline around its geocoded meeting points.
+
+    A point counts if the geocoder's latest reply names a department whose box strictly
+    contains it; others are taken as mislabelled.
+    """
+    ds = Dataset(spark, root)
+    labelled = build_department_lookup(ds.meeting_points, ds.geocoder_replies)
+    boxes = box_ops.box_bounds(ds.department_boxes)
+    inside = strictly_inside("mp_latitude", "mp_longitude", "north", "south", "east", "west")
+    points = join_small(labelled, boxes, "department").where(inside).select(
+        "department", F.col("mp_longitude").alias("longitude"), F.col("mp_latitude").alias("latitude"))
+    return outlines(points, "department", "longitude", "latitude").select(
+        "department", "vertex_no", "latitude", "longitude")

@@ -53,7 +53,7 @@ def open_pieces(lessons: DataFrame, bookings: DataFrame) -> DataFrame:
     holds it.  Each lesson's row is put after the bookings made before its end, so that
     every row closes the stretch that the rows before it leave open.
     """
-    offered = lessons.select(
+    offered = lessons.where("lesson_start_at IS NOT NULL").select(
         "lesson_id", "meeting_point_id", F.col("lesson_created_at").alias("created"),
         F.least("lesson_start_at", F.coalesce("lesson_deleted_at", "lesson_start_at")).alias("closed"))
     offered = (offered.where("created < closed")

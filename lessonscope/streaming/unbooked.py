@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lessonscope.functions.predicates import timestamp_literal
+from lessonscope.functions.times import wall_clock
 from lessonscope.session import work_dir
 from lessonscope.sources.dataset import TABLE_SCHEMAS
 from lessonscope.streaming.reports import start_writing, stream_table
@@ -48,13 +49,6 @@ EPOCH = "1970-01-01 00:00:00"
 END_OF_TIME = dt.datetime(2200, 1, 1)
 
 
-def wall_clock(time: str) -> Column:
-    """A time without zone as the instant that a clock in UTC shows it, in any session."""
-    second = (F.unix_date(F.to_date(time)).cast("bigint") * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60)
-    return F.timestamp_micros(second * 1_000_000 + (F.extract(F.lit("SECOND"), F.col(time)) * 1_000_000)
-                              .cast("bigint"))
-
-
 def _settle(notice: int, patience: int):
     """State update that reports the lessons of a group whose deadline has passed unbooked."""
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -24,6 +24,7 @@ CASES = [
     (departments.department_report_box, departments_sql.DEPARTMENT_REPORT_BOX_SQL),
     (departments.department_report_by_month, departments_sql.DEPARTMENT_REPORT_BY_MONTH_SQL),
     (departments.department_report_by_type, departments_sql.DEPARTMENT_REPORT_BY_TYPE_SQL),
+    (departments.department_report_subtotals, departments_sql.DEPARTMENT_REPORT_SUBTOTALS_SQL),
     (departments.department_label_comparison,
      departments_sql.DEPARTMENT_LABEL_COMPARISON_SQL),
     (departments.write_single_csv, departments_sql.WRITE_SINGLE_CSV_SQL),

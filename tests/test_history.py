@@ -7,6 +7,7 @@ import pytest
 
 from lessonscope.operators import joins, timelines
 from lessonscope.plans import history, history_sql
+from lessonscope.sources.dataset import TABLE_SCHEMAS
 from tests.compare import assert_same
 
 CASES = [(history.department_known_at_creation, history_sql.DEPARTMENT_KNOWN_AT_CREATION_SQL),
@@ -42,3 +43,19 @@ def test_slices_are_even_and_in_order(spark):
     mine = sorted((r.slice, r["min(at)"], r["count(1)"]) for r in found if r.key == "busy")
     assert len(mine) >= 15 and max(n for *_, n in mine) <= 200
     assert [at for _, at, _ in mine] == sorted(at for _, at, _ in mine)
+
+
+def test_when_a_lesson_is_open(spark):
+    """Made-up lessons, each with the stretches of a day's hours in which it is open."""
+    def at(hour):
+        return None if hour is None else dt.datetime(2020, 5, 1) + dt.timedelta(hours=hour)
+    cases = [  # start, created, deleted, bookings (from, until), open
+        (20, 0, None, [], [(0, 20)]), (20, 0, 9, [], [(0, 9)]), (None, 0, 9, [], []), (20, None, None, [], []),
+        (20, 0, 30, [(5, None)], [(0, 5)]), (20, 0, None, [(5, 8), (6, 7), (7, 10)], [(0, 5), (10, 20)]),
+        (20, 4, None, [(1, 6), (None, 9), (8, 8), (21, 22)], [(6, 20)]), (3, 4, None, [], [])]
+    lessons = [(n, n, n, at(start), at(created), at(deleted))
+               for n, (start, created, deleted, _, _) in enumerate(cases)] * 2
+    bookings = [(n, n, at(a), at(b)) for n, case in enumerate(cases) for a, b in case[3]]
+    found = history.open_pieces(spark.createDataFrame(lessons, TABLE_SCHEMAS["lessons"]),
+                                spark.createDataFrame(bookings, TABLE_SCHEMAS["bookings"])).collect()
+    assert sorted(map(tuple, found)) == [(n, at(a), at(b)) for n, case in enumerate(cases) for a, b in case[4]]

@@ -147,3 +147,18 @@ def test_upsert_without_changes_writes_nothing(spark, odd, tmp_path):
     before = sorted(os.listdir(path))
     upsert_lookup(ds.meeting_points, ds.geocoder_replies, store.read_current(spark, path), path)
     assert sorted(os.listdir(path)) == before
+
+
+def test_files_without_free_text_are_split(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id AS meeting_point_id", "id / 7 AS mp_latitude", "-id / 3 AS mp_longitude")
+    path = csv.write_single_csv(rows, str(tmp_path), "points.csv")
+    schema = "meeting_point_id bigint, mp_latitude double, mp_longitude double"
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        split = csv.read_csv_typed(spark, path, schema, keep_null=True)
+        text = csv.read_csv_strings(spark, path, free_text=False)
+        assert split.rdd.getNumPartitions() > 4 and text.rdd.getNumPartitions() > 4
+        assert csv.read_csv_strings(spark, path).rdd.getNumPartitions() == 1
+        assert split.exceptAll(rows).count() == 0 and split.count() == text.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
