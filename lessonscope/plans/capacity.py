@@ -47,7 +47,7 @@ def lesson_fill_rate(spark: SparkSession, root: str) -> DataFrame:
     """
     ds = Dataset(spark, root)
     offered = (live_lessons(ds.lessons).groupBy("lesson_id")
-               .agg(F.first(F.struct("meeting_point_id", month_of().alias("month"))).alias("at")))
+               .agg(F.min(F.struct("meeting_point_id", month_of().alias("month"))).alias("at")))
     booked = live_bookings(ds.bookings).select("lesson_id").distinct().withColumn("hit", F.lit(1))
     per_point = (offered.join(booked, "lesson_id", "left")
                  .groupBy("at.meeting_point_id", "at.month")
