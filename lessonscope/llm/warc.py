@@ -1,16 +1,22 @@
 """Web archives (WARC 1.1) as a Spark data source, for writing and reading.
 
-``spark.read.format("warc")`` plans one partition per archive file.  Filters on
-the record type and on other headers are pushed down: a record's headers are
-parsed first, and the payload of a record that they rule out is skipped.  A
-schema without ``payload`` skips all payloads.
+``spark.read.format("warc")`` plans one partition per archive file, plain or
+compressed (``.warc.gz``).  Filters on the record type and on other headers are
+pushed down: a record's headers are parsed first, and the payload of a record that
+they rule out is skipped.  A schema without ``payload`` skips all payloads.
+
+Every write adds archives and a manifest that names them, so that those of failed
+tasks don't count.  A folder without manifests is read whole.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
 import json
 import operator
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,12 +37,19 @@ SCHEMA = ("record_type string, page_id bigint, url string, refers_to bigint, pay
           "payload_bytes bigint, payload binary")
 # Payloads shorter than this are always stored, as a reference would save nothing.
 LEAST_REVISIT = 100
+# What can be read besides: the record's own identifier, such as urn:uuid:...
+READABLE = f"record_id string, {SCHEMA}"
 ARCHIVE_BYTES = 128 << 20
 BATCH_BYTES = 8 << 20
-MANIFEST = "_archives.json"
+MANIFEST = "_archives-"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def open_store(folder: str) -> tuple[FileSystem, str]:
+    """The file system of a folder and its path there; Hadoop's names for S3 are understood."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
 def record(kind: str, page_id: int | None, url: str | None, refers_to: int | None, digest: str,
            size: int, payload: bytes) -> bytes:
     """One archive record; a revisit names the record that holds its payload.
@@ -68,13 +81,33 @@ def _values(headers: dict[str, str]) -> dict[str, object]:
     """A record's columns, but for the payload, from its headers."""
     own = headers.get("x-url")
     size = headers.get("x-payload-length")
-    return {"record_type": headers.get("warc-type"), "page_id": _page(headers.get("warc-record-id")),
+    return {"record_id": (headers.get("warc-record-id") or "").strip("<>") or None,
+            "record_type": headers.get("warc-type"), "page_id": _page(headers.get("warc-record-id")),
             "url": json.loads(own) if own else headers.get("warc-target-uri"),
             "refers_to": _page(headers.get("warc-refers-to")),
             "payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha256:") or None,
             "payload_bytes": int(size) if size else None}
 
 
+def _record_headers(stream) -> Iterator[dict[str, str]]:
+    """The headers of each record; the caller reads or skips the block that follows."""
+    lines = []
+    while line := stream.readline():
+        if line.strip():
+            lines.append(line.decode("utf-8", "replace").strip())
+        elif lines:  # the first line is the version
+            yield {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
+            lines = []
+
+
+def _payload(headers: dict[str, str], block: bytes) -> bytes:
+    """A record's payload: the body of an HTTP message, or the whole block of other records."""
+    if not headers.get("content-type", "").startswith("application/http"):
+        return block
+    http, _, payload = block.partition(b"\r\n\r\n")
+    return gzip.decompress(payload) if payload and b"\r\ncontent-encoding: gzip" in http.lower() else payload
+
+
 COMPARE = {EqualTo: operator.eq, GreaterThan: operator.gt, GreaterThanOrEqual: operator.ge,
            LessThan: operator.lt, LessThanOrEqual: operator.le,
            In: lambda value, options: value in options}
@@ -104,13 +137,13 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self):
-        files, folder = FileSystem.from_uri(self.folder)
-        manifest = f"{folder}/{MANIFEST}"
-        if files.get_file_info(manifest).is_file:
+        files, folder = open_store(self.folder)
+        found = [f.path for f in files.get_file_info(FileSelector(folder))]
+        manifests = [p for p in found if p.rpartition("/")[2].startswith(MANIFEST)]
+        names = [p for p in found if p.endswith((".warc", ".warc.gz"))] if not manifests else []
+        for manifest in manifests:
             with files.open_input_stream(manifest) as file:
-                names = [f"{folder}/{name}" for name in json.loads(file.read())]
-        else:
-            names = [f.path for f in files.get_file_info(FileSelector(folder)) if f.path.endswith(".warc")]
+                names += [f"{folder}/{name}" for name in json.loads(file.read())]
         return [Archive(name) for name in names] or [Archive("")]
 
     def _wanted(self, values) -> bool:
@@ -120,31 +153,20 @@ class WarcReader(DataSourceReader):
     def read(self, partition):
         if not partition.path:
             return
-        files, _ = FileSystem.from_uri(self.folder)
+        files, _ = open_store(self.folder)
         names, rows, size = self.schema.names, [], 0
         schema = pa.schema([(f.name, {"string": pa.string(), "bigint": pa.int64()}.get(
             f.dataType.simpleString(), pa.binary())) for f in self.schema])
         with files.open_input_file(partition.path) as file:
-            total, at = file.size(), 0
-            buffered = b""
-            while at < total:
-                file.seek(at)
-                buffered = file.read(4096)
-                while b"\r\n\r\n" not in buffered and at + len(buffered) < total:
-                    buffered += file.read(4096)
-                head = buffered[:buffered.index(b"\r\n\r\n")]
-                headers = {k.strip().lower(): v.strip() for k, _, v in
-                           (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
-                start, length = at + len(head) + 4, int(headers["content-length"])
-                at = start + length + 4
-                values = _values(headers)
-                if not self._wanted(values):
-                    continue
-                if "payload" in names:
-                    file.seek(start)
-                    http, _, payload = file.read(length).partition(b"\r\n\r\n")
-                    if payload and b"\r\ncontent-encoding: gzip" in http.lower():
-                        payload = gzip.decompress(payload)
+            stream = io.BufferedReader(gzip.GzipFile(fileobj=file) if partition.path.endswith(".gz") else file)
+            for headers in _record_headers(stream):
+                values, length = _values(headers), int(headers["content-length"])
+                if not self._wanted(values) or "payload" not in names:
+                    stream.seek(length, os.SEEK_CUR)
+                    if not self._wanted(values):
+                        continue
+                else:
+                    payload = _payload(headers, stream.read(length))
                     values["payload"] = payload if values["record_type"] != "revisit" else None
                     size += len(payload)
                 rows.append(values)
@@ -169,7 +191,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.folder = options["path"]
 
     def write(self, iterator):
-        files, folder = FileSystem.from_uri(self.folder)
+        files, folder = open_store(self.folder)
         files.create_dir(folder, recursive=True)
         names, file = [], None
         try:
@@ -189,9 +211,9 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(names)
 
     def commit(self, messages):
-        files, folder = FileSystem.from_uri(self.folder)
+        files, folder = open_store(self.folder)
         files.create_dir(folder, recursive=True)
-        with files.open_output_stream(f"{folder}/{MANIFEST}") as file:
+        with files.open_output_stream(f"{folder}/{MANIFEST}{uuid.uuid4().hex}.json") as file:
             file.write(json.dumps([n for m in messages if m for n in m.names]).encode())
 
 
@@ -209,6 +231,8 @@ class WarcSource(DataSource):
         return WarcReader(self.options, schema)
 
     def writer(self, schema, overwrite):
+        if overwrite:
+            raise ValueError("archives are only added to a folder, never replaced")
         return WarcWriter(self.options)
 
 
@@ -250,7 +274,7 @@ def archive_pages(pages: DataFrame, folder: str | None = None) -> str:
     return folder
 
 
-def read_archives(spark: SparkSession, folder: str, columns: str = SCHEMA) -> DataFrame:
-    """The records under a folder, with the given columns of SCHEMA."""
+def read_archives(spark: SparkSession, folder: str, columns: str = READABLE) -> DataFrame:
+    """The records under a folder, with the given columns of READABLE."""
     register(spark)
     return spark.read.format("warc").schema(columns).load(folder)
