@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template.  A few of its pages are aligned by simple
-tree matching: nodes that stay the same are template, slots that vary are
-content.  What the page's own markup declares as menu, notice, form and so on
-is left out as well, since such parts vary too.
+Pages of one host share a template.  Some of them are aligned by simple tree
+matching, which shows the slots that vary; the element that holds most of the
+varying text and the headline is the host's content.  Blocks that recur at the same place
+over the host's pages are template as well.  What markup declares as menu, notice,
+form and so on is left out besides, since such parts vary too.
 """
 
 from __future__ import annotations
@@ -14,34 +15,38 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonscope.llm.tables import whole_text
-from lessonscope.operators.joins import join_small
+from lessonscope.operators.joins import join_small, measured
 
-# Pages of each host that its wrapper is learnt from, how many of them must
-# differ in title, and the share in which a template node must be the same.
+# Pages of each host that are aligned, and how many must differ in title for a wrapper.
 PAGES_PER_HOST = 12
 LEAST_PAGES = 4
-TEMPLATE_SHARE = 0.9
+# Share of a host's pages on which a block is the same if it is template.
+TEMPLATE_SHARE = 0.5
+# Share of the varying text that the content holds.
+CONTENT_SHARE = 0.6
 # Hosts with a template up to which all templates are sent to every executor;
 # beyond it pages meet them in a shuffle.
 BROADCAST_HOSTS = 10_000
-# Nodes of a page that take part in the alignment.
-ALIGNED_NODES = 2_000
+# Elements nested deeper share the place of the last one that counts.
+PLACE_DEPTH = 40
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
-CHROME = frozenset("head script style noscript template nav footer aside form button select textarea "
+CHROME = frozenset("head title script style noscript template nav footer aside form button select textarea "
                    "iframe svg object dialog menu".split())
 CHROME_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
-CHROME_NAMES = frozenset(
-    "ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice alert popup "
-    "modal nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead header comment comments "
-    "reply replies respond disqus share sharing social related newsletter subscribe login search "
-    "pagination pager".split())
+# Class names and identifiers of such parts; of the second kind also longer ones that begin so.
+CHROME_NAMES = frozenset("banner notice alert popup modal masthead header login search pagination pager menu "
+                         "promo respond disqus reply replies".split())
+CHROME_STEMS = re.compile("(ads?|adverts?|advertisement|sponsored|cookies?|consent|nav|navbar|navigation|breadcrumbs?|"
+                          "sidebar|footer|comments?|share|sharing|social|related|newsletter|subscribe)([-_].*)?")
+HEADLINES = ("h1", "h2")
 # A new element of the first kind ends open ones of the second.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -56,7 +61,7 @@ class Node:
 
     tag: str
     text: str = ""
-    names: frozenset = frozenset()
+    names: tuple[str, ...] = ()
     children: list[Node] = field(default_factory=list)
 
 
@@ -84,7 +89,7 @@ class PageTree(HTMLParser):
         if tag in CLOSES:
             self._end(CLOSES[tag], SCOPES)
         values = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        node = Node(tag, names=frozenset(re.findall(r"[a-z]+", values)))
+        node = Node(tag, names=tuple(values.split()))
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -101,13 +106,29 @@ class PageTree(HTMLParser):
 
 def _is_chrome(node: Node, inside: bool) -> bool:
     """Whether markup declares an element to be no main text; a header inside the article is text."""
-    if node.tag in CHROME or node.names & (CHROME_NAMES | CHROME_ROLES) and node.tag not in ("body", "html"):
+    if node.tag in ("html", "body", "article", "main"):
+        return False
+    if node.tag in CHROME or node.tag == "header" and not inside:
         return True
-    return node.tag == "header" and not inside
+    return any(n in CHROME_NAMES or n in CHROME_ROLES or CHROME_STEMS.fullmatch(n) for n in node.names)
+
+
+def _text_sizes(root: Node) -> dict[int, int]:
+    """Characters of text in each element, but for scripts and the like."""
+    order, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        if node.tag not in CHROME:
+            order.append(node)
+            waiting += node.children
+    sizes: dict[int, int] = {}
+    for node in reversed(order):
+        sizes[id(node)] = len(node.text) + sum(sizes.get(id(c), 0) for c in node.children)
+    return sizes
 
 
 def _main(node: Node) -> list[Node]:
-    """The page's articles, or its main part, or all of it."""
+    """The page's articles, or its main part, or all of it, by markup."""
     found = {"article": [], "main": []}
     waiting = [node]
     while waiting:
@@ -123,54 +144,82 @@ def _main(node: Node) -> list[Node]:
     return found["article"] or found["main"][:1] or [node]
 
 
-def blocks(html: str) -> list[tuple[str, str]]:
-    """Path and text of each block of a page's main part, in page order."""
-    out: list[tuple[str, str]] = []
+def _label(node: Node) -> str:
+    return f"{node.tag}.{node.names[0]}" if node.names else node.tag
+
+
+def _below(place: tuple[str, ...], node: Node) -> tuple[str, ...]:
+    """Place of an element: the labels from the root down to it."""
+    return place if not node.tag or node.tag in INLINE or len(place) == PLACE_DEPTH else (*place, _label(node))
+
+
+def _at(root: Node, wanted: tuple[str, ...]) -> list[Node]:
+    """The outermost elements at a place."""
+    found, waiting = [], [(root, ())]
+    while waiting:
+        node, place = waiting.pop()
+        if place == wanted:
+            found.append(node)
+        else:
+            waiting += [(c, p) for c in reversed(node.children)
+                        if c.tag and (p := _below(place, c)) == wanted[:len(p)]]
+    return found
+
+
+def blocks(html: str, content: tuple[str, ...] | None = None) -> list[tuple[tuple[str, ...], str]]:
+    """Place and text of each block of a page's main part, in page order.
+
+    The main part is what stands at the place ``content`` or, where nothing does, what
+    markup declares.  An empty place is the whole page.  An element
+    with more than half of the page's text is never left out for its names.
+    """
+    root = PageTree(html).root
+    sizes = _text_sizes(root)
+    out: list[tuple[tuple[str, ...], str]] = []
     held: list[str] = []
 
-    def end(path: str) -> None:
+    def end(place: tuple[str, ...]) -> None:
         if text := " ".join("".join(held).split()):
-            out.append((path, text))
+            out.append((place, text))
         held.clear()
 
-    for start in _main(PageTree(html).root):
-        waiting = [(start, start.tag, False)]
+    starts = (content is not None and _at(root, content)) or _main(root)
+    for start in starts:
+        waiting = [(start, (), False)]
         while waiting:
-            node, path, leaving = waiting.pop()
+            node, place, leaving = waiting.pop()
             if leaving:
-                end(path)
+                end(place)
             elif not node.tag:
                 held.append(node.text)
-            elif node is start or not _is_chrome(node, True):
+            elif node is start or not _is_chrome(node, content != ()) or (
+                    node.tag not in CHROME and 2 * sizes[id(node)] > sizes[id(root)]):
                 if node.tag not in INLINE:
-                    end(path.rpartition("/")[0])
-                    waiting.append((node, path, True))
-                waiting += [(c, f"{path}/{c.tag}" if c.tag and c.tag not in INLINE else path, False)
-                            for c in reversed(node.children)]
+                    end(place[:-1])
+                    waiting.append((node, place, True))
+                waiting += [(c, _below(place, c), False) for c in reversed(node.children)]
     return out
 
 
-def _block_tree(html: str) -> Node:
-    """The main part as a tree of its blocks, for alignment."""
-    root, last = Node("#"), {}
-    for path, text in blocks(html)[:ALIGNED_NODES]:
+def _layout(html: str) -> Node:
+    """A page as a small tree: neighbours with the same label are one node, with all their text."""
+    root = Node("#")
+    for place, text in blocks(html, ()):
         above = root
-        for part in path.split("/"):
-            child = above.children[-1] if above.children else None
-            if child is None or child.tag != part or part == path.rpartition("/")[2]:
-                child = Node(part)
-                above.children.append(child)
+        for label in place:
+            child = next((c for c in above.children if c.tag == label), None)
+            if child is None:
+                above.children.append(child := Node(label))
             above = child
-        above.text = text
-        last[path] = above
+        above.text += text + "\n"
     return root
 
 
 def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     """Simple tree matching: the most nodes that map in order, and the mapping.
 
-    Nodes match if their tags do; equal texts weigh more, so that a constant
-    block finds itself when its neighbours shift.
+    Nodes match if their labels do; equal texts weigh more, so that a constant
+    node finds itself when its neighbours shift.
     """
     if a.tag != b.tag:
         return 0, []
@@ -191,38 +240,85 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return best[-1][-1] + 1 + 2 * (a.text == b.text != ""), mapping
 
 
-def learn_wrapper(pages: list[str]) -> list[str]:
-    """Texts of the blocks that stay the same over a host's pages.
+def content_place(pages: list[str]) -> tuple[str, ...] | None:
+    """Where the content of a host's pages stands, or None if they are too few to tell.
 
-    Pages with equal titles may be copies of one article and count once.
+    Pages with equal titles may be copies of one article and count once.  From the
+    root down, an element is left for its child as long as that holds most of the text that
+    varies, and all headlines that vary.
     """
     distinct = {re.sub(r"(?is).*?<title[^>]*>(.*?)</title>.*|.*", r"\1", p, count=1): p for p in pages}
-    trees = [_block_tree(p) for p in distinct.values()]
-    if len(trees) < LEAST_PAGES:
-        return []
-    same: dict[int, int] = {}
-    texts: dict[int, str] = {}
-    for other in trees[1:]:
-        for a, b in match_trees(trees[0], other)[1]:
-            if a.text and a.text == b.text:
-                same[id(a)] = same.get(id(a), 0) + 1
-                texts[id(a)] = a.text
-    return sorted({texts[k] for k, n in same.items() if n >= TEMPLATE_SHARE * (len(trees) - 1)})
-
-
-def _wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``template`` texts, for hosts that have any."""
+    if len(distinct) < LEAST_PAGES:
+        return None
+    first, *others = sorted(map(_layout, distinct.values()), key=lambda t: -len(t.children))
+    texts: dict[int, list[str]] = {}
+    for other in others:
+        for a, b in match_trees(first, other)[1]:
+            texts.setdefault(id(a), [a.text]).append(b.text)
+
+    def varying(node: Node) -> tuple[int, int]:
+        """Characters that vary in a node and below it, and headlines that do."""
+        own = texts.get(id(node), [])
+        size = sum(map(len, own)) if len(set(own)) > 1 else 0
+        below = [varying(c) for c in node.children]
+        return (size + sum(s for s, _ in below),
+                (size > 0 and node.tag.partition(".")[0] in HEADLINES) + sum(h for _, h in below))
+    place, here = [], first
+    while here.children:
+        size, headlines = varying(here)
+        child = max(here.children, key=lambda c: varying(c)[0])
+        most, inside = varying(child)
+        if not child.children or most < CONTENT_SHARE * size or inside < headlines or not size:
+            break
+        place.append(child.tag)
+        here = child
+    return tuple(place) or None
+
+
+def _digest(place: tuple[str, ...], text: str) -> int:
+    """Identifies a block by its place and text, in 63 bits."""
+    return xxhash.xxh64_intdigest("/".join(place) + "\n" + text) >> 1
+
+
+def _contents(pages: DataFrame) -> DataFrame:
+    """``host`` and the place of its ``content``, for hosts with enough pages."""
     # Each task keeps its first few pages of a host before any are shuffled.
     order = Window.partitionBy("host").orderBy("draw", "page_id")
     some = (pages.where("host is not null").withColumn("draw", F.xxhash64("page_id"))
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= PAGES_PER_HOST))
 
     def learn(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        texts = learn_wrapper(frame.sort_values("page_id")["html"].tolist())
-        return pd.DataFrame({"host": [key[0]], "template": [texts]})
+        place = content_place(frame.sort_values("page_id")["html"].tolist())
+        return pd.DataFrame({"host": [key[0]], "content": [list(place) if place else None]})
 
     return (some.select("host", "page_id", "html").groupBy("host")
-            .applyInPandas(learn, "host string, template array<string>").where(F.size("template") > 0))
+            .applyInPandas(learn, "host string, content array<string>").where("content is not null"))
+
+
+def _constants(pages: DataFrame) -> DataFrame:
+    """``host`` and its ``constants``: digests of the blocks found on most of all its pages.
+
+    Pages with equal texts of their own count once, as copies of an article make it no template.
+    """
+    def digests(batches):
+        for batch in batches:
+            hosts, page, found = [], [], []
+            for host, html, content in zip(*(batch.column(i) for i in range(3))):
+                own = blocks(html.as_py(), tuple(content.as_py()))
+                block = {_digest(*b) for b in own}
+                hosts += [host.as_py()] * len(block)
+                page += [_digest((), "\n".join(t for _, t in own))] * len(block)
+                found += block
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(page, pa.int64()),
+                                              pa.array(found, pa.int64())], ["host", "page", "block"])
+    found = pages.select("host", "html", "content").mapInArrow(digests, "host string, page bigint, block bigint")
+    counts = found.distinct().groupBy("host", "block").agg(F.count(F.lit(1)).alias("pages"))
+    # At most 1 / TEMPLATE_SHARE times as many blocks qualify as a page has on average.
+    sizes = found.groupBy(F.col("host").alias("of")).agg(F.count_distinct("page").alias("all")).where(
+        F.col("all") >= LEAST_PAGES)
+    return (counts.where(F.col("pages") >= LEAST_PAGES).join(sizes, F.col("host") == F.col("of"))
+            .where(F.col("pages") >= TEMPLATE_SHARE * F.col("all"))
+            .groupBy("host").agg(F.collect_list("block").alias("constants")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -230,21 +326,26 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by one space in page order, with white space inside them
     collapsed.  Null or empty pages, and pages without main text, give an empty
-    text.  Pages without a host are read by their markup alone.  An empty table
-    gives an empty result; other columns are ignored.
+    text.  Pages without a host, or of one with too few pages, are read by their markup
+    alone.  An empty table gives an empty result; other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.col("url"), r"^\w+://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"),
                         whole_text("html").alias("html"), F.nullif(host, F.lit("")).alias("host"))
-    wrapped = join_small(rows, _wrappers(rows), "host", "left", limit=BROADCAST_HOSTS).select(
-        "page_id", "url", "html", "template")
+    contents, few = measured(_contents(rows), BROADCAST_HOSTS)
+    contents = F.broadcast(contents) if few else contents
+    wrapped = rows.join(contents, "host", "left")
+    constants = _constants(rows.join(contents, "host"))
+    wrapped = join_small(wrapped, constants, "host", "left", limit=BROADCAST_HOSTS).select(
+        "page_id", "url", "html", "content", "constants")
 
     def extract(batches):
         for batch in batches:
             texts = []
-            for html, template in zip(batch.column(2), batch.column(3).to_pylist()):
-                constant = set(template or ())
-                texts.append(" ".join(t for _, t in blocks(html.as_py()) if t not in constant))
+            for html, content, constants in zip(*(batch.column(i) for i in (2, 3, 4))):
+                constant = set(constants.as_py() or ())
+                place = tuple(content.as_py()) if content.is_valid else None
+                texts.append(" ".join(t for p, t in blocks(html.as_py(), place) if _digest(p, t) not in constant))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 

@@ -1,4 +1,9 @@
-from lessonscope.llm.page_wrappers import learn_wrapper, main_text
+import random
+
+import pytest
+
+from lessonscope.llm import page_wrappers
+from lessonscope.llm.page_wrappers import blocks, content_place, main_text
 
 
 def page(i, body, more=""):
@@ -24,7 +29,53 @@ def test_pages(spark):
     assert main_text(pages.where("false")).count() == 0
 
 
+def text_of(html):
+    return " ".join(t for _, t in blocks(html))
+
+
+def test_class_names_count_whole():
+    page = "<body><article class='post category-search'><div class=entry-header><h1>Title</h1></div><p>Text</article>"
+    assert text_of(page) == "Title Text"
+    assert text_of("<div class='content has-sidebar'><p>Long text of the page</div><div class=sidebar>Menu</div>") == (
+        "Long text of the page")
+    assert text_of("<p>Long text of the page<div class=ad-slot>Buy</div><div id=comments-area>Nice</div>") == (
+        "Long text of the page")
+    assert text_of("<div class=popup><p>All the text there is</div><p>and more") == "All the text there is and more"
+
+
+@pytest.mark.parametrize("tags", [["div"], ["div", "section", "ul"]])
+def test_deeply_nested_pages(tags):
+    opened = "".join(f"<{tags[n % len(tags)]}>" for n in range(10_000))
+    pages = [f"<title>{n}</title><body><h1>Title {n}</h1>{opened}deep text {n}" for n in range(5)]
+    assert text_of(pages[3]) == "Title 3 deep text 3"
+    content_place(pages)
+
+
 def test_copies_of_one_article_are_no_template():
-    assert learn_wrapper([page(1, "<p>The same article</p>")] * 10) == []
-    varied = [page(i, "<p>new</p>" * i + f"<p>{i}</p>") for i in range(6)]
-    assert learn_wrapper(varied) == ["Read us every day."]
+    assert content_place([page(1, "<p>The same article</p>")] * 10) is None
+
+
+def plain_pages(count):
+    """Made-up pages whose markup says nothing, and their texts: boxes around them vary, move or stay the same."""
+    chance = random.Random(12)
+
+    def words(n):
+        return " ".join(chance.choice("red blue green small large old new house tree road".split()) for _ in range(n))
+    for n in range(count):
+        paragraphs = [words(chance.randint(5, 60)) + f" {n}." for _ in range(chance.randint(1, 7))]
+        body = "".join(f"<p>{p}</p>" for p in paragraphs[1:]) + "<p>Follow us every day.</p>" + f"<p>{paragraphs[0]}</p>"
+        before = "<div class=b0><p>Breaking</p></div>" if n % 3 else ""
+        yield (f"<title>T{n}</title><body>{before}<div class=b1><p>Home</p><p>{words(2)}</p></div><div class=b2><div class=b3>"
+               f"<h1>Title {n}</h1></div><div class=b4>{body}</div></div><div class=b5><p>{words(3)}</p></div>",
+               " ".join([f"Title {n}", *paragraphs[1:], paragraphs[0]]))
+
+
+def test_templates_without_telling_markup(spark, monkeypatch):
+    made = list(plain_pages(40))
+    rows = [(n, f"http://plain.example/{n}", html) for n, (html, _) in enumerate(made)]
+    pages = spark.createDataFrame(rows + [(100 + r[0], *r[1:]) for r in rows[:1] * 30], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert all(found[n] == text for n, (_, text) in enumerate(made))
+    monkeypatch.setattr(page_wrappers, "LEAST_PAGES", 1000)
+    without = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert all(without[n] != text for n, (_, text) in enumerate(made))
