@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lessonscope.llm.tables import whole_text
 from lessonscope.operators.joins import join_small, measured
+from lessonscope.session import work_dir
 
 # Pages of each host that are aligned, and how many must differ in title for a wrapper.
 PAGES_PER_HOST = 12
@@ -275,6 +276,10 @@ def content_place(pages: list[str]) -> tuple[str, ...] | None:
     return tuple(place) or None
 
 
+# Stands for all blocks of a page, so that pages are counted along with them.
+ANY_BLOCK = -1
+
+
 def _digest(place: tuple[str, ...], text: str) -> int:
     """Identifies a block by its place and text, in 63 bits."""
     return xxhash.xxh64_intdigest("/".join(place) + "\n" + text) >> 1
@@ -305,19 +310,19 @@ def _constants(pages: DataFrame) -> DataFrame:
             hosts, page, found = [], [], []
             for host, html, content in zip(*(batch.column(i) for i in range(3))):
                 own = blocks(html.as_py(), tuple(content.as_py()))
-                block = {_digest(*b) for b in own}
+                block = {_digest(*b) for b in own} | {ANY_BLOCK}
                 hosts += [host.as_py()] * len(block)
                 page += [_digest((), "\n".join(t for _, t in own))] * len(block)
                 found += block
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(page, pa.int64()),
                                               pa.array(found, pa.int64())], ["host", "page", "block"])
     found = pages.select("host", "html", "content").mapInArrow(digests, "host string, page bigint, block bigint")
-    counts = found.distinct().groupBy("host", "block").agg(F.count(F.lit(1)).alias("pages"))
+    counts = (found.distinct().groupBy("host", "block").agg(F.count(F.lit(1)).alias("pages"))
+              .where(F.col("pages") >= LEAST_PAGES).checkpoint())
+    sizes = counts.where(F.col("block") == ANY_BLOCK).select(F.col("host").alias("of"), F.col("pages").alias("all"))
     # At most 1 / TEMPLATE_SHARE times as many blocks qualify as a page has on average.
-    sizes = found.groupBy(F.col("host").alias("of")).agg(F.count_distinct("page").alias("all")).where(
-        F.col("all") >= LEAST_PAGES)
-    return (counts.where(F.col("pages") >= LEAST_PAGES).join(sizes, F.col("host") == F.col("of"))
-            .where(F.col("pages") >= TEMPLATE_SHARE * F.col("all"))
+    return (counts.join(sizes, F.col("host") == F.col("of"))
+            .where((F.col("pages") >= TEMPLATE_SHARE * F.col("all")) & (F.col("block") != ANY_BLOCK))
             .groupBy("host").agg(F.collect_list("block").alias("constants")))
 
 
@@ -329,6 +334,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     text.  Pages without a host, or of one with too few pages, are read by their markup
     alone.  An empty table gives an empty result; other columns are ignored.
     """
+    work_dir(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.col("url"), r"^\w+://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"),
                         whole_text("html").alias("html"), F.nullif(host, F.lit("")).alias("host"))
