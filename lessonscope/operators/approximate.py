@@ -1,8 +1,8 @@
 """Approximate aggregates that merge across tasks.
 
-Distinct counts use mergeable HyperLogLog sketches: a sketch per meeting
-point is built with a map-side combine (so a hot point costs one sketch per
-task), joined to the point's labels, and unioned per label.  Heavy hitters
+Distinct counts use mergeable HyperLogLog sketches, built with a map-side
+combine: one for each label where the labels can be sent to every task, else one
+for each meeting point, unioned per label afterwards.  Heavy hitters
 are found from partial counts with the threshold taken as a scalar
 subquery.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonscope.operators.joins import join_small
+from lessonscope.operators.joins import measured
 
 # log2 of the HyperLogLog bucket count: about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -20,15 +20,18 @@ HLL_LG_K = 14
 
 def distinct_per_label(rows: DataFrame, key: str, item: str, labels: DataFrame,
                        label_col: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """(label, approximate distinct ``item`` count) through per-key sketches.
+    """(label, approximate distinct ``item`` count).
 
     ``labels`` maps ``key`` to ``label_col``; a key listed under several
     labels counts toward each.  The set of labels is exact.
     """
-    sketches = rows.groupBy(key).agg(F.hll_sketch_agg(item, lg_k).alias("_sketch"))
-    labelled = join_small(sketches, labels.select(key, label_col).distinct(), key)
-    return (labelled.groupBy(label_col)
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).alias("_estimate"))
+    labels, fits = measured(labels.select(key, label_col).distinct())
+    if fits:
+        labelled, sketch = rows.join(F.broadcast(labels), key), F.hll_sketch_agg(item, lg_k)
+    else:
+        sketches = rows.groupBy(key).agg(F.hll_sketch_agg(item, lg_k).alias("_sketch"))
+        labelled, sketch = sketches.join(labels, key), F.hll_union_agg("_sketch", True)
+    return (labelled.groupBy(label_col).agg(F.hll_sketch_estimate(sketch).alias("_estimate"))
             .select(label_col, F.col("_estimate").cast("double").alias("distinct_estimate")))
 
 

@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 
 from lessonscope.sources import files
 
-_BATCH = re.compile(r"^batch-(\d{12})-[0-9a-f]+$")
+_BATCH = re.compile(r"^batch-(\d{12})$")
+
+
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/batch-{batch_id:012d}"
+
+
+def _committed(spark: SparkSession, folder: str) -> str | None:
+    """The first committed output in a batch's folder."""
+    return next((f"{folder}/{name}" for name in files.list_names(spark, folder)
+                 if files.exists(spark, f"{folder}/{name}/_SUCCESS")), None)
 
 
 def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
     """Batch id -> folder of its first committed output."""
-    found: dict[int, str] = {}
-    for name in files.list_names(spark, path):
-        m = _BATCH.match(name)
-        if m and files.exists(spark, f"{path}/{name}/_SUCCESS"):
-            found.setdefault(int(m.group(1)), f"{path}/{name}")
-    return found
+    ids = [int(m.group(1)) for m in map(_BATCH.match, files.list_names(spark, path)) if m]
+    found = {i: _committed(spark, _batch_folder(path, i)) for i in ids}
+    return {i: folder for i, folder in found.items() if folder}
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
@@ -32,11 +39,11 @@ def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | N
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed_batches(spark, path):
+        if _committed(spark, _batch_folder(path, batch_id)):
             batch.write.format("noop").mode("overwrite").save()
             return
         out = transform(batch, batch_id) if transform else batch
-        out.write.parquet(f"{path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        out.write.parquet(f"{_batch_folder(path, batch_id)}/{uuid.uuid4().hex[:12]}")
     return write
 
 
@@ -45,7 +52,7 @@ def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     folders = list(committed_batches(spark, path).values())
     if not folders:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"batch-(\d{12})-", 1)
+    batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"batch-(\d{12})/", 1)
     return (spark.read.schema(schema).parquet(*folders)
             .withColumn("batch_id", batch_id.cast("bigint")))
 

@@ -152,3 +152,13 @@ def test_answers_ignore_the_session_time_zone(spark, odd, job, sql):
         assert_same(job(spark, odd), odd, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_distinct_lessons_with_labels_too_large_to_send(spark, odd, monkeypatch):
+    """Sketches for each meeting point, unioned, estimate the same."""
+    import lessonscope.operators.joins as joins
+    from lessonscope.plans.approximate import approx_distinct_lessons_per_department
+    sent = dict(approx_distinct_lessons_per_department(spark, odd).collect())
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    shuffled = dict(approx_distinct_lessons_per_department(spark, odd).collect())
+    assert shuffled == pytest.approx(sent, rel=0.02)
