@@ -2,8 +2,9 @@
 
 The counts of all words and of all pairs of neighbours stay in partitioned
 tables.  Frequent words and pairs, whose number a minimum share of all tokens
-bounds, are also sent to the executors; a document's rarer ones meet their
-values in a join, where no key can be hot.  Counts are discounted by
+bounds, are also sent to the executors.  A document's rarer ones meet their
+values in a join, where no key can be hot; both sides travel there in packed
+blocks, since corpora have about as many pairs as words.  Counts are discounted by
 Good-Turing, and what a context's known pairs leave over goes to the other
 words by exactly normalised weights.
 
@@ -15,23 +16,32 @@ from those two.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessonscope.llm.tables import whole_text
+from lessonscope.llm.tables import stored, whole_text
 from lessonscope.session import work_dir
+from lessonscope.sources.files import remove_own
 
 # The least share of all training tokens for a word or pair to be sent to every executor.
 FREQUENT = 1e-6
 # Good-Turing discounts counts up to this one.
 DISCOUNTED = 5
 REMEMBERED = 400_000
-COUNTED = 1 << 22
+COUNTED = 1 << 21
+# Training tokens for each part of the table that scores are joined with.
+PART = 1 << 21
+# Frequent words have numbers of so many bits, which leaves room for 1 / FREQUENT of them.
+BITS = 21
+START = (1 << BITS) - 1
+RARE = np.uint64(1 << 63)
 
 
 class WordHashes(dict):
@@ -46,8 +56,8 @@ class WordHashes(dict):
 
 
 _HASHES = WordHashes()
-# White space is in no word, so no word has these hashes but by chance.
-START, END = (xxhash.xxh64_intdigest(s) for s in (b" start", b" end"))
+# White space is in no word, so no word has this hash but by chance.
+END = xxhash.xxh64_intdigest(b" end")
 
 
 def tokens(text: str) -> np.ndarray:
@@ -56,44 +66,54 @@ def tokens(text: str) -> np.ndarray:
     return np.array([*map(_HASHES.__getitem__, words), END], np.uint64)
 
 
-def pair_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit key of each word with the one before it, and the one before it."""
-    before = np.append(np.uint64(START), words[:-1])
-    return (before << np.uint64(21) | before >> np.uint64(43)) ^ words, before
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches, the words of all texts in their last column, and each text's number of words."""
+    for batch in batches:
+        start, held, size = 0, [], 0
+        for i, text in enumerate(batch.column(batch.num_columns - 1), 1):
+            held.append(tokens(text.as_py()))
+            size += len(held[-1])
+            if size > COUNTED or i == batch.num_rows:
+                yield batch.slice(start, i - start), np.concatenate(held), np.array([*map(len, held)])
+                start, held, size = i, [], 0
 
 
-def _second_word() -> Column:
-    """The second word of a pair, from its key and first word."""
-    before = F.col("before")
-    return F.col("pair").bitwiseXOR(F.shiftleft(before, 21)).bitwiseXOR(F.shiftrightunsigned(before, 43))
+def numbers(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Numbers of words: from 1 in the order of ``frequent``, whose last entry is no word; rare ones are negative."""
+    at = np.searchsorted(frequent[:-1], words)
+    return np.where(frequent[at] == words, at + 1, (words | RARE).view(np.int64))
+
+
+def pair_keys(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key of each numbered word with the one before it in its text, and the one before it."""
+    before = np.append(START, words[:-1])
+    before[np.cumsum(lengths)[:-1]] = START
+    turned = before.view(np.uint64)
+    keys = (turned << np.uint64(BITS) | turned >> np.uint64(64 - BITS)) ^ words.view(np.uint64)
+    return np.where((before < 0) | (words < 0), keys | RARE, keys).view(np.int64), before
+
+
+def _pair_key() -> Column:
+    """The same key of the columns ``before`` and ``word``."""
+    before, word = F.col("before"), F.col("word")
+    key = F.shiftleft(before, BITS).bitwiseXOR(F.shiftrightunsigned(before, 64 - BITS)).bitwiseXOR(word)
+    return F.when((before < 0) | (word < 0), key.bitwiseOR(F.lit(-(1 << 63)))).otherwise(key)
 
 
 def _counted(docs: DataFrame, keys_of, names: list[str]) -> DataFrame:
-    """How often each 64-bit key occurs in all texts, summed in each task first.
+    """How often each key occurs in all texts, summed in each task first.
 
-    ``keys_of`` gives the keys of a text's words and columns that follow from the key.
+    ``keys_of`` gives the keys of some texts' words and the named columns, which follow from the key.
     """
     def count(batches):
-        held, size = [], 0
-
-        def batch_of():
-            keys, *others = (np.concatenate(c) for c in zip(*held))
+        for _, words, lengths in _texts(batches):
+            keys, *columns = keys_of(words, lengths)
             order = np.argsort(keys)
             keys = keys[order]
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            columns = [keys[first], *(c[order[first]] for c in others)]
-            return pa.RecordBatch.from_arrays(
-                [*(pa.array(c.view(np.int64)) for c in columns),
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c[order[first]].view(np.int64)) for c in columns),
                  pa.array(np.diff(np.append(first, len(keys))))], [*names, "n"])
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(keys_of(tokens(text.as_py())))
-                size += len(held[-1][0])
-                if size > COUNTED:
-                    yield batch_of()
-                    held, size = [], 0
-        if held:
-            yield batch_of()
     return (docs.select(whole_text()).mapInArrow(count, ", ".join(f"{c} bigint" for c in [*names, "n"]))
             .groupBy(*names).agg(F.sum("n").alias("n")))
 
@@ -140,45 +160,38 @@ class Model:
         """log10 probability of single words with half an occurrence added to each."""
         return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
-    def score(self, words: np.ndarray):
-        """Known tokens, base and model score over frequent words and pairs; the rarer ones with counts.
+    @property
+    def parts(self) -> int:
+        """In how many parts rarer words and pairs are looked up."""
+        return 1 + self.total // PART
 
-        Counts of rarer pairs are negative, to tell them from words.
-        """
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        frequent = self.words[at] == words
-        keys, _ = pair_keys(words)
-        place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        paired = self.pairs[place] == keys
-        rare, times = np.unique(words[~frequent], return_counts=True)
-        others, pair_times = np.unique(keys[~paired], return_counts=True)
-        return (int(frequent.sum()), self.base_log(self.counts[at[frequent]]).sum(),
-                self.word_values[at[frequent]].sum() + self.pair_values[place[paired]].sum(),
-                (np.append(rare, others), np.append(times, -pair_times)))
 
+def _held(table: DataFrame, key: str, *columns: str) -> list[np.ndarray]:
+    """Columns of a small table in the order of its keys."""
+    rows = table.select(key, *columns).toArrow()
+    keys = rows[key].to_numpy()
+    order = np.argsort(keys)
+    return [keys[order], *(rows[c].to_numpy()[order] for c in columns)]
 
-def _stored(table: DataFrame) -> DataFrame:
-    """The table, written once to the shared folder."""
-    path = f"{work_dir(table.sparkSession)}/katz-{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
 
+def _looked_up(table: DataFrame, key: str, frequent: DataFrame, rare: DataFrame) -> DataFrame:
+    """The table with the columns of the entry for ``key``.
 
-def _held(table: DataFrame, key: str, *columns: str) -> list[np.ndarray]:
-    """Columns of a small table in the order of its unsigned keys, with a last row that no key has."""
-    rows = table.select(key, *columns).toPandas()
-    keys = rows[key].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return [np.append(keys[order], ~np.uint64(0)), *(np.append(rows[c].to_numpy()[order], 0) for c in columns)]
+    Half the table or more meets the frequent words, which are few, without a shuffle.
+    """
+    return table.where(F.col(key) >= 0).join(F.broadcast(frequent), key).unionByName(
+        table.where(F.col(key) < 0).join(rare, key))
 
 
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all texts in ``docs``, and the values of all its words and pairs.
+    """The model of all texts in ``docs``, and the values of all its rarer words and all pairs.
 
-    The table has the columns ``key``, ``n`` (the count of a word, null for a
-    pair) and ``value``, what an occurrence adds to a text's score.
+    The table has the columns ``key``, ``n`` (the count, negative for a pair)
+    and ``value``, what an occurrence adds to a text's score.
     """
-    counts = _stored(_counted(docs, lambda words: (words,), ["word"]))
+    spark = docs.sparkSession
+    folder = f"{work_dir(spark)}/katz-{uuid.uuid4().hex}"
+    counts = stored(_counted(docs, lambda words, _: (words, words), ["word"]), f"{folder}/words")
     size = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     kinds = _kinds(counts)
     discount = discounts(kinds)
@@ -187,30 +200,81 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     scale = (1 - unseen) / max(1e-300, 1 - lost / max(size.total, 1))
     model = Model(size.total, size.distinct, discount, scale, unseen, *[np.zeros(0)] * 5)
 
-    alone = counts.select("word", _word_log(F.col("n"), model).alias("alone"))
-    pairs = _stored(_counted(docs, pair_keys, ["pair", "before"]).withColumn("word", _second_word())
-                    .join(alone, "word").drop("word"))
-    kept = _kept(F.col("n"), discounts(_kinds(pairs)))
+    often = F.col("n") >= FREQUENT * size.total
+    hashes, times = _held(counts.where(often), "word", "n")
+    order = np.argsort(hashes.view(np.uint64))
+    model.words, model.counts = np.append(hashes.view(np.uint64)[order], ~np.uint64(0)), times[order]
+    rare = counts.where(~often).select(F.col("word").bitwiseOR(F.lit(-(1 << 63))).alias("word"),
+                                       F.col("n").alias("of_word"))
+    frequent = spark.createDataFrame(pa.table({"word": np.arange(1, len(times) + 1), "of_word": model.counts}))
+    words_held = spark.sparkContext.broadcast(model.words)
+
+    def numbered_pairs(words, lengths):
+        words = numbers(words, words_held.value)
+        return *pair_keys(words, lengths), words
+    counted = stored(_counted(docs, numbered_pairs, ["before", "word"]), f"{folder}/counted")
+    pairs = stored(_looked_up(counted, "word", frequent, rare), f"{folder}/pairs")
+    remove_own(spark, f"{folder}/counted")
+    kept, alone = _kept(F.col("n"), discounts(_kinds(pairs))), _word_log(F.col("of_word"), model)
     # Something must be left for words that never followed.
     left = F.greatest(1 - F.col("kept") / F.col("seen"), 0.5 / (F.col("seen") + 1))
-    contexts = _stored(pairs.groupBy("before").agg(
-        F.sum("n").alias("seen"), F.sum(kept).alias("kept"), F.sum(F.pow(F.lit(10.0), "alone")).alias("known"))
+    contexts = stored(pairs.groupBy("before").agg(
+        F.sum("n").alias("seen"), F.sum(kept).alias("kept"), F.sum(F.pow(F.lit(10.0), alone)).alias("known"))
         .select("before", F.log10((1 - left) / F.col("kept")).alias("share"),
-                F.log10(left / F.greatest(1 - F.col("known"), F.lit(unseen))).alias("weight")))
+                F.log10(left / F.greatest(1 - F.col("known"), F.lit(unseen))).alias("weight")), f"{folder}/contexts")
     # Every text has one start and one end, so the end carries the weight of the start.
-    start, end = (F.lit(int(np.uint64(w).view(np.int64))) for w in (START, END))
-    weights = contexts.select(F.when(F.col("before") == start, end).otherwise(F.col("before")).alias("word"), "weight")
-    words = counts.join(weights, "word").select(
-        F.col("word").alias("key"), "n", (_word_log(F.col("n"), model) + F.col("weight")).alias("value"))
-
-    def valued(some: DataFrame) -> DataFrame:
-        return some.join(contexts, "before").select(
-            F.col("pair").alias("key"), F.lit(None).cast("bigint").alias("n"),
-            (F.log10(kept) + F.col("share") - F.col("weight") - F.col("alone")).alias("value"))
-    frequent = F.col("n") >= FREQUENT * size.total
-    model.words, model.counts, model.word_values = _held(words.where(frequent), "key", "n", "value")
-    model.pairs, model.pair_values = _held(valued(pairs.where(frequent)), "key", "value")
-    return model, words.unionByName(valued(pairs))
+    end = int(numbers(np.array([END], np.uint64), model.words)[0])
+    weights = contexts.select(F.when(F.col("before") == START, end).otherwise(F.col("before")).alias("word"), "weight")
+    value = _word_log(F.col("of_word"), model) + F.col("weight")
+    _, model.word_values = _held(weights.where("word >= 0").join(F.broadcast(frequent), "word")
+                                 .select("word", value.alias("value")), "word", "value")
+    values = stored(
+        _looked_up(pairs, "before", contexts.where("before >= 0"), contexts.where("before < 0")).select(
+            _pair_key().alias("key"), (-F.col("n")).alias("n"),
+            (F.log10(kept) + F.col("share") - F.col("weight") - alone).cast("float").alias("value"))
+        .unionByName(rare.join(weights.where("word < 0"), "word").select(
+            F.col("word").alias("key"), F.col("of_word").alias("n"), value.cast("float").alias("value"))),
+        f"{folder}/values")
+    model.pairs, model.pair_values = _held(values.where(-F.col("n") >= FREQUENT * size.total), "key", "value")
+    for name in ("words", "pairs", "contexts"):
+        remove_own(spark, f"{folder}/{name}")
+    return model, values
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers in few bytes: equal bytes of neighbours stand together and are compressed."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(block: bytes, kind: type) -> np.ndarray:
+    """The numbers of a packed block."""
+    planes = np.frombuffer(zstandard.decompress(block), np.uint8)
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(planes.reshape(size, -1).T).view(kind).ravel()
+
+
+# What a block holds: values of the model, or pairs and words of texts.
+VALUES, PAIRS, WORDS = range(3)
+OWN = "struct<doc_id: bigint, n_tokens: bigint>"
+SUMS = "n_known bigint, base_score double, score double"
+BLOCKS = f"part int, kind int, keys binary, first binary, second binary, row bigint, own {OWN}, {SUMS}"
+BLOCK = pa.schema([("part", pa.int32()), ("kind", pa.int32()), *((c, pa.binary()) for c in ("keys", "first", "second")),
+                   ("row", pa.int64()), ("own", pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64())])),
+                   ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+
+
+def _dealt(kind: int, parts: int, keys: np.ndarray, first: np.ndarray, second: np.ndarray | None = None,
+           row: int | None = None) -> Iterator[dict]:
+    """One block of sorted keys with their columns for each part of the table."""
+    part = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
+    order = np.lexsort((keys, part))
+    part = part[order]
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else []
+    for own in np.split(order, starts[1:]) if len(part) else []:
+        yield {"part": int(part[starts[0]]), "kind": kind, "keys": pack(np.diff(keys[own], prepend=0)),
+               "first": pack(first[own]), "second": None if second is None else pack(second[own]), "row": row}
+        starts = starts[1:]
 
 
 def score(docs: DataFrame, model: Model, values: DataFrame) -> DataFrame:
@@ -221,46 +285,76 @@ def score(docs: DataFrame, model: Model, values: DataFrame) -> DataFrame:
     token, the end.  Repeated and null identifiers keep their own rows; other
     columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    heads_of = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+    shared, parts = docs.sparkSession.sparkContext.broadcast(model), model.parts
 
-    def partial(batches):
+    def of_model(batches):
+        for batch in batches:
+            keys, counts, value = (c.to_numpy() for c in batch.columns)
+            yield pa.RecordBatch.from_pylist([*_dealt(VALUES, parts, keys, counts, value)], BLOCK)
+
+    def of_texts(batches):
+        known = shared.value
+        for part, hashes, lengths in _texts(batches):
+            words = numbers(hashes, known.words)
+            keys, _ = pair_keys(words, lengths)
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            often, at = words > 0, np.maximum(words, 1) - 1
+            place = np.minimum(np.searchsorted(known.pairs, keys), max(0, len(known.pairs) - 1))
+            paired = known.pairs[place] == keys if len(known.pairs) else np.zeros(len(keys), bool)
+
+            def summed(chosen, what):
+                return np.bincount(text[chosen], what, len(lengths))
+            row = part.column(0).to_numpy()
+            yield pa.RecordBatch.from_arrays([
+                pa.array((row % parts).astype(np.int32)), pa.array(np.full(len(row), WORDS, np.int32)),
+                *[pa.nulls(len(row), pa.binary())] * 3, pa.array(row),
+                pa.StructArray.from_arrays([part.column(1), pa.array(lengths)], ["doc_id", "n_tokens"]),
+                pa.array(summed(often, None).astype(np.int64)),
+                pa.array(summed(often, known.base_log(known.counts[at[often]]))),
+                pa.array(summed(often, known.word_values[at[often]])
+                         + summed(paired, known.pair_values[place[paired]]))], schema=BLOCK)
+            yield pa.RecordBatch.from_pylist(
+                [*_dealt(PAIRS, parts, keys[~paired], row[text[~paired]] - row[0], row=int(row[0])),
+                 *_dealt(WORDS, parts, words[~often], row[text[~often]] - row[0], row=int(row[0]))], BLOCK)
+
+    def answered(batches):
+        known, part, table, held = shared.value, None, None, []
+        names = ["row", "own", "n_known", "base_score", "score"]
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part, heads, rare = batch.slice(start, 512), [], []
-                for text in part.column(2):
-                    words = tokens(text.as_py())
-                    *sums, others = shared.value.score(words)
-                    heads.append((len(words), *sums))
-                    rare.append(others)
-                rows = part.column(0).to_numpy()
-                long = np.repeat(rows, [len(w) for w, _ in rare])
-                sums = [np.array(c) for c in zip(*heads)]
-                own = pa.StructArray.from_arrays(
-                    [part.column(1), *(pa.array(c.astype(np.int64)) for c in sums[:2]),
-                     *(pa.array(c.astype(np.float64)) for c in sums[2:])], heads_of)
-                # A text's own row travels with a made-up key that spreads such rows.
-                key = np.append(rows * 0x9E3779B97F4A7C1 + 1, np.concatenate([w.view(np.int64) for w, _ in rare]))
+            own = batch.filter(batch.column("own").is_valid())
+            yield pa.RecordBatch.from_arrays([own.column(c) for c in names], names)
+            for block in batch.filter(batch.column("keys").is_valid()).to_pylist():
+                if block["part"] != part:
+                    part, table, held = block["part"], None, []
+                keys = np.cumsum(unpack(block["keys"], np.int64))
+                if block["kind"] == VALUES:
+                    held.append((keys, unpack(block["first"], np.int64), unpack(block["second"], np.float32)))
+                    continue
+                if table is None:
+                    # The last entry stands for whatever has no value.
+                    table = [np.concatenate(c) for c in zip(*held, [np.zeros(0, t) for t in "qqf"])]
+                    order = np.argsort(table[0])
+                    table, held = [np.append(c[order], c.dtype.type(0)) for c in table], []
+                at = np.searchsorted(table[0][:-1], keys)
+                at[table[0][at] != keys] = len(table[0]) - 1
+                found, text = at < len(table[0]) - 1, unpack(block["first"], np.int64)
+                times, value = np.bincount(text), table[2][at].astype(float)
+                rows = np.flatnonzero(times)
+                sums = [np.zeros(len(rows), np.int64), np.zeros(len(rows))]
+                if block["kind"] == WORDS:
+                    value[~found] = np.log10(known.unseen)
+                    sums = [np.bincount(text, found)[rows].astype(np.int64),
+                            np.bincount(text, known.base_log(table[1][at]))[rows]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(rows, long)), pa.concat_arrays([own, pa.nulls(len(long), own.type)]),
-                     pa.array(key), pa.array(np.append(np.zeros(len(rows), np.int64),
-                                                       np.concatenate([n for _, n in rare])))],
-                    ["row", "own", "key", "times"])
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
-                       whole_text()).mapInArrow(
-        partial, "row bigint, own struct<doc_id: bigint, n_tokens: bigint, n_known: bigint, "
-                 "base_score: double, score: double>, key bigint, times bigint")
-    times, seen = F.col("times"), F.coalesce(F.col("n"), F.lit(0))
-    words = F.greatest(times, F.lit(0))
-    # An unknown pair adds nothing to what its words add.
-    value = F.coalesce(F.col("value"), F.when(times > 0, F.lit(float(np.log10(model.unseen)))), F.lit(0.0))
-    base = F.log10((seen + 0.5) / (model.total + 0.5 * (model.distinct + 1)))
-    return (rows.join(values, "key", "left").groupBy("row").agg(
-        F.max("own.doc_id").alias("doc_id"), F.sum("own.n_tokens").alias("n_tokens"),
-        F.sum(F.coalesce("own.n_known", words * (seen > 0).cast("bigint"))).alias("n_known"),
-        F.sum(F.coalesce("own.base_score", words * base)).alias("base_score"),
-        F.sum(F.coalesce("own.score", F.abs(times) * value)).alias("score")).drop("row"))
+                    [pa.array(rows + block["row"]), pa.nulls(len(rows), batch.schema.field("own").type),
+                     *map(pa.array, sums), pa.array(np.bincount(text, value)[rows])], names)
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), whole_text())
+    blocks = values.select("key", "n", "value").mapInArrow(of_model, BLOCKS).unionByName(
+        rows.mapInArrow(of_texts, BLOCKS)).repartitionById(parts, F.col("part")).sortWithinPartitions("part", "kind")
+    return blocks.mapInArrow(answered, f"row bigint, own {OWN}, {SUMS}").groupBy("row").agg(
+        F.max("own.doc_id").alias("doc_id"), F.max("own.n_tokens").alias("n_tokens"),
+        *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score"))).drop("row")
 
 
 def _kept(seen: Column, discount: np.ndarray) -> Column:

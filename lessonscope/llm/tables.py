@@ -15,6 +15,18 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stored(table: DataFrame, path: str) -> DataFrame:
+    """The table, written once to ``path``; the shuffles that made it are removed from the executors' disks."""
+    spark, cleaned = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleaned)
+    spark.conf.set(cleaned, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(cleaned, before)
+    return spark.read.parquet(path)
+
+
 def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
     """The rows with a unique number each, and the name of its column.
 
