@@ -45,37 +45,48 @@ RARE = np.uint64(1 << 63)
 
 
 class WordHashes(dict):
-    """64-bit hashes of the words seen lately."""
+    """Places in ``hashes`` of the words seen lately."""
+
+    def __init__(self):
+        super().__init__()
+        self.hashes: list[int] = []
 
     def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh64_intdigest(word)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = value
-        return value
+        self[word] = place = len(self.hashes)
+        self.hashes.append(xxhash.xxh64_intdigest(word))
+        return place
 
 
-_HASHES = WordHashes()
+_SEEN = WordHashes()
 # White space is in no word, so no word has this hash but by chance.
-END = xxhash.xxh64_intdigest(b" end")
+END_MARK = b" end"
+END = xxhash.xxh64_intdigest(END_MARK)
 
 
 def tokens(text: str) -> np.ndarray:
-    """Hashes of a text's words, A-Z in lower case, and of the end."""
+    """Places of a text's words, A-Z in lower case, and of the end among the hashes seen."""
     words = text.encode().lower().split()
-    return np.array([*map(_HASHES.__getitem__, words), END], np.uint64)
+    words.append(END_MARK)
+    return np.fromiter(map(_SEEN.__getitem__, words), np.int32, len(words))
+
 
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts of the batches with the words of all texts in their last column.
 
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Parts of the batches, the words of all texts in their last column, and each text's number of words."""
+    Words are places in an array of hashes, which comes first; each text's number of words comes last.
+    """
     for batch in batches:
         start, held, size = 0, [], 0
         for i, text in enumerate(batch.column(batch.num_columns - 1), 1):
             held.append(tokens(text.as_py()))
             size += len(held[-1])
             if size > COUNTED or i == batch.num_rows:
-                yield batch.slice(start, i - start), np.concatenate(held), np.array([*map(len, held)])
+                yield (batch.slice(start, i - start), np.array(_SEEN.hashes, np.uint64), np.concatenate(held),
+                       np.array([*map(len, held)]))
                 start, held, size = i, [], 0
+                if len(_SEEN) > REMEMBERED:
+                    _SEEN.clear()
+                    _SEEN.hashes = []
 
 
 def numbers(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -103,11 +114,11 @@ def _pair_key() -> Column:
 def _counted(docs: DataFrame, keys_of, names: list[str]) -> DataFrame:
     """How often each key occurs in all texts, summed in each task first.
 
-    ``keys_of`` gives the keys of some texts' words and the named columns, which follow from the key.
+    ``keys_of`` gives, from what ``_texts`` found, the keys of words and the named columns, which follow from the key.
     """
     def count(batches):
-        for _, words, lengths in _texts(batches):
-            keys, *columns = keys_of(words, lengths)
+        for _, hashes, words, lengths in _texts(batches):
+            keys, *columns = keys_of(hashes, words, lengths)
             order = np.argsort(keys)
             keys = keys[order]
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
@@ -191,7 +202,7 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     """
     spark = docs.sparkSession
     folder = f"{work_dir(spark)}/katz-{uuid.uuid4().hex}"
-    counts = stored(_counted(docs, lambda words, _: (words, words), ["word"]), f"{folder}/words")
+    counts = stored(_counted(docs, lambda hashes, words, _: (hashes[words],) * 2, ["word"]), f"{folder}/words")
     size = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     kinds = _kinds(counts)
     discount = discounts(kinds)
@@ -209,8 +220,8 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     frequent = spark.createDataFrame(pa.table({"word": np.arange(1, len(times) + 1), "of_word": model.counts}))
     words_held = spark.sparkContext.broadcast(model.words)
 
-    def numbered_pairs(words, lengths):
-        words = numbers(words, words_held.value)
+    def numbered_pairs(hashes, words, lengths):
+        words = numbers(hashes, words_held.value)[words]
         return *pair_keys(words, lengths), words
     counted = stored(_counted(docs, numbered_pairs, ["before", "word"]), f"{folder}/counted")
     pairs = stored(_looked_up(counted, "word", frequent, rare), f"{folder}/pairs")
@@ -268,7 +279,9 @@ def _dealt(kind: int, parts: int, keys: np.ndarray, first: np.ndarray, second: n
            row: int | None = None) -> Iterator[dict]:
     """One block of sorted keys with their columns for each part of the table."""
     part = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
-    order = np.lexsort((keys, part))
+    order = np.argsort(keys, kind="stable")
+    # Few parts have small numbers, which are sorted fastest.
+    order = order[np.argsort(part.astype(np.min_scalar_type(parts))[order], kind="stable")]
     part = part[order]
     starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else []
     for own in np.split(order, starts[1:]) if len(part) else []:
@@ -294,8 +307,8 @@ def score(docs: DataFrame, model: Model, values: DataFrame) -> DataFrame:
 
     def of_texts(batches):
         known = shared.value
-        for part, hashes, lengths in _texts(batches):
-            words = numbers(hashes, known.words)
+        for part, hashes, words, lengths in _texts(batches):
+            words = numbers(hashes, known.words)[words]
             keys, _ = pair_keys(words, lengths)
             text = np.repeat(np.arange(len(lengths)), lengths)
             often, at = words > 0, np.maximum(words, 1) - 1
