@@ -2,6 +2,7 @@ import collections
 import math
 import random
 
+import numpy as np
 import pytest
 
 from lessonscope.llm import katz
@@ -19,9 +20,10 @@ def corpus(seed, count):
     return texts
 
 
-@pytest.mark.parametrize("frequent", [1e-6, 1e-2])
-def test_scores_against_counting(spark, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent, part", [(1e-6, 1 << 21), (1e-2, 1 << 21), (1e-2, 500)])
+def test_scores_against_counting(spark, monkeypatch, frequent, part):
     monkeypatch.setattr(katz, "FREQUENT", frequent)
+    monkeypatch.setattr(katz, "PART", part)
     known = corpus(1, 300) + [None, "", "A a\ta"]
     new = corpus(1, 330)[300:] + [None, "", "unheard of", "a " * 50_000]
     schema = "doc_id bigint, text string, word string"
@@ -87,6 +89,11 @@ def test_rare_pairs_stay_known_in_large_corpora(spark):
     assert together > apart + 2
 
 
+def test_packed_numbers_are_read_back():
+    for values in (np.array([], np.int64), np.array([-1 << 63, 0, 7, (1 << 63) - 1]), np.array([0.5, -3], np.float32)):
+        assert katz.unpack(katz.pack(values), values.dtype).tolist() == values.tolist()
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     model, values = katz.train(empty)
