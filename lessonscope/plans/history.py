@@ -42,7 +42,7 @@ def department_known_at_creation(spark: SparkSession, root: str) -> DataFrame:
                        F.col("reply_id").alias("id"), F.struct("department", "fetched_at").alias("known")))
     events = lessons.unionByName(replies, allowMissingColumns=True)
     return (last_known(events, COORDS, ["at", "kind", "id"], "known").where("kind = 1")
-            .groupBy(*COORDS, "slice", F.col("id").alias("lesson_id")).agg(F.first("known").alias("known"))
+            .groupBy("home", F.col("id").alias("lesson_id")).agg(F.first("known").alias("known"))
             .select("lesson_id", "known.department", "known.fetched_at"))
 
 

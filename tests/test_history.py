@@ -59,3 +59,15 @@ def test_when_a_lesson_is_open(spark):
     found = history.open_pieces(spark.createDataFrame(lessons, TABLE_SCHEMAS["lessons"]),
                                 spark.createDataFrame(bookings, TABLE_SCHEMAS["bookings"])).collect()
     assert sorted(map(tuple, found)) == [(n, at(a), at(b)) for n, case in enumerate(cases) for a, b in case[4]]
+
+
+def test_more_events_are_put_in_order_by_more_tasks(spark, monkeypatch):
+    """Made-up events of many keys: no task gets much more than its share."""
+    monkeypatch.setattr(timelines, "TASK_ROWS", 100)
+    events = spark.range(4000).selectExpr(
+        "id % 1000 / 8D AS place", "timestamp_ntz '2020-01-01' + make_interval(0, 0, 0, 0, id) AS at",
+        "IF(id < 1000, id, NULL) AS value")
+    known = timelines.last_known(events, ["place"], ["at"], "value")
+    tasks = known.rdd.mapPartitions(lambda rows: [[(r.place, r.value) for r in rows]]).collect()
+    assert len(tasks) == 40 and max(map(len, tasks)) <= 250
+    assert all(place * 8 == value for rows in tasks for place, value in rows)
