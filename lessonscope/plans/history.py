@@ -9,7 +9,7 @@ from lessonscope.functions.predicates import timestamp_literal
 from lessonscope.functions.replies import department_from_reply
 from lessonscope.operators.geocoding import COORDS, usable_coordinates
 from lessonscope.operators.joins import join_small
-from lessonscope.operators.timelines import last_known, running_totals
+from lessonscope.operators.timelines import last_known, running_totals, spread
 from lessonscope.plans.departments import box_labels
 from lessonscope.session import work_dir
 from lessonscope.sources.dataset import Dataset
@@ -63,7 +63,8 @@ def open_pieces(lessons: DataFrame, bookings: DataFrame) -> DataFrame:
             .where("held_from < held_until"))
     lesson = Window.partitionBy("lesson_id")
     before = lesson.orderBy("held_from", "held_until").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = offered.unionByName(held, allowMissingColumns=True).select(
+    rows = spread(offered.unionByName(held, allowMissingColumns=True), lessons.count() + bookings.count(), "lesson_id")
+    pieces = rows.select(
         F.max("meeting_point_id").over(lesson).alias("meeting_point_id"),
         F.greatest(F.max("created").over(lesson), F.max("held_until").over(before)).alias("start"),
         F.least("held_from", F.max("closed").over(lesson)).alias("end"),

@@ -71,3 +71,13 @@ def test_more_events_are_put_in_order_by_more_tasks(spark, monkeypatch):
     tasks = known.rdd.mapPartitions(lambda rows: [[(r.place, r.value) for r in rows]]).collect()
     assert len(tasks) == 40 and max(map(len, tasks)) <= 250
     assert all(place * 8 == value for rows in tasks for place, value in rows)
+
+
+def test_more_lessons_are_cut_into_pieces_by_more_tasks(spark, monkeypatch):
+    """Made-up lessons that are never booked."""
+    monkeypatch.setattr(timelines, "TASK_ROWS", 100)
+    created, start = dt.datetime(2020, 5, 1), dt.datetime(2020, 5, 2)
+    lessons = spark.createDataFrame([(n, n, n, start, created, None) for n in range(3000)], TABLE_SCHEMAS["lessons"])
+    pieces = history.open_pieces(lessons, spark.createDataFrame([], TABLE_SCHEMAS["bookings"]))
+    tasks = pieces.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(tasks) == 30 and sum(tasks) == 3000 and max(tasks) <= 200
