@@ -40,6 +40,12 @@ def nth_per_group(df: DataFrame, key: str, order: list[str], n: int,
             .filter(F.col(rank_col) == n).drop(rank_col))
 
 
+def first_per_group(df: DataFrame, key: str, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``."""
+    window = Window.partitionBy(key).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(window)).filter(F.col("_rank") <= n).drop("_rank")
+
+
 def number_within_groups(df: DataFrame, key: str, order: list[str], out: str,
                          num_partitions: int | None = None) -> DataFrame:
     """Number every row of each group 1, 2, ... in ``order``.

@@ -11,23 +11,20 @@ from __future__ import annotations
 
 import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lessonscope.operators.bookings import live_bookings, live_lessons
 from lessonscope.operators.joins import join_small
-from lessonscope.operators.ranking import nth_per_group
+from lessonscope.operators.ranking import first_per_group, nth_per_group
 from lessonscope.operators.requests import resolve_requests, types_in_use
 from lessonscope.plans.parameters import (DEFAULT_END, DEFAULT_START, DEFAULT_TYPES,
                                           MILESTONE_LESSON)
 from lessonscope.plans.requests import answer_requests, booked_by_type_department_start
 from lessonscope.session import work_dir
 from lessonscope.sources.dataset import TABLE_SCHEMAS, Dataset, table_path
-from lessonscope.streaming.sink import batch_writer, read_all, read_latest
+from lessonscope.streaming.sink import batch_writer, read_all, read_latest, read_table, table_writer
 
 COUNTS_SCHEMA = "department string, number_lessons bigint"
 ANSWER_SCHEMA = "request_id bigint, department string, number_lessons bigint"
@@ -81,74 +78,38 @@ def department_counts_result(spark: SparkSession, result: str) -> DataFrame:
     return read_latest(spark, result, COUNTS_SCHEMA, ["department"])
 
 
-def _earliest_per_part(n: int):
-    """State update keeping the ``n`` earliest booked starts of one part.
-
-    Starts are wall-clock times, kept as microsecond counts of the naive
-    datetime, so no time zone enters.  When the kept list changes, it is
-    emitted whole, one row per start.
-    """
-    def update(key, batches, state: GroupState):
-        kept = np.array(state.get[0], dtype=np.int64) if state.exists else np.empty(0, np.int64)
-        before = kept.copy()
-        for pdf in batches:
-            starts = pdf["lesson_start_at"].to_numpy("datetime64[us]").astype(np.int64)
-            kept = np.sort(np.concatenate([kept, starts]))[:n]
-        state.update((kept.tolist(),))
-        if not np.array_equal(kept, before):
-            yield pd.DataFrame({"instructor_id": np.full(len(kept), key[0], dtype=np.int64),
-                                "part": np.full(len(kept), key[1], dtype=np.int32),
-                                "lesson_start_at": kept.astype("datetime64[us]")})
-    return update
-
-
-# How many parts one instructor's bookings are spread over in the state, so
-# that a busy instructor's rows are handled by several tasks.
-MILESTONE_PARTS = 16
-PART_STARTS_SCHEMA = "instructor_id bigint, part int, lesson_start_at timestamp_ntz"
+STARTS_SCHEMA = "instructor_id bigint, lesson_start_at timestamp_ntz"
 
 
 def start_instructor_milestones(spark: SparkSession, bookings_source: str, lessons: DataFrame,
                                 checkpoint: str, result: str, n: int = MILESTONE_LESSON,
-                                files_per_batch: int = 1, available_now: bool = False,
-                                parts: int = MILESTONE_PARTS) -> StreamingQuery:
+                                files_per_batch: int = 1, available_now: bool = False
+                                ) -> StreamingQuery:
     """When each instructor's n-th booked lesson starts, as bookings arrive.
 
-    Each booking goes to one of ``parts`` parts of its instructor, by a hash
-    of the booking; the state of a part is its n earliest booked starts, so
-    it stays bounded and a busy instructor's rows are spread over several
-    tasks.  The n earliest of an instructor are among the union of its
-    parts' n earliest, which the result reader ranks.  A late booking of an
-    earlier lesson moves the answer.  The fixed lessons are reduced once to
-    a stored narrow table before the stream starts.
+    The stored table holds each instructor's n earliest booked starts.  Every batch
+    adds its own and cuts them to n again, before the shuffle too, so a busy
+    instructor never lands whole in one task.  A late booking of an earlier lesson
+    moves the answer.  The fixed lessons are reduced once to a stored narrow table
+    before the stream starts.
     """
     work_dir(spark)
     bookings = live_bookings(stream_table(spark, bookings_source, "bookings", files_per_batch))
     lesson = (live_lessons(lessons).filter(F.col("lesson_start_at").isNotNull()
                                            & F.col("instructor_id").isNotNull())
               .select("lesson_id", "instructor_id", "lesson_start_at")).checkpoint(eager=True)
-    part = F.pmod(F.xxhash64("booking_id", "lesson_id"), F.lit(parts)).cast("int")
-    rows = bookings.select("lesson_id", part.alias("part")).join(lesson, "lesson_id").select(
-        "instructor_id", "part", "lesson_start_at")
-    updates = rows.groupBy("instructor_id", "part").applyInPandasWithState(
-        _earliest_per_part(n), PART_STARTS_SCHEMA, "starts array<long>", "update",
-        GroupStateTimeout.NoTimeout)
-    return start_writing(updates, "update", checkpoint, batch_writer(result), available_now)
+
+    def earliest(batch: DataFrame, before: DataFrame) -> DataFrame:
+        booked = join_small(lesson, batch, "lesson_id").select("instructor_id", "lesson_start_at")
+        return first_per_group(booked.unionByName(before), "instructor_id", ["lesson_start_at"], n)
+    return start_writing(bookings.select("lesson_id"), "append", checkpoint,
+                         table_writer(result, STARTS_SCHEMA, earliest), available_now)
 
 
 def instructor_milestones_result(spark: SparkSession, result: str,
                                  n: int = MILESTONE_LESSON) -> DataFrame:
-    """Milestones as of the latest committed batch.
-
-    Each part's latest kept starts are gathered and the n-th earliest per
-    instructor is taken; a part holds at most n rows, so an instructor
-    holds at most parts x n.
-    """
-    rows = read_all(spark, result, PART_STARTS_SCHEMA)
-    latest = rows.groupBy("instructor_id", "part").agg(F.max("batch_id").alias("batch_id"))
-    current = rows.join(latest, ["instructor_id", "part", "batch_id"], "left_semi")
-    return nth_per_group(current, "instructor_id", ["lesson_start_at"], n).select(
-        "instructor_id", "lesson_start_at")
+    """Milestones as of the latest committed batch."""
+    return nth_per_group(read_table(spark, result, STARTS_SCHEMA), "instructor_id", ["lesson_start_at"], n)
 
 
 def start_report_requests(spark: SparkSession, requests_source: str, ds: Dataset,

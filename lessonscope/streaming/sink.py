@@ -47,6 +47,35 @@ def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | N
     return write
 
 
+def table_writer(path: str, schema: str, updated: Callable[[DataFrame, DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that brings a stored table up to date with each batch.
+
+    ``updated`` makes the new table from the batch and the table as the batch before left
+    it, so a batch that is replayed starts from the same table again.  Of the tables
+    written in this run the last three stay, as a reader may still be at an older one.
+    """
+    written: list[int] = []
+
+    def update(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        while written and written[0] < batch_id - 2:
+            files.remove_own(spark, _batch_folder(path, written.pop(0)))
+        written.append(batch_id)
+        before = _committed(spark, _batch_folder(path, batch_id - 1)) if batch_id else None
+        if batch_id and not before:
+            raise FileNotFoundError(f"{path} lacks the table of batch {batch_id - 1}")
+        return updated(batch, spark.read.schema(schema).parquet(before) if before
+                       else spark.createDataFrame([], schema))
+    return batch_writer(path, update)
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table as the latest committed batch left it."""
+    batches = committed_batches(spark, path)
+    return (spark.read.schema(schema).parquet(batches[max(batches)]) if batches
+            else spark.createDataFrame([], schema))
+
+
 def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every committed batch's rows, with their ``batch_id``."""
     folders = list(committed_batches(spark, path).values())

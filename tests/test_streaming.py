@@ -172,3 +172,28 @@ def test_a_stateful_query_restarts_at_once_after_a_crash(spark, tmp_path):
     run().awaitTermination()
     latest = read_latest(spark, out, "x bigint, count bigint", ["x"]).collect()
     assert sorted(map(tuple, latest)) == [(1, 3), (2, 6)]
+
+
+def test_milestones_are_kept_in_one_bounded_table(spark, tmp_path):
+    """Made-up bookings in five batches: the table holds n starts for each instructor, and old tables go."""
+    import datetime as dt
+
+    from lessonscope.sources.dataset import TABLE_SCHEMAS
+    from lessonscope.streaming.sink import committed_batches
+    created = dt.datetime(2020, 1, 1)
+    lessons = spark.createDataFrame([(n, n % 2, 1, created + dt.timedelta(days=99 - n), created, None)
+                                     for n in range(50)], TABLE_SCHEMAS["lessons"])
+    (tmp_path / "landing").mkdir()
+    for part in range(5):
+        ids = list(range(part * 10, part * 10 + 10))
+        pq.write_table(pa.table({"booking_id": ids, "lesson_id": ids, "booking_created_at": [created] * 10,
+                                 "booking_deleted_at": pa.array([None] * 10, pa.timestamp("us"))}),
+                       tmp_path / "landing" / f"part-{part}.parquet")
+    out = str(tmp_path / "out")
+    reports.start_instructor_milestones(spark, str(tmp_path / "landing"), lessons, str(tmp_path / "ck"), out,
+                                        n=3, available_now=True).awaitTermination()
+    tables = committed_batches(spark, out)
+    assert list(tables) == [2, 3, 4]
+    assert [spark.read.parquet(folder).count() for folder in tables.values()] == [6, 6, 6]
+    found = reports.instructor_milestones_result(spark, out, n=3).collect()
+    assert sorted(map(tuple, found)) == [(0, created + dt.timedelta(days=55)), (1, created + dt.timedelta(days=54))]
