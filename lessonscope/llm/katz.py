@@ -15,13 +15,14 @@ from those two.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,9 @@ from lessonscope.sources.files import remove_own
 FREQUENT = 1e-6
 # Good-Turing discounts counts up to this one.
 DISCOUNTED = 5
-REMEMBERED = 400_000
-COUNTED = 1 << 21
+# Bytes of text that are cut into words at once, and rows of the model that are packed at once.
+TEXT = 4 << 20
+PACKED = 1 << 20
 # Training tokens for each part of the table that scores are joined with.
 PART = 1 << 21
 # Frequent words have numbers of so many bits, which leaves room for 1 / FREQUENT of them.
@@ -44,54 +46,59 @@ START = (1 << BITS) - 1
 RARE = np.uint64(1 << 63)
 
 
-class WordHashes(dict):
-    """Places in ``hashes`` of the words seen lately."""
-
-    def __init__(self):
-        super().__init__()
-        self.hashes: list[int] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = place = len(self.hashes)
-        self.hashes.append(xxhash.xxh64_intdigest(word))
-        return place
-
-
-_SEEN = WordHashes()
 # White space is in no word, so no word has this hash but by chance.
-END_MARK = b" end"
-END = xxhash.xxh64_intdigest(END_MARK)
-
-
-def tokens(text: str) -> np.ndarray:
-    """Places of a text's words, A-Z in lower case, and of the end among the hashes seen."""
-    words = text.encode().lower().split()
-    words.append(END_MARK)
-    return np.fromiter(map(_SEEN.__getitem__, words), np.int32, len(words))
-
-
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Parts of the batches with the words of all texts in their last column.
-
-    Words are places in an array of hashes, which comes first; each text's number of words comes last.
-    """
+END = 0x2545F4914F6CDD1D
+_FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, A-Z in lower case, with an end after each text; and each text's number of them."""
+    text = np.frombuffer(b" ".join([b"", *texts, b" " * 8]).lower(), np.uint8)
+    gap = (text == 32) | (text - np.uint8(9) < 5)
+    edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
+    starts, left = edges[::2], edges[1::2] - edges[::2]
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    hashes = left.view(np.uint64) * _FIRST
+    # Eight bytes of all words at a time, as long as words have any left.
+    eights = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,))
+    chosen, at = np.arange(len(starts)), starts
+    while len(chosen):
+        mixed = (hashes[chosen] ^ eights[at] & _BYTES[np.minimum(left, 8)]) * _FIRST
+        mixed = (mixed ^ mixed >> np.uint64(32)) * _SECOND
+        hashes[chosen] = mixed ^ mixed >> np.uint64(29)
+        longer = np.flatnonzero(left > 8)
+        chosen, at, left = chosen[longer], at[longer] + 8, left[longer] - 8
+    return np.insert(hashes, ends, np.uint64(END)), np.diff(ends, prepend=0) + 1
+
+
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches with what ``tokens`` finds in the texts of their last column."""
     for batch in batches:
         start, held, size = 0, [], 0
-        for i, text in enumerate(batch.column(batch.num_columns - 1), 1):
-            held.append(tokens(text.as_py()))
+        for i, text in enumerate(batch.column(batch.num_columns - 1).cast(pa.binary()), 1):
+            held.append(text.as_py())
             size += len(held[-1])
-            if size > COUNTED or i == batch.num_rows:
-                yield (batch.slice(start, i - start), np.array(_SEEN.hashes, np.uint64), np.concatenate(held),
-                       np.array([*map(len, held)]))
+            if size > TEXT or i == batch.num_rows:
+                yield batch.slice(start, i - start), *tokens(held)
                 start, held, size = i, [], 0
-                if len(_SEEN) > REMEMBERED:
-                    _SEEN.clear()
-                    _SEEN.hashes = []
+
+
+def ascending(keys: np.ndarray) -> np.ndarray:
+    """Places of the keys in ascending order of all but their last bits.
+
+    Places stand in those bits meanwhile, as numbers are sorted several times as fast as places.
+    Keys that differ in nothing else may mix.
+    """
+    places = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort(keys.view(np.uint64) & ~places | np.arange(len(keys), dtype=np.uint64)) & places).view(np.int64)
 
 
 def numbers(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Numbers of words: from 1 in the order of ``frequent``, whose last entry is no word; rare ones are negative."""
-    at = np.searchsorted(frequent[:-1], words)
+    order = ascending(words)  # neighbours are found fastest
+    at = np.empty(len(words), np.int64)
+    at[order] = np.searchsorted(frequent[:-1], words[order])
     return np.where(frequent[at] == words, at + 1, (words | RARE).view(np.int64))
 
 
@@ -104,6 +111,11 @@ def pair_keys(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.where((before < 0) | (words < 0), keys | RARE, keys).view(np.int64), before
 
 
+def spread(keys: np.ndarray) -> np.ndarray:
+    """Keys of words and pairs in the same order, with the small ones of frequent pairs spread over all bits."""
+    return np.where(keys < 0, keys, keys << BITS)
+
+
 def _pair_key() -> Column:
     """The same key of the columns ``before`` and ``word``."""
     before, word = F.col("before"), F.col("word")
@@ -114,12 +126,12 @@ def _pair_key() -> Column:
 def _counted(docs: DataFrame, keys_of, names: list[str]) -> DataFrame:
     """How often each key occurs in all texts, summed in each task first.
 
-    ``keys_of`` gives, from what ``_texts`` found, the keys of words and the named columns, which follow from the key.
+    ``keys_of`` gives, from what ``tokens`` found, the keys of words and the named columns, which follow from the key.
     """
     def count(batches):
-        for _, hashes, words, lengths in _texts(batches):
-            keys, *columns = keys_of(hashes, words, lengths)
-            order = np.argsort(keys)
+        for _, words, lengths in _texts(batches):
+            keys, *columns = keys_of(words, lengths)
+            order = ascending(keys)
             keys = keys[order]
             first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             yield pa.RecordBatch.from_arrays(
@@ -202,7 +214,7 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     """
     spark = docs.sparkSession
     folder = f"{work_dir(spark)}/katz-{uuid.uuid4().hex}"
-    counts = stored(_counted(docs, lambda hashes, words, _: (hashes[words],) * 2, ["word"]), f"{folder}/words")
+    counts = stored(_counted(docs, lambda words, _: (words, words), ["word"]), f"{folder}/words")
     size = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     kinds = _kinds(counts)
     discount = discounts(kinds)
@@ -220,9 +232,10 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     frequent = spark.createDataFrame(pa.table({"word": np.arange(1, len(times) + 1), "of_word": model.counts}))
     words_held = spark.sparkContext.broadcast(model.words)
 
-    def numbered_pairs(hashes, words, lengths):
-        words = numbers(hashes, words_held.value)[words]
-        return *pair_keys(words, lengths), words
+    def numbered_pairs(words, lengths):
+        words = numbers(words, words_held.value)
+        keys, before = pair_keys(words, lengths)
+        return spread(keys), before, words
     counted = stored(_counted(docs, numbered_pairs, ["before", "word"]), f"{folder}/counted")
     pairs = stored(_looked_up(counted, "word", frequent, rare), f"{folder}/pairs")
     remove_own(spark, f"{folder}/counted")
@@ -265,21 +278,25 @@ def unpack(block: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, -1).T).view(kind).ravel()
 
 
-# What a block holds: values of the model, or pairs and words of texts.
-VALUES, PAIRS, WORDS = range(3)
-OWN = "struct<doc_id: bigint, n_tokens: bigint>"
-SUMS = "n_known bigint, base_score double, score double"
-BLOCKS = f"part int, kind int, keys binary, first binary, second binary, row bigint, own {OWN}, {SUMS}"
+# What a block holds: values of the model, pairs or words of texts, or the texts' own columns and sums so far.
+VALUES, PAIRS, WORDS, TEXTS = range(4)
+SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+ROW = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                 ("base_score", pa.float64()), ("score", pa.float64())])
+BLOCKS = f"part int, kind int, keys binary, first binary, second binary, row bigint, texts array<struct<{SCORES}>>"
 BLOCK = pa.schema([("part", pa.int32()), ("kind", pa.int32()), *((c, pa.binary()) for c in ("keys", "first", "second")),
-                   ("row", pa.int64()), ("own", pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64())])),
-                   ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+                   ("row", pa.int64()), ("texts", pa.list_(ROW))])
+# What is found for the texts of a block, or their own columns; ``row`` is the first text's.
+ANSWERS = f"row bigint, places binary, n_known binary, base_score binary, score binary, texts array<struct<{SCORES}>>"
+ANSWER = pa.schema([("row", pa.int64()), *((c, pa.binary()) for c in ("places", "n_known", "base_score", "score")),
+                    ("texts", pa.list_(ROW))])
 
 
 def _dealt(kind: int, parts: int, keys: np.ndarray, first: np.ndarray, second: np.ndarray | None = None,
            row: int | None = None) -> Iterator[dict]:
     """One block of sorted keys with their columns for each part of the table."""
     part = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
-    order = np.argsort(keys, kind="stable")
+    order = ascending(spread(keys))
     # Few parts have small numbers, which are sorted fastest.
     order = order[np.argsort(part.astype(np.min_scalar_type(parts))[order], kind="stable")]
     part = part[order]
@@ -290,53 +307,54 @@ def _dealt(kind: int, parts: int, keys: np.ndarray, first: np.ndarray, second: n
         starts = starts[1:]
 
 
-def score(docs: DataFrame, model: Model, values: DataFrame) -> DataFrame:
-    """log10 probability of every whole text under the model and under single words.
-
-    Returns one row per input row: ``doc_id``, ``n_tokens`` (the end counts as
-    one), ``n_known``, ``base_score`` and ``score``.  Null and empty texts are one
-    token, the end.  Repeated and null identifiers keep their own rows; other
-    columns are ignored.
-    """
+def answers(docs: DataFrame, model: Model, values: DataFrame) -> DataFrame:
+    """What each part of the model adds to the sums of all texts, packed for many texts at once."""
     shared, parts = docs.sparkSession.sparkContext.broadcast(model), model.parts
 
     def of_model(batches):
-        for batch in batches:
-            keys, counts, value = (c.to_numpy() for c in batch.columns)
-            yield pa.RecordBatch.from_pylist([*_dealt(VALUES, parts, keys, counts, value)], BLOCK)
+        held, size = [], 0
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append([c.to_numpy() for c in batch.columns])
+                size += batch.num_rows
+            if held and (batch is None or size >= PACKED):
+                yield pa.RecordBatch.from_pylist([*_dealt(VALUES, parts, *map(np.concatenate, zip(*held)))], BLOCK)
+                held, size = [], 0
 
     def of_texts(batches):
         known = shared.value
-        for part, hashes, words, lengths in _texts(batches):
-            words = numbers(hashes, known.words)[words]
+        for part, words, lengths in _texts(batches):
+            words = numbers(words, known.words)
             keys, _ = pair_keys(words, lengths)
-            text = np.repeat(np.arange(len(lengths)), lengths)
+            text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
             often, at = words > 0, np.maximum(words, 1) - 1
+            order = ascending(spread(keys))
+            keys, of_pair = keys[order], text[order]
             place = np.minimum(np.searchsorted(known.pairs, keys), max(0, len(known.pairs) - 1))
             paired = known.pairs[place] == keys if len(known.pairs) else np.zeros(len(keys), bool)
 
-            def summed(chosen, what):
-                return np.bincount(text[chosen], what, len(lengths))
-            row = part.column(0).to_numpy()
-            yield pa.RecordBatch.from_arrays([
-                pa.array((row % parts).astype(np.int32)), pa.array(np.full(len(row), WORDS, np.int32)),
-                *[pa.nulls(len(row), pa.binary())] * 3, pa.array(row),
-                pa.StructArray.from_arrays([part.column(1), pa.array(lengths)], ["doc_id", "n_tokens"]),
-                pa.array(summed(often, None).astype(np.int64)),
-                pa.array(summed(often, known.base_log(known.counts[at[often]]))),
-                pa.array(summed(often, known.word_values[at[often]])
-                         + summed(paired, known.pair_values[place[paired]]))], schema=BLOCK)
-            yield pa.RecordBatch.from_pylist(
-                [*_dealt(PAIRS, parts, keys[~paired], row[text[~paired]] - row[0], row=int(row[0])),
-                 *_dealt(WORDS, parts, words[~often], row[text[~often]] - row[0], row=int(row[0]))], BLOCK)
+            def summed(texts, what=None):
+                return np.bincount(texts, what, len(lengths)).astype(np.int64 if what is None else float)
+            row, at = part.column(0)[0].as_py(), at[often]
+            own = pa.StructArray.from_arrays([
+                part.column(1), pa.array(lengths), pa.array(summed(text[often])),
+                pa.array(summed(text[often], known.base_log(known.counts[at]))),
+                pa.array(summed(text[often], known.word_values[at])
+                         + summed(of_pair[paired], known.pair_values[place[paired]]))], fields=[*ROW])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row % parts], pa.int32()), pa.array([TEXTS], pa.int32()), *[pa.nulls(1, pa.binary())] * 3,
+                 pa.array([row]), pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own)], schema=BLOCK)
+            yield pa.RecordBatch.from_pylist([*_dealt(PAIRS, parts, keys[~paired], of_pair[~paired], row=row),
+                                              *_dealt(WORDS, parts, words[~often], text[~often], row=row)], BLOCK)
 
     def answered(batches):
         known, part, table, held = shared.value, None, None, []
-        names = ["row", "own", "n_known", "base_score", "score"]
         for batch in batches:
-            own = batch.filter(batch.column("own").is_valid())
-            yield pa.RecordBatch.from_arrays([own.column(c) for c in names], names)
-            for block in batch.filter(batch.column("keys").is_valid()).to_pylist():
+            own = batch.filter(batch.column("texts").is_valid())
+            yield pa.RecordBatch.from_arrays([own.column("row"), *[pa.nulls(len(own), pa.binary())] * 4,
+                                              own.column("texts")], schema=ANSWER)
+            for block in batch.filter(batch.column("keys").is_valid()).select(
+                    ["part", "kind", "keys", "first", "second", "row"]).to_pylist():
                 if block["part"] != part:
                     part, table, held = block["part"], None, []
                 keys = np.cumsum(unpack(block["keys"], np.int64))
@@ -346,28 +364,45 @@ def score(docs: DataFrame, model: Model, values: DataFrame) -> DataFrame:
                 if table is None:
                     # The last entry stands for whatever has no value.
                     table = [np.concatenate(c) for c in zip(*held, [np.zeros(0, t) for t in "qqf"])]
-                    order = np.argsort(table[0])
+                    order = np.argsort(table[0], kind="stable")  # the blocks are nearly in order
                     table, held = [np.append(c[order], c.dtype.type(0)) for c in table], []
                 at = np.searchsorted(table[0][:-1], keys)
                 at[table[0][at] != keys] = len(table[0]) - 1
-                found, text = at < len(table[0]) - 1, unpack(block["first"], np.int64)
+                found, text = at < len(table[0]) - 1, unpack(block["first"], np.int32)
                 times, value = np.bincount(text), table[2][at].astype(float)
-                rows = np.flatnonzero(times)
-                sums = [np.zeros(len(rows), np.int64), np.zeros(len(rows))]
+                places, answer = np.flatnonzero(times), {}
                 if block["kind"] == WORDS:
                     value[~found] = np.log10(known.unseen)
-                    sums = [np.bincount(text, found)[rows].astype(np.int64),
-                            np.bincount(text, known.base_log(table[1][at]))[rows]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows + block["row"]), pa.nulls(len(rows), batch.schema.field("own").type),
-                     *map(pa.array, sums), pa.array(np.bincount(text, value)[rows])], names)
+                    answer = {"n_known": pack(np.bincount(text, found)[places].astype(np.int64)),
+                              "base_score": pack(np.bincount(text, known.base_log(table[1][at]))[places])}
+                answer["score"] = pack(np.bincount(text, value)[places])
+                yield pa.RecordBatch.from_pylist([{"row": block["row"], "places": pack(places), **answer}], ANSWER)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), whole_text())
     blocks = values.select("key", "n", "value").mapInArrow(of_model, BLOCKS).unionByName(
         rows.mapInArrow(of_texts, BLOCKS)).repartitionById(parts, F.col("part")).sortWithinPartitions("part", "kind")
-    return blocks.mapInArrow(answered, f"row bigint, own {OWN}, {SUMS}").groupBy("row").agg(
-        F.max("own.doc_id").alias("doc_id"), F.max("own.n_tokens").alias("n_tokens"),
-        *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score"))).drop("row")
+    return blocks.mapInArrow(answered, ANSWERS)
+
+
+def score(docs: DataFrame, model: Model, values: DataFrame) -> DataFrame:
+    """log10 probability of every whole text under the model and under single words.
+
+    Returns one row per input row: ``doc_id``, ``n_tokens`` (the end counts as
+    one), ``n_known``, ``base_score`` and ``score``.  Null and empty texts are one
+    token, the end.  Repeated and null identifiers keep their own rows; other
+    columns are ignored.
+    """
+    def added(found: pa.Table) -> pa.Table:
+        own = pa.Table.from_struct_array(found["texts"].drop_null().combine_chunks().flatten())
+        sums = {c: own[c].to_numpy().copy() for c in ("n_known", "base_score", "score")}
+        for answer in found.filter(pc.is_valid(found["places"])).drop_columns("texts").to_pylist():
+            places = unpack(answer["places"], np.int64)
+            for name, column in sums.items():
+                if answer[name] is not None:
+                    column[places] += unpack(answer[name], column.dtype)
+        return pa.table({"doc_id": own["doc_id"], "n_tokens": own["n_tokens"], **sums})
+
+    return answers(docs, model, values).groupBy("row").applyInArrow(added, SCORES)
 
 
 def _kept(seen: Column, discount: np.ndarray) -> Column:

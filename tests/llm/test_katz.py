@@ -89,6 +89,24 @@ def test_rare_pairs_stay_known_in_large_corpora(spark):
     assert together > apart + 2
 
 
+def test_answers_are_packed_for_many_texts(spark, monkeypatch):
+    monkeypatch.setattr(katz, "FREQUENT", 1e-2)
+    monkeypatch.setattr(katz, "PART", 500)
+    docs = spark.createDataFrame(list(enumerate(corpus(2, 400))), "doc_id bigint, text string").coalesce(1)
+    model, values = katz.train(docs)
+    assert model.parts > 10
+    # One row has the texts' own sums; each part answers once for their words and once for their pairs.
+    assert katz.answers(docs, model, values).count() <= 1 + 2 * model.parts
+
+
+def test_words_are_told_apart_by_all_their_bytes():
+    words = ["a", "b", "aa", "a\0", "abcdefgh", "abcdefghi", "abcdefghabcdefgh", "abcdefgiabcdefgh", "é" * 40, "é" * 41]
+    hashes, lengths = katz.tokens([" ".join(words).encode(), b"", b"\tABCDEFGHI\n\x0ba ", b" \r"])
+    assert lengths.tolist() == [len(words) + 1, 1, 3, 1]
+    assert len(set(hashes.tolist())) == len(words) + 1
+    assert hashes[[12, 13]].tolist() == hashes[[5, 0]].tolist()
+
+
 def test_packed_numbers_are_read_back():
     for values in (np.array([], np.int64), np.array([-1 << 63, 0, 7, (1 << 63) - 1]), np.array([0.5, -3], np.float32)):
         assert katz.unpack(katz.pack(values), values.dtype).tolist() == values.tolist()
