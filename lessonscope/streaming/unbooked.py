@@ -88,7 +88,7 @@ def _settle(notice: int, patience: int):
 def start_unbooked_lessons(spark: SparkSession, lessons_source: str, bookings_source: str,
                            checkpoint: str, result: str, notice: dt.timedelta = NOTICE,
                            lateness: str = LATENESS, patience: dt.timedelta = PATIENCE,
-                           groups: int = GROUPS, files_per_batch: int = 1,
+                           groups: int = GROUPS, tasks: int = 1, files_per_batch: int = 1,
                            available_now: bool = False) -> StreamingQuery:
     """Report each lesson that no booking holds ``notice`` before its start.
 
@@ -96,7 +96,8 @@ def start_unbooked_lessons(spark: SparkSession, lessons_source: str, bookings_so
     hold it.  Each stream should be roughly in order of creation: rows that come
     more than ``lateness`` behind both streams are ignored, as are repeated rows.  Lessons are
     forgotten once settled, and bookings whose lesson hasn't come within ``patience``.
-    ``groups`` can't change between runs with the same checkpoint.
+    At least ``tasks`` tasks share the groups of a batch, or as many as the session's shuffles
+    have; larger batches need more.  Neither number can change between runs with the same checkpoint.
     """
     work_dir(spark)
     deadline = F.col("lesson_start_at") - F.lit(notice)
@@ -129,7 +130,14 @@ def start_unbooked_lessons(spark: SparkSession, lessons_source: str, bookings_so
     since = F.make_dt_interval(secs=(F.col("start").cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
     found = found.select("lesson_id", *(F.nullif(F.col(c), F.lit(NONE)).alias(c) for c in LESSON[1:3]),
                          (timestamp_literal(EPOCH) + since).alias("lesson_start_at"))
-    return start_writing(found, "append", checkpoint, batch_writer(result), available_now)
+    # A stream takes this setting as it starts.
+    shuffles = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(shuffles)
+    spark.conf.set(shuffles, str(max(tasks, int(before))))
+    try:
+        return start_writing(found, "append", checkpoint, batch_writer(result), available_now)
+    finally:
+        spark.conf.set(shuffles, before)
 
 
 def end_streams(spark: SparkSession, lessons_source: str, bookings_source: str) -> None:

@@ -59,3 +59,16 @@ def test_a_booking_may_come_before_its_lesson(spark, tmp_path):
     _start(spark, tmp_path).awaitTermination()
     found = unbooked.unbooked_lessons_result(spark, f"{tmp_path}/result").collect()
     assert sorted(map(tuple, found)) == [(2, None, 8, start), (3, 7, 8, start), (4, 7, 8, start)]
+
+
+def test_larger_batches_are_shared_by_more_tasks(spark, tmp_path):
+    for name in ("lessons", "bookings"):
+        (tmp_path / name).mkdir()
+    unbooked.end_streams(spark, f"{tmp_path}/lessons", f"{tmp_path}/bookings")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    unbooked.start_unbooked_lessons(
+        spark, f"{tmp_path}/lessons", f"{tmp_path}/bookings", f"{tmp_path}/checkpoint", f"{tmp_path}/result",
+        tasks=int(before) + 3, available_now=True).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    kept = [p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(kept) == int(before) + 3
